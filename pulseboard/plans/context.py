@@ -8,6 +8,7 @@ the models down to the Parquet scans.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,15 +25,20 @@ NOW = dt.datetime(2024, 1, 31, 12, 0, 0)
 class Sources:
     """Raw and staged tables of a source folder, plus the scoring models."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF):
+    def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
+                 reader: Callable[[str], DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
+        self._reader = reader
         self._raw: dict[str, DataFrame] = {}
 
     def raw(self, table: str) -> DataFrame:
+        """The raw table: the source extract, or what ``reader`` returns
+        (for example the last loaded version in the lake)."""
         if table not in self._raw:
-            self._raw[table] = read_source(self.spark, self.source_dir, table)
+            self._raw[table] = (self._reader(table) if self._reader is not None
+                                else read_source(self.spark, self.source_dir, table))
         return self._raw[table]
 
     def staged(self, view: str) -> DataFrame:

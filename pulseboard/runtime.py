@@ -39,11 +39,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
+    """The shared folder the cluster names for checkpoints, if any.
+
+    ``spark.checkpoint.dir`` is preferred.  A folder set at runtime with
+    ``setCheckpointDir`` is reported by Spark with a per-application
+    sub-folder; its parent is used so that a restarted application finds
+    the tables of the run it resumes.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
     current = spark.sparkContext.getCheckpointDir()
     if current:
-        return current
-    return spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or None
+        return current.rstrip("/").rsplit("/", 1)[0]
+    return None
 
 
 def shared_folder(spark: SparkSession) -> str:
