@@ -1,0 +1,59 @@
+"""Each job against an independently written DuckDB statement over the same
+raw tables, on the regular tables and on the odd ones (NULLs, repeats,
+repeated keys, odd case)."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from pulseboard.operators import fintech, quality, reports, rules, saas
+from pulseboard.plans import jobs
+from tests.conftest import bag, duck_views
+
+CASES = [
+    (jobs.saas_engagement, saas.SAAS_ENGAGEMENT_SQL),
+    (jobs.saas_commercial, saas.SAAS_COMMERCIAL_SQL),
+    (jobs.saas_support, saas.SAAS_SUPPORT_SQL),
+    (jobs.saas_sentiment, saas.SAAS_SENTIMENT_SQL),
+    (jobs.saas_customer_health, saas.CUSTOMER_HEALTH_SQL),
+    (jobs.fintech_activity, fintech.FINTECH_ACTIVITY_SQL),
+    (jobs.fintech_repayment, fintech.FINTECH_REPAYMENT_SQL),
+    (jobs.fintech_compliance, fintech.FINTECH_COMPLIANCE_SQL),
+    (jobs.fintech_customer_risk, fintech.CUSTOMER_RISK_SQL),
+    (jobs.duplicate_primary_keys, quality.DUPLICATE_PRIMARY_KEYS_SQL),
+    (jobs.missing_required_values, quality.MISSING_REQUIRED_VALUES_SQL),
+    (jobs.unexpected_category_values, quality.UNEXPECTED_CATEGORY_VALUES_SQL),
+    (jobs.orphan_child_rows, quality.ORPHAN_CHILD_ROWS_SQL),
+    (jobs.nps_category_derivation, rules.NPS_CATEGORY_DERIVATION_SQL),
+    (jobs.invoice_schedule_expansion, rules.INVOICE_SCHEDULE_SQL),
+    (jobs.repayment_schedule_expansion, rules.REPAYMENT_SCHEDULE_SQL),
+    (jobs.daily_product_activity, reports.DAILY_PRODUCT_ACTIVITY_SQL),
+    (jobs.feature_adoption_summary, reports.FEATURE_ADOPTION_SUMMARY_SQL),
+    (jobs.payment_failure_by_method, reports.PAYMENT_FAILURE_BY_METHOD_SQL),
+    (jobs.loan_portfolio_by_status, reports.LOAN_PORTFOLIO_BY_STATUS_SQL),
+    (jobs.card_dormancy_report, reports.CARD_DORMANCY_REPORT_SQL),
+    (jobs.support_backlog_by_severity, reports.SUPPORT_BACKLOG_BY_SEVERITY_SQL),
+    (jobs.repayment_arrears_aging, reports.REPAYMENT_ARREARS_AGING_SQL),
+    (jobs.nps_monthly_trend, reports.NPS_MONTHLY_TREND_SQL),
+    (jobs.duplicate_account_customers, reports.DUPLICATE_ACCOUNT_CUSTOMERS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+    source = os.path.join(data_root, folder)
+    df = job(spark, source)
+    expected = duck_views(source).sql(sql)
+    assert df.columns == expected.columns
+    assert bag(df.collect()) == bag(expected.fetchall())
+
+
+def test_null_rate_monitor_matches_reference_sql(spark, sf001):
+    from pulseboard.operators import monitors
+    df = monitors.null_rates(jobs.raw_tables(jobs.Sources(spark, sf001)))
+    expected = duck_views(sf001).sql(monitors.NULL_RATE_MONITOR_SQL).fetchall()
+    got = df.select("table_name", "column_name", "total_rows", "null_count", "null_rate_pct").collect()
+    assert bag(got) == bag(expected)
