@@ -32,7 +32,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """Create (or reuse) a session with the settings the jobs are tuned for."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in {**RECOMMENDED_CONF, **extra}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -125,3 +126,19 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def run_concurrently(tasks, max_workers: int = 4) -> list:
+    """Run independent Spark actions from several driver threads.
+
+    Small tables do not fill a cluster on their own; submitting their jobs
+    together lets the scheduler run them side by side.  Results come back
+    in task order; the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    tasks = list(tasks)
+    if len(tasks) <= 1 or max_workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

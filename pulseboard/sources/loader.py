@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulseboard.runtime import path_exists
+from pulseboard.runtime import path_exists, run_concurrently
 from pulseboard.schemas import NAMESPACES, RAW_SCHEMAS, SOURCE_TABLES
 from pulseboard.sources.raw import source_path
 from pulseboard.sources.tables import completed_version, latest_version, publish, table_path
@@ -61,12 +61,12 @@ def raw_source_load(spark: SparkSession, source_dir: str, lake: str, now: dt.dat
     ``run_id`` names the versions this load writes; reusing it after a stop
     resumes the load without writing any table twice.
     """
-    report = []
-    for table in tables:
+    tables = list(tables)
+
+    def load_one(table: str):
         path = source_path(source_dir, table)
         if not path_exists(spark, path):
-            report.append((table, 0))
-            continue
+            return (table, 0)
         target = raw_table_path(lake, table)
         version = completed_version(spark, target, run_id)
         if version is None:
@@ -74,7 +74,9 @@ def raw_source_load(spark: SparkSession, source_dir: str, lake: str, now: dt.dat
                    else spark.read.schema(RAW_SCHEMAS[table]).parquet(path))
             version = publish(load_stamp(src, now), target, run_id)
         # Rows are counted from the committed version (Parquet footers only).
-        report.append((table, spark.read.parquet(version).count()))
+        return (table, spark.read.parquet(version).count())
+
+    report = run_concurrently([lambda t=t: load_one(t) for t in tables])
     register_namespaces(spark, lake, tables)
     schema = T.StructType([T.StructField("table_name", T.StringType(), True),
                            T.StructField("rows_loaded", T.LongType(), True)])
