@@ -139,60 +139,89 @@ def _count_row(a: Assertion, failures: DataFrame) -> DataFrame:
         F.col("failures"))
 
 
+def key_profile(df: DataFrame, key: str, required: Sequence[str] = ()) -> DataFrame:
+    """One grouped pass over a table: rows and NULLs of ``required`` per key value.
+
+    Grouping by the key gives both the uniqueness check and, summed, the
+    NULL counts of the other required columns, so a table is scanned once
+    for all of its row-level assertions.  The partial aggregate combines
+    rows map-side, so a hot key costs one row per task.
+    """
+    others = [c for c in required if c != key]
+    return df.groupBy(key).agg(F.count("*").alias("_rows"),
+                               *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in others])
+
+
+def profile_assertions(table: str, profile: DataFrame, key: str, required: Sequence[str],
+                       unique: bool = True) -> DataFrame:
+    """Uniqueness of ``key`` and NULL counts of ``required`` from a key profile."""
+    aggs, rows = [], []
+    if unique:
+        aggs.append(F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)).alias("_dup"))
+        rows.append((f"unique_{table}_{key}", key, "unique", "_dup"))
+    for c in required:
+        name = f"_nn_{c}"
+        if c == key:
+            aggs.append(F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_rows"))), F.lit(0)).alias(name))
+        else:
+            aggs.append(F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(name))
+        rows.append((f"not_null_{table}_{c}", c, "not_null", name))
+    one = profile.agg(*aggs)
+    stack = ", ".join(f"'{a}', '{col}', '{chk}', CAST(`{v}` AS BIGINT)" for a, col, chk, v in rows)
+    return one.selectExpr(f"stack({len(rows)}, {stack}) AS (assertion, column_name, check, failures)") \
+        .select("assertion", F.lit(table).alias("table_name"), "column_name", "check", "failures")
+
+
 def quality_report(staged: dict[str, DataFrame], health: DataFrame, risk: DataFrame,
                    row_counts: DataFrame, null_rates: DataFrame, max_null_pct: float = 5) -> DataFrame:
     """Evaluate the full assertion suite; one row per assertion with its
     failure count and ``pass``/``fail`` status.
 
-    Not-NULL assertions on one table share a single aggregate; uniqueness,
-    accepted values and relationships are each one grouped count.
+    Each keyed table is profiled once (grouped by its key); uniqueness and
+    not-NULL assertions are read off that profile, and relationship checks
+    anti-join against the parent's profile, whose grouped keys Spark reuses.
     """
     parts: list[DataFrame] = []
-
-    def not_null_block(table: str, df: DataFrame, cols: Sequence[str]) -> None:
-        agg = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        stack = ", ".join(f"'not_null_{table}_{c}', '{c}', `{c}`" for c in cols)
-        parts.append(agg.selectExpr(
-            f"stack({len(cols)}, {stack}) AS (assertion, column_name, failures)")
-            .select("assertion", F.lit(table).alias("table_name"), "column_name",
-                    F.lit("not_null").alias("check"), "failures"))
-
-    # Staging: keys unique and present, account owners present.
-    for t, c in PRIMARY_KEYS:
-        parts.append(_count_row(Assertion(f"unique_{t}_{c}", t, c, "unique"), check_unique(staged[t], c)))
-    by_table: dict[str, list[str]] = {}
+    required: dict[str, list[str]] = {}
     for t, c in REQUIRED_COLUMNS:
-        by_table.setdefault(t, []).append(c)
-    for t, cols in by_table.items():
-        not_null_block(t, staged[t], cols)
+        required.setdefault(t, []).append(c)
+    profiles: dict[str, DataFrame] = {}
+    for t, key in PRIMARY_KEYS:
+        profiles[t] = key_profile(staged[t], key, required.get(t, [key]))
+        parts.append(profile_assertions(t, profiles[t], key, required.get(t, [key])))
+    pk_of = dict(PRIMARY_KEYS)
     for child, fk, parent, pk in RELATIONSHIPS:
-        parts.append(_count_row(Assertion(f"relationships_{child}_{fk}", child, fk, "relationships"),
-                                check_relationship(staged[child], fk, staged[parent], pk)))
+        parent_keys = (profiles[parent].select(F.col(pk).alias("_pk")) if pk_of.get(parent) == pk
+                       else staged[parent].select(F.col(pk).alias("_pk")))
+        orphans = (staged[child].where(F.col(fk).isNotNull())
+                   .join(parent_keys.where(F.col("_pk").isNotNull()), F.col(fk) == F.col("_pk"), "left_anti"))
+        parts.append(_count_row(Assertion(f"relationships_{child}_{fk}", child, fk, "relationships"), orphans))
     parts.append(_count_row(Assertion("accepted_values_nps_responses_score", "nps_responses", "score",
                                       "accepted_values"),
                             staged["nps_responses"].where(
                                 F.col("score").isNotNull() & ~F.col("score").isin(*NPS_ACCEPTED_SCORES))))
     # Marts: one row per customer, required scores present, tiers known.
-    parts.append(_count_row(Assertion("unique_customer_health_customer_id", "customer_health",
-                                      "customer_id", "unique"), check_unique(health, "customer_id")))
-    not_null_block("customer_health", health, ["customer_id", "engagement_score", "commercial_score",
-                                               "support_score", "sentiment_score", "health_score",
-                                               "health_tier"])
+    health_required = ["customer_id", "engagement_score", "commercial_score", "support_score",
+                       "sentiment_score", "health_score", "health_tier"]
+    parts.append(profile_assertions("customer_health", key_profile(health, "customer_id", health_required),
+                                    "customer_id", health_required))
     parts.append(_count_row(Assertion("accepted_values_customer_health_health_tier", "customer_health",
                                       "health_tier", "accepted_values"),
                             health.where(F.col("health_tier").isNotNull()
                                          & ~F.col("health_tier").isin("Healthy", "At Risk", "Critical"))))
-    parts.append(_count_row(Assertion("unique_customer_risk_customer_id", "customer_risk",
-                                      "customer_id", "unique"), check_unique(risk, "customer_id")))
-    not_null_block("customer_risk", risk, ["customer_id", "activity_score", "repayment_health_score",
-                                           "kyc_score", "risk_health_score", "has_repayment_problem"])
+    risk_required = ["customer_id", "activity_score", "repayment_health_score", "kyc_score",
+                     "risk_health_score", "has_repayment_problem"]
+    parts.append(profile_assertions("customer_risk", key_profile(risk, "customer_id", risk_required),
+                                    "customer_id", risk_required))
     parts.append(_count_row(Assertion("accepted_values_customer_risk_risk_tier", "customer_risk",
                                       "risk_tier", "accepted_values"),
                             risk.where(F.col("risk_tier").isNotNull()
                                        & ~F.col("risk_tier").isin("Healthy", "At Risk", "Critical"))))
-    # Monitors.
-    not_null_block("row_counts", row_counts, ["table_name", "row_count"])
-    not_null_block("null_rates", null_rates, ["null_rate_pct"])
+    # Monitors (a handful of rows each).
+    parts.append(profile_assertions("row_counts", key_profile(row_counts, "table_name", ["table_name", "row_count"]),
+                                    "table_name", ["table_name", "row_count"], unique=False))
+    parts.append(profile_assertions("null_rates", key_profile(null_rates, "table_name", ["null_rate_pct"]),
+                                    "table_name", ["null_rate_pct"], unique=False))
     parts.append(_count_row(Assertion("assert_no_empty_tables", "row_counts", None, "sql"),
                             check_not_empty(row_counts)))
     parts.append(_count_row(Assertion("assert_null_rates_within_threshold", "null_rates", None, "sql"),

@@ -80,3 +80,25 @@ def test_schema_history_sequence(spark):
     closed = history.scd2_snapshot(spark.createDataFrame(h2), _inv(spark, v2), history.SCHEMA_KEY,
                                    history.SCHEMA_CHECKED, later + dt.timedelta(days=1), close_missing=True)
     assert [r.valid_to is not None for r in closed.collect() if r.column_name == "b"] == [True]
+
+
+def test_assertion_report_counts_match_sql(spark, data_root):
+    import os
+
+    from pulseboard.plans import jobs
+    from tests.conftest import duck_views
+    source = os.path.join(data_root, "odd")
+    got = {r.assertion: r for r in jobs.quality_assertion_run(spark, source).collect()}
+    con = duck_views(source)
+    for t, c in quality.PRIMARY_KEYS:
+        exp = con.sql(f"SELECT count(*) FROM (SELECT {c} FROM {t} WHERE {c} IS NOT NULL "
+                      f"GROUP BY 1 HAVING count(*) > 1)").fetchall()[0][0]
+        assert got[f"unique_{t}_{c}"].failures == exp
+    for t, c in quality.REQUIRED_COLUMNS:
+        exp = con.sql(f"SELECT count(*) FROM {t} WHERE {c} IS NULL").fetchall()[0][0]
+        assert got[f"not_null_{t}_{c}"].failures == exp
+    orphans = con.sql(quality.ORPHAN_CHILD_ROWS_SQL).fetchall()
+    for child, fk, _, _ in quality.RELATIONSHIPS:
+        exp = sum(1 for r in orphans if r[0] == child and r[1] == fk)
+        assert got[f"relationships_{child}_{fk}"].failures == exp
+    assert all(r.status == ("pass" if r.failures == 0 else "fail") for r in got.values())
