@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.scoring import days_between
+from pulseboard.operators.fintech import CUSTOMER_RISK_SQL
+from pulseboard.operators.saas import CUSTOMER_HEALTH_SQL
 
 AS_OF = dt.date(2024, 1, 31)
 
@@ -236,3 +238,27 @@ DUPLICATE_ACCOUNT_CUSTOMERS_SQL = """
 SELECT customer_id, count(*) AS accounts, list_sort(list(account_id)) AS account_ids
 FROM saas_accounts WHERE customer_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1
 """
+
+TOP_HEALTH_CUSTOMERS_SQL = "WITH health AS (" + CUSTOMER_HEALTH_SQL + """)
+SELECT CAST(row_number() OVER (ORDER BY health_score DESC, customer_id) AS INTEGER) AS rank_no,
+  customer_id, company_name, segment, health_score, health_tier
+FROM health ORDER BY health_score DESC, customer_id LIMIT 10
+"""
+
+BOTTOM_RISK_CUSTOMERS_SQL = "WITH risk AS (" + CUSTOMER_RISK_SQL + """)
+SELECT CAST(row_number() OVER (ORDER BY risk_health_score, customer_id) AS INTEGER) AS rank_no,
+  customer_id, risk_health_score, risk_tier, missed_repayments, defaulted_loans
+FROM risk ORDER BY risk_health_score, customer_id LIMIT 20
+"""
+
+MRR_AT_RISK_BY_TIER_SQL = "WITH health AS (" + CUSTOMER_HEALTH_SQL + """),
+pairs AS (SELECT DISTINCT customer_id, health_tier, segment, mrr, is_churned FROM health)
+SELECT health_tier, segment, count(*) AS customers, count(*) FILTER (WHERE is_churned) AS churned_customers,
+  CAST(sum(CAST(mrr AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_mrr
+FROM pairs GROUP BY 1, 2
+"""
+
+RENEWAL_EXPOSURE_90D_SQL = "WITH health AS (" + CUSTOMER_HEALTH_SQL + """)
+SELECT customer_id, company_name, mrr, days_to_renewal, auto_renew, health_score, health_tier
+FROM health WHERE has_commercial_data AND auto_renew IS NOT TRUE AND days_to_renewal BETWEEN 0 AND 90
+"""

@@ -128,3 +128,17 @@ SELECT loan_id, CAST(m AS INTEGER) AS instalment, CAST(s + CAST(30 * m AS INTEGE
   CAST(s + CAST(30 * term_months AS INTEGER) AS DATE) AS maturity_date
 FROM l, range(1, n + 1) t(m)
 """
+
+CONTRACT_TERMS_DERIVATION_SQL = """
+WITH c AS (
+  SELECT customer_id, segment, arr,
+    CASE plan WHEN 'starter' THEN 'SMB' WHEN 'growth' THEN 'SMB' WHEN 'business' THEN 'Mid-Market'
+      WHEN 'enterprise' THEN 'Enterprise' END AS derived_segment,
+    CAST(round(CAST(mrr AS DECIMAL(14,2)) * 12, 2) AS DECIMAL(14,2)) AS derived_arr,
+    CAST(CAST(customer_since AS TIMESTAMP) AS DATE) + 365 AS derived_renewal_date
+  FROM saas_customers)
+SELECT customer_id, derived_segment, derived_arr, derived_arr AS derived_contract_value,
+  CAST(derived_renewal_date AS DATE) AS derived_renewal_date, segment = derived_segment AS segment_matches,
+  CAST(arr AS DECIMAL(14,2)) = derived_arr AS arr_matches
+FROM c
+"""

@@ -9,6 +9,7 @@ frame over what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulseboard.operators import monitors, quality, reports, rules, sketches, staging, validation
 from pulseboard.operators import history
@@ -298,8 +299,7 @@ def health_outcome_gap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def risk_outcome_gap(spark: SparkSession, source_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-    risk = Sources(spark, source_dir).risk().cache()
+    risk = Sources(spark, source_dir).risk()
     parts = [validation.outcome_gap(risk, validation.RISK_MEASURES, o)
              .select(F.lit(o).alias("outcome"), "*") for o in ("has_repayment_problem", "is_active")]
     return quality.union_all(parts)

@@ -90,6 +90,8 @@ def catalog_row_counts(spark: SparkSession, namespaces: Iterable[str]) -> DataFr
         if not spark.catalog.databaseExists(ns):
             continue
         for t in spark.catalog.listTables(ns):
+            if t.isTemporary:
+                continue
             parts.append(spark.table(f"{ns}.{t.name}").agg(F.count("*").alias("row_count"))
                          .select(F.lit(ns).alias("schema_name"), F.lit(t.name).alias("table_name"),
                                  "row_count"))

@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from pulseboard.operators import fintech, quality, reports, rules, saas
+from pulseboard.operators import fintech, monitors, quality, reports, rules, saas, validation
 from pulseboard.plans import jobs
 from tests.conftest import bag, duck_views
 
@@ -57,3 +57,31 @@ def test_null_rate_monitor_matches_reference_sql(spark, sf001):
     expected = duck_views(sf001).sql(monitors.NULL_RATE_MONITOR_SQL).fetchall()
     got = df.select("table_name", "column_name", "total_rows", "null_count", "null_rate_pct").collect()
     assert bag(got) == bag(expected)
+
+
+MART_CASES = [
+    (jobs.health_outcome_gap, validation.HEALTH_OUTCOME_GAP_SQL),
+    (jobs.risk_outcome_gap, validation.RISK_OUTCOME_GAP_SQL),
+    (jobs.health_score_histogram, validation.HEALTH_SCORE_HISTOGRAM_SQL),
+    (jobs.risk_score_histogram, validation.RISK_SCORE_HISTOGRAM_SQL),
+    (jobs.health_tier_capture, validation.HEALTH_TIER_CAPTURE_SQL),
+    (jobs.risk_tier_capture, validation.RISK_TIER_CAPTURE_SQL),
+    (jobs.signal_coverage, validation.SIGNAL_COVERAGE_SQL),
+    (jobs.constant_signals, validation.CONSTANT_SIGNALS_SQL),
+    (jobs.top_health_customers, reports.TOP_HEALTH_CUSTOMERS_SQL),
+    (jobs.bottom_risk_customers, reports.BOTTOM_RISK_CUSTOMERS_SQL),
+    (jobs.mrr_at_risk_by_tier, reports.MRR_AT_RISK_BY_TIER_SQL),
+    (jobs.renewal_exposure_90d, reports.RENEWAL_EXPOSURE_90D_SQL),
+    (jobs.contract_terms_derivation, rules.CONTRACT_TERMS_DERIVATION_SQL),
+    (jobs.source_freshness_check, monitors.SOURCE_FRESHNESS_SQL),
+    (jobs.empty_table_check, monitors.EMPTY_TABLE_CHECK_SQL),
+    (jobs.null_rate_threshold_check, monitors.NULL_RATE_THRESHOLD_CHECK_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MART_CASES, ids=[c[0].__name__ for c in MART_CASES])
+def test_mart_analysis_matches_reference_sql(spark, sf001, job, sql):
+    df = job(spark, sf001)
+    expected = duck_views(sf001).sql(sql)
+    assert df.columns == expected.columns
+    assert bag(df.collect()) == bag(expected.fetchall())
