@@ -20,9 +20,11 @@ from pulseboard.operators.history import snapshot_run
 from pulseboard.plans.context import AS_OF, NOW, Sources
 from pulseboard.plans.jobs import staged_tables
 from pulseboard.plans.refresh import publish_health, publish_risk
-from pulseboard.runtime import lake_root, path_exists, read_marker, write_marker
+from pulseboard.runtime import (input_bytes, lake_root, path_exists, read_marker, size_partitions,
+                                write_marker)
 from pulseboard.schemas import SOURCE_TABLES
 from pulseboard.sources import loader
+from pulseboard.sources.raw import source_path
 from pulseboard.sources.tables import completed_version, publish_once, table_path
 
 STEPS = ("load", "freshness", "staging", "snapshot", "customer_health", "customer_risk",
@@ -59,8 +61,10 @@ class NightlyRun:
     def raw(self) -> dict[str, DataFrame]:
         return {t: self.src.raw(t) for t in SOURCE_TABLES}
 
-    def run(self, fail_on_assertions: bool = False) -> DataFrame:
+    def run(self, fail_on_assertions: bool = False, tune_partitions: bool = True) -> DataFrame:
         spark = self.spark
+        if tune_partitions:
+            size_partitions(spark, input_bytes(spark, [source_path(self.source_dir, t) for t in SOURCE_TABLES]))
         self.step("load", lambda: str(loader.raw_source_load(
             spark, self.source_dir, self.lake, self.now, self.key)
             .agg(F.sum("rows_loaded")).first()[0]) + " rows")

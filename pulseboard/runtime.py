@@ -142,3 +142,29 @@ def run_concurrently(tasks, max_workers: int = 4) -> list:
     with ThreadPoolExecutor(max_workers=max_workers) as pool:
         futures = [pool.submit(t) for t in tasks]
         return [f.result() for f in futures]
+
+
+def input_bytes(spark: SparkSession, paths) -> int:
+    """Total bytes under the given paths (Hadoop content summary, no data read)."""
+    total = 0
+    for p in paths:
+        fs, hpath = _fs(spark, p)
+        if fs.exists(hpath):
+            total += int(fs.getContentSummary(hpath).getLength())
+    return total
+
+
+def size_partitions(spark: SparkSession, total_bytes: int, target_bytes: int = 128 * 1024 * 1024,
+                    floor: int = 8, ceiling: int = 100_000) -> int:
+    """Set the initial shuffle partition count from the input size.
+
+    Adaptive execution coalesces small partitions afterwards, so the initial
+    count errs high: one partition per ``target_bytes`` of input keeps each
+    shuffle partition well inside executor memory at any scale.  Advisory
+    size and file split size follow the same target.
+    """
+    n = max(floor, min(ceiling, -(-total_bytes // target_bytes)))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(target_bytes))
+    return n
