@@ -38,10 +38,27 @@ def check_accepted_values(df: DataFrame, col: str, values: Sequence) -> DataFram
             .groupBy(F.col(col).alias("value")).agg(F.count("*").alias("occurrences")))
 
 
+def orphan_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
+    """Foreign-key values naming no parent, with their child row counts:
+    ``(<fk>, _rows)``.
+
+    The child is first reduced to its distinct keys (a partial aggregate, so
+    a key held by a third of the rows is one row per task), and only those
+    keys meet the parent keys in the anti join.
+    """
+    keys = child.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count("*").alias("_rows"))
+    parents = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull())
+    return keys.join(parents, F.col(fk) == F.col("_pk"), "left_anti")
+
+
 def check_relationship(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose non-NULL foreign key names no parent (a left anti join)."""
-    keys = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull())
-    return child.where(F.col(fk).isNotNull()).join(keys, F.col(fk) == F.col("_pk"), "left_anti")
+    """Child rows whose non-NULL foreign key names no parent.
+
+    The rows are fetched by a semi join against the missing keys only;
+    adaptive execution broadcasts that key set when it is small.
+    """
+    missing = orphan_keys(child, fk, parent, pk).select(F.col(fk).alias("_missing"))
+    return child.join(missing, F.col(fk) == F.col("_missing"), "left_semi")
 
 
 def check_not_empty(row_counts: DataFrame) -> DataFrame:
@@ -191,11 +208,11 @@ def quality_report(staged: dict[str, DataFrame], health: DataFrame, risk: DataFr
         parts.append(profile_assertions(t, profiles[t], key, required.get(t, [key])))
     pk_of = dict(PRIMARY_KEYS)
     for child, fk, parent, pk in RELATIONSHIPS:
-        parent_keys = (profiles[parent].select(F.col(pk).alias("_pk")) if pk_of.get(parent) == pk
-                       else staged[parent].select(F.col(pk).alias("_pk")))
-        orphans = (staged[child].where(F.col(fk).isNotNull())
-                   .join(parent_keys.where(F.col("_pk").isNotNull()), F.col(fk) == F.col("_pk"), "left_anti"))
-        parts.append(_count_row(Assertion(f"relationships_{child}_{fk}", child, fk, "relationships"), orphans))
+        parent_keys = profiles[parent] if pk_of.get(parent) == pk else staged[parent]
+        missing = orphan_keys(staged[child], fk, parent_keys, pk)
+        parts.append(missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("failures")).select(
+            F.lit(f"relationships_{child}_{fk}").alias("assertion"), F.lit(child).alias("table_name"),
+            F.lit(fk).alias("column_name"), F.lit("relationships").alias("check"), "failures"))
     parts.append(_count_row(Assertion("accepted_values_nps_responses_score", "nps_responses", "score",
                                       "accepted_values"),
                             staged["nps_responses"].where(
