@@ -57,12 +57,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Root for tables written by jobs; fails if the session names none."""
-    root = checkpoint_dir(spark)
+    """Root for tables written by jobs.
+
+    The checkpoint folder when the session names one; otherwise the
+    session's table warehouse (``spark.sql.warehouse.dir``), which is where
+    Spark itself keeps managed tables and so is shared by every executor.
+    """
+    root = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that publish tables need a "
-            "shared folder visible to every executor")
+        raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
     return root.rstrip("/")
 
 

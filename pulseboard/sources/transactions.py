@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.scoring import format_id
+from pulseboard.runtime import new_run_id, shared_folder
 from pulseboard.sources.loader import load_stamp
 
 # Log column names (as the payment log names them) to transaction table names.
@@ -39,11 +40,16 @@ def sequence_ids(spark: SparkSession, df: DataFrame, order: Sequence[Column],
     numbers rows inside each partition in order (partition index in the
     upper bits).  Per-partition row counts (one row per partition, a size
     bounded by the partition count) give each partition's offset.  The
-    sorted rows are checkpointed first so both passes see the same
-    partitioning.
+    sorted rows are checkpointed (or written to the shared folder) first so
+    both passes see the same rows with the same ids.
     """
     sorted_ = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    sorted_ = sorted_.checkpoint(eager=True)
+    if spark.sparkContext.getCheckpointDir():
+        sorted_ = sorted_.checkpoint(eager=True)
+    else:
+        scratch = f"{shared_folder(spark)}/pulseboard_scratch/sequence_ids/{new_run_id()}"
+        sorted_.write.parquet(scratch)
+        sorted_ = spark.read.parquet(scratch)
     blocks = (sorted_.groupBy(F.shiftright("_mid", 33).alias("_blk"))
               .agg(F.count("*").alias("_cnt"), F.min("_mid").alias("_first")))
     w = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
