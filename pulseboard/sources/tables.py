@@ -79,3 +79,22 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, run_id: str | N
     written table)."""
     version = publish(df, path, run_id)
     return spark.read.parquet(version)
+
+
+def materialize(spark: SparkSession, df: DataFrame, lake: str, layer: str, name: str,
+                run_id: str | None = None) -> DataFrame:
+    """Publish a model the way its layer is consumed.
+
+    ``staging`` models stay views (a typed projection costs nothing to keep
+    lazy and always reflects the current raw table); every other layer is
+    rebuilt as a new table version and exposed in the catalog as
+    ``<layer>.<name>``, an external table over that version.
+    """
+    if layer == "staging":
+        df.createOrReplaceTempView(name)
+        return spark.table(name)
+    version = publish(df, table_path(lake, layer, name), run_id)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+    spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
+    spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{version}'")
+    return spark.table(f"{layer}.{name}")

@@ -82,3 +82,17 @@ def test_jdbc_sink_truncates_and_replaces(spark):
     jdbc_sink(spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string"), url, "T1", properties=props)
     jdbc_sink(spark.createDataFrame([(3, "c")], "id int, name string"), url, "T1", properties=props)
     assert [tuple(r) for r in jdbc_read(spark, url, "T1", props).collect()] == [(3, "c")]
+
+
+def test_materialize_views_and_tables(spark, sf001):
+    from pulseboard.plans.context import Sources
+    from pulseboard.sources.tables import materialize
+    src = Sources(spark, sf001)
+    lake = _scratch(spark)
+    view = materialize(spark, src.staged("stg_saas_tickets"), lake, "staging", "stg_saas_tickets")
+    assert view.count() == src.raw("support_tickets").count()
+    first = materialize(spark, src.support(), lake, "intelligence", "int_saas_support")
+    again = materialize(spark, src.support(), lake, "intelligence", "int_saas_support")
+    assert first.count() == again.count() == spark.table("intelligence.int_saas_support").count()
+    assert len([d for d in os.listdir(f"{lake}/intelligence/int_saas_support".replace("file:", ""))
+                if d.startswith("v=")]) == 2
