@@ -1,7 +1,8 @@
 """Learn churn risk and pillar weights from outcomes, with Spark ML.
 
-``churn_propensity_model`` scores every SaaS customer with a gradient-boosted
-tree model that never saw that customer: customers are split into K folds by
+``churn_propensity_model`` scores every SaaS customer with a model (logistic
+regression by default, boosted trees on request) that never saw that
+customer: customers are split into K folds by
 a hash of their id, each fold is scored by a model trained on the others,
 and the held-out area under the ROC curve is recorded.
 
@@ -68,25 +69,37 @@ def churn_features(src: Sources) -> DataFrame:
     return j.select("customer_id", *cats, *filled, label)
 
 
-def _pipeline(seed: int) -> Pipeline:
+def _pipeline(seed: int, model: str = "logistic") -> Pipeline:
+    """Feature encoding plus the classifier.
+
+    ``logistic`` (default) is a regularised logistic regression on
+    standardised features: one distributed pass per iteration, and on the
+    subscription data it ranks churn at least as well as boosted trees.
+    ``gbt`` fits gradient-boosted trees for non-linear signals.
+    """
     idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
     ohe = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                         outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     vec = VectorAssembler(inputCols=list(NUMERIC) + [f"{c}_vec" for c in CATEGORICAL],
                           outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=4,
-                        stepSize=0.1, subsamplingRate=0.8, seed=seed)
-    return Pipeline(stages=[*idx, ohe, vec, gbt])
+    if model == "gbt":
+        clf = GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=4,
+                            stepSize=0.1, subsamplingRate=0.8, seed=seed)
+    else:
+        clf = LogisticRegression(labelCol="label", featuresCol="features", regParam=0.01,
+                                 standardization=True, maxIter=100)
+    return Pipeline(stages=[*idx, ohe, vec, clf])
 
 
-def held_out_scores(features: DataFrame, folds: int = 5, seed: int = 7) -> DataFrame:
+def held_out_scores(features: DataFrame, folds: int = 5, seed: int = 7,
+                    model: str = "logistic") -> DataFrame:
     """``(customer_id, label, churn_probability)`` where each customer is
     scored by the model trained on the other folds."""
     data = features.withColumn("_fold", F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(folds)))
     scored = []
     for k in range(folds):
-        model = _pipeline(seed).fit(data.where(F.col("_fold") != k))
-        pred = model.transform(data.where(F.col("_fold") == k))
+        fitted = _pipeline(seed, model).fit(data.where(F.col("_fold") != k))
+        pred = fitted.transform(data.where(F.col("_fold") == k))
         scored.append(pred.select("customer_id", "label",
                                   vector_to_array("probability")[1].alias("churn_probability")))
     return union_all(scored)
@@ -98,14 +111,15 @@ def roc_auc(scored: DataFrame, score: str = "churn_probability", label: str = "l
                                            F.col(label).cast("double").alias(label))))
 
 
-def churn_propensity_model(spark: SparkSession, source_dir: str, folds: int = 5, seed: int = 7) -> DataFrame:
+def churn_propensity_model(spark: SparkSession, source_dir: str, folds: int = 5, seed: int = 7,
+                           model: str = "logistic") -> DataFrame:
     """Held-out churn probability per customer; writes the scores and the AUC."""
     src = Sources(spark, source_dir)
     lake = lake_root(spark, source_dir)
     run_id = new_run_id()
     features = src.spark.read.parquet(publish(churn_features(src), table_path(lake, "ml", "churn_features"),
                                               run_id))
-    scored = held_out_scores(features, folds, seed)
+    scored = held_out_scores(features, folds, seed, model)
     version = publish(scored, table_path(lake, "ml", "churn_scores"), run_id)
     scored = spark.read.parquet(version)
     auc = roc_auc(scored)

@@ -22,3 +22,12 @@ def test_pillar_weight_fit_outputs(spark, sf001):
     assert len(weights) == 4 and abs(sum(weights) - 1.0) < 1e-9 and min(weights) >= 0
     assert got["cut_healthy"] > got["cut_at_risk"]
     assert 0.5 <= got["auc_current_score"] <= 1.0 and 0.5 <= got["auc_fitted_score"] <= 1.0
+
+
+def test_boosted_tree_option_and_repeatability(spark, sf001):
+    features = learning.churn_features(Sources(spark, sf001)).cache()
+    trees = learning.held_out_scores(features, folds=2, seed=3, model="gbt")
+    assert learning.roc_auc(trees) >= 0.75
+    a = {r.customer_id: r.churn_probability for r in learning.held_out_scores(features, 3, 5).collect()}
+    b = {r.customer_id: r.churn_probability for r in learning.held_out_scores(features, 3, 5).collect()}
+    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
