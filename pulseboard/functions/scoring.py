@@ -131,8 +131,9 @@ def composite_key(cols: Iterable[ColumnOrName], sep: str = ".") -> Column:
 
 
 def format_id(prefix: str, n: ColumnOrName, width: int) -> Column:
-    """Prefix plus a zero-padded number that is never truncated."""
-    return F.format_string(f"{prefix}%0{width}d", _col(n))
+    """Prefix plus a zero-padded number that is never truncated; NULL stays NULL."""
+    num = _col(n)
+    return F.when(num.isNotNull(), F.format_string(f"{prefix}%0{width}d", num))
 
 
 def fill_default(c: ColumnOrName, value: object) -> Column:

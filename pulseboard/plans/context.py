@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,8 +78,3 @@ class Sources:
         customers = self.staged("stg_fintech_customers")
         return fintech.customer_risk(customers, self.activity(), self.repayment(),
                                      fintech.fintech_compliance(customers))
-
-    @cached_property
-    def tables(self) -> tuple[str, ...]:
-        from pulseboard.schemas import SOURCE_TABLES
-        return SOURCE_TABLES

@@ -17,7 +17,7 @@ from pulseboard.plans.context import NOW, Sources
 from pulseboard.runtime import lake_root, new_run_id
 from pulseboard.schemas import NAMESPACES, RAW_SCHEMAS, SOURCE_TABLES
 from pulseboard.sources import csv_io, loader
-from pulseboard.sources.tables import read_table, replace_table, table_path
+from pulseboard.sources.tables import replace_table, table_path
 
 STAGED_VIEWS = {
     "saas_customers": "stg_saas_customers", "saas_accounts": "stg_saas_accounts",
@@ -346,12 +346,6 @@ def session_heavy_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.heavy_hitters(Sources(spark, source_dir).staged("stg_saas_sessions"), "customer_id")
 
 
-def latest_raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame | None:
-    """The raw table as last loaded into the lake, if loaded."""
-    return read_table(spark, table_path(lake_root(spark, source_dir), f"raw/{NAMESPACES[table]}", table),
-                      RAW_SCHEMAS[table])
-
-
 # Marts (lazy) ------------------------------------------------------------------
 
 def saas_customer_health(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -185,3 +185,21 @@ def test_risk_defaults_and_tiers(spark):
     # defaults: 0.8*70 + 0.2*30 = 62.0
     assert f2.risk_health_score == Decimal("62.0") and f2.risk_tier == "Healthy"
     assert not f2.has_loan_history and f2.kyc_score == 40 and f2.days_since_card_use is None
+
+
+def test_scalar_helpers(spark):
+    from pyspark.sql import functions as F
+
+    from pulseboard.functions import scoring
+    df = spark.createDataFrame([(1, "a", "b", 3, 12345678901), (2, None, "b", 0, 7), (None, "a", None, 1, None)],
+                               "flag bigint, x string, y string, v int, n bigint")
+    rows = df.select(
+        scoring.int_flag("flag").alias("f"), scoring.composite_key(["x", "y"]).alias("k"),
+        scoring.clamp("v", 1, 2).alias("c"), scoring.format_id("TXN-", "n", 10).alias("id"),
+        scoring.shift_days(F.lit("2024-03-01").cast("date"), -1).alias("d"),
+        scoring.fill_default("x", "?").alias("x2")).collect()
+    assert [r.f for r in rows] == [True, False, None]
+    assert [r.k for r in rows] == ["a.b", None, None]
+    assert [r.c for r in rows] == [2, 1, 1]
+    assert [r.id for r in rows] == ["TXN-12345678901", "TXN-0000000007", None]
+    assert rows[0].d == dt.date(2024, 2, 29) and [r.x2 for r in rows] == ["a", "?", "a"]
