@@ -189,8 +189,20 @@ def profile_assertions(table: str, profile: DataFrame, key: str, required: Seque
         .select("assertion", F.lit(table).alias("table_name"), "column_name", "check", "failures")
 
 
+# Assertions on tables that are not among the source extracts: run when the
+# caller supplies them (table, key, relationships as (fk, parent, pk)).
+OPTIONAL_TABLES: dict[str, tuple[str, tuple[tuple[str, str, str], ...]]] = {
+    "saas_contacts": ("contact_id", (("customer_id", "saas_customers", "customer_id"),)),
+    "saas_invoices": ("invoice_id", (("customer_id", "saas_customers", "customer_id"),)),
+    "fin_transactions": ("transaction_id", ()),
+}
+# Payments name their invoice; checked when invoices are supplied.
+PAYMENT_INVOICE = ("payments", "invoice_id", "saas_invoices", "invoice_id")
+
+
 def quality_report(staged: dict[str, DataFrame], health: DataFrame, risk: DataFrame,
-                   row_counts: DataFrame, null_rates: DataFrame, max_null_pct: float = 5) -> DataFrame:
+                   row_counts: DataFrame, null_rates: DataFrame, max_null_pct: float = 5,
+                   optional: dict[str, DataFrame] | None = None) -> DataFrame:
     """Evaluate the full assertion suite; one row per assertion with its
     failure count and ``pass``/``fail`` status.
 
@@ -213,6 +225,21 @@ def quality_report(staged: dict[str, DataFrame], health: DataFrame, risk: DataFr
         parts.append(missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("failures")).select(
             F.lit(f"relationships_{child}_{fk}").alias("assertion"), F.lit(child).alias("table_name"),
             F.lit(fk).alias("column_name"), F.lit("relationships").alias("check"), "failures"))
+    tables = {**staged, **(optional or {})}
+    extra_relationships = []
+    for t, (key, rels) in OPTIONAL_TABLES.items():
+        if t in tables:
+            profiles[t] = key_profile(tables[t], key, [key])
+            parts.append(profile_assertions(t, profiles[t], key, [key]))
+            extra_relationships += [(t, fk, parent, pk) for fk, parent, pk in rels]
+    if PAYMENT_INVOICE[2] in tables:
+        extra_relationships.append(PAYMENT_INVOICE)
+    for child, fk, parent, pk in extra_relationships:
+        parent_keys = profiles[parent] if parent in profiles else tables[parent]
+        missing = orphan_keys(tables[child], fk, parent_keys, pk)
+        parts.append(missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("failures")).select(
+            F.lit(f"relationships_{child}_{fk}").alias("assertion"), F.lit(child).alias("table_name"),
+            F.lit(fk).alias("column_name"), F.lit("relationships").alias("check"), "failures"))
     parts.append(_count_row(Assertion("accepted_values_nps_responses_score", "nps_responses", "score",
                                       "accepted_values"),
                             staged["nps_responses"].where(

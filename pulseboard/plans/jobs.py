@@ -157,8 +157,11 @@ def quality_assertion_run(spark: SparkSession, source_dir: str) -> DataFrame:
     assertion.  (The nightly run raises when any of them fails.)"""
     src = Sources(spark, source_dir)
     raw = raw_tables(src)
+    derived = {"saas_contacts": staging.stage_saas_contacts(src.raw("saas_customers")),
+               "saas_invoices": staging.stage_saas_invoices(src.raw("payments"))}
     return quality.quality_report(staged_tables(src), src.health(), src.risk(),
-                                  monitors.row_counts(raw, NOW), monitors.null_rates(raw, now=NOW))
+                                  monitors.row_counts(raw, NOW), monitors.null_rates(raw, now=NOW),
+                                  optional=derived)
 
 
 # Monitors ----------------------------------------------------------------------
