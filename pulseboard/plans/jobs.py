@@ -40,115 +40,142 @@ def raw_tables(src: Sources) -> dict[str, DataFrame]:
 # Staging views -----------------------------------------------------------------
 
 def stage_saas_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed staging view of SaaS customers (every row, times as timestamps)."""
     return Sources(spark, source_dir).staged("stg_saas_customers")
 
 
 def stage_saas_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed staging view of SaaS contract accounts."""
     return Sources(spark, source_dir).staged("stg_saas_accounts")
 
 
 def stage_saas_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed staging view of product sessions; repeated rows stay repeated."""
     return Sources(spark, source_dir).staged("stg_saas_sessions")
 
 
 def stage_saas_feature_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed staging view of daily feature use."""
     return Sources(spark, source_dir).staged("stg_saas_feature_usage")
 
 
 def stage_saas_tickets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed staging view of support tickets."""
     return Sources(spark, source_dir).staged("stg_saas_tickets")
 
 
 def stage_saas_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed staging view of invoice payments."""
     return Sources(spark, source_dir).staged("stg_saas_payments")
 
 
 def stage_saas_nps_responses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed staging view of NPS survey responses."""
     return Sources(spark, source_dir).staged("stg_saas_nps_responses")
 
 
 def stage_saas_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contact view derived from the customer extract (one billing contact each)."""
     return staging.stage_saas_contacts(Sources(spark, source_dir).raw("saas_customers"))
 
 
 def stage_saas_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoice view rebuilt from the invoice ids of the payment attempts."""
     return staging.stage_saas_invoices(Sources(spark, source_dir).raw("payments"))
 
 
 def stage_fintech_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed staging view of bank customers."""
     return Sources(spark, source_dir).staged("stg_fintech_customers")
 
 
 def stage_fintech_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed staging view of bank accounts."""
     return Sources(spark, source_dir).staged("stg_fintech_accounts")
 
 
 def stage_fintech_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed staging view of payment cards."""
     return Sources(spark, source_dir).staged("stg_fintech_cards")
 
 
 def stage_fintech_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed staging view of loans."""
     return Sources(spark, source_dir).staged("stg_fintech_loans")
 
 
 def stage_fintech_repayments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed staging view of loan instalment repayments."""
     return Sources(spark, source_dir).staged("stg_fintech_repayments")
 
 
 # Pillars -----------------------------------------------------------------------
 
 def saas_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Engagement pillar: recency, 30-day frequency and breadth of product use."""
     return Sources(spark, source_dir).engagement()
 
 
 def saas_commercial(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commercial pillar per contract account: auto-renewal, renewal exposure, payment trouble."""
     return Sources(spark, source_dir).commercial()
 
 
 def saas_support(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Support pillar: recent ticket volume, high-severity tickets, resolution time."""
     return Sources(spark, source_dir).support()
 
 
 def saas_sentiment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sentiment pillar from each customer's latest NPS category."""
     return Sources(spark, source_dir).sentiment()
 
 
 def fintech_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity pillar: share of active accounts and card recency."""
     return Sources(spark, source_dir).activity()
 
 
 def fintech_repayment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repayment pillar: late and missed instalments and defaulted loans."""
     return Sources(spark, source_dir).repayment()
 
 
 def fintech_compliance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compliance pillar: KYC status and active flag."""
     return Sources(spark, source_dir).compliance()
 
 
 # Data quality ------------------------------------------------------------------
 
 def duplicate_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key values occurring more than once in the staged tables."""
     return quality.duplicate_primary_keys(staged_tables(Sources(spark, source_dir)))
 
 
 def missing_required_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of every required column, pass or fail."""
     return quality.missing_required_values(staged_tables(Sources(spark, source_dir)))
 
 
 def unexpected_category_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NPS scores outside 0-10 with their counts."""
     return quality.unexpected_category_values(
         Sources(spark, source_dir).staged("stg_saas_nps_responses"))
 
 
 def orphan_child_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child rows whose foreign key names no parent."""
     return quality.orphan_child_rows(raw_tables(Sources(spark, source_dir)))
 
 
 def empty_table_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monitored raw tables without rows."""
     return quality.check_not_empty(monitors.row_counts(raw_tables(Sources(spark, source_dir)), NOW))
 
 
 def null_rate_threshold_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monitored columns whose rounded NULL rate exceeds five percent."""
     return quality.check_null_rate(monitors.null_rates(raw_tables(Sources(spark, source_dir)), now=NOW))
 
 
@@ -167,6 +194,7 @@ def quality_assertion_run(spark: SparkSession, source_dir: str) -> DataFrame:
 # Monitors ----------------------------------------------------------------------
 
 def source_freshness_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Age of each raw table's newest load stamp with pass/warn/error."""
     return monitors.source_freshness(raw_tables(Sources(spark, source_dir)), NOW)
 
 
@@ -185,6 +213,7 @@ def null_rate_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def column_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw column with namespace, type and nullability."""
     return monitors.column_inventory(spark, raw_tables(Sources(spark, source_dir)))
 
 
@@ -221,19 +250,23 @@ def csv_export_reload(spark: SparkSession, source_dir: str) -> DataFrame:
 # Rules -------------------------------------------------------------------------
 
 def nps_category_derivation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NPS category derived from the score, and whether the stored one agrees."""
     return rules.nps_category_derivation(Sources(spark, source_dir).staged("stg_saas_nps_responses"))
 
 
 def contract_terms_derivation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segment, annual value and renewal date derived from plan, MRR and start."""
     return rules.contract_terms_derivation(Sources(spark, source_dir).staged("stg_saas_customers"))
 
 
 def invoice_schedule_expansion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly invoices each subscription implies up to the run date."""
     src = Sources(spark, source_dir)
     return rules.invoice_schedule(src.staged("stg_saas_customers"), src.as_of)
 
 
 def repayment_schedule_expansion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Instalments each loan has fallen due for by the run date."""
     src = Sources(spark, source_dir)
     return rules.repayment_schedule(src.staged("stg_fintech_loans"), src.as_of)
 
@@ -241,62 +274,76 @@ def repayment_schedule_expansion(spark: SparkSession, source_dir: str) -> DataFr
 # Reports -----------------------------------------------------------------------
 
 def top_health_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten highest-scoring rows of the health mart."""
     return reports.top_health_customers(Sources(spark, source_dir).health())
 
 
 def bottom_risk_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty lowest risk scores, for collections review."""
     return reports.bottom_risk_customers(Sources(spark, source_dir).risk())
 
 
 def mrr_at_risk_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, churned customers and MRR per health tier and segment."""
     return reports.mrr_at_risk_by_tier(Sources(spark, source_dir).health())
 
 
 def renewal_exposure_90d(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Manually renewing contracts due within 90 days, with health."""
     return reports.renewal_exposure(Sources(spark, source_dir).health())
 
 
 def duplicate_account_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers holding several contract accounts, with their ids."""
     return reports.duplicate_account_customers(Sources(spark, source_dir).staged("stg_saas_accounts"))
 
 
 def nps_monthly_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net promoter score per month of submission."""
     return reports.nps_monthly_trend(Sources(spark, source_dir).staged("stg_saas_nps_responses"))
 
 
 def daily_product_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sessions, active customers and minutes per day."""
     return reports.daily_product_activity(Sources(spark, source_dir).staged("stg_saas_sessions"))
 
 
 def feature_adoption_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, usage days and total use per feature."""
     return reports.feature_adoption_summary(Sources(spark, source_dir).staged("stg_saas_feature_usage"))
 
 
 def payment_failure_by_method(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment failure and lateness rates per method."""
     return reports.payment_failure_by_method(Sources(spark, source_dir).staged("stg_saas_payments"))
 
 
 def loan_portfolio_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loan count, borrowers, principal and mean rate per status."""
     return reports.loan_portfolio_by_status(Sources(spark, source_dir).staged("stg_fintech_loans"))
 
 
 def card_dormancy_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cards per status by recency of use."""
     src = Sources(spark, source_dir)
     return reports.card_dormancy_report(src.staged("stg_fintech_cards"), src.as_of)
 
 
 def support_backlog_by_severity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open tickets per severity with customers and age."""
     src = Sources(spark, source_dir)
     return reports.support_backlog_by_severity(src.staged("stg_saas_tickets"), src.as_of)
 
 
 def repayment_arrears_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Late instalments bucketed by days paid late."""
     return reports.repayment_arrears_aging(Sources(spark, source_dir).staged("stg_fintech_repayments"))
 
 
 # Score validation --------------------------------------------------------------
 
 def health_outcome_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean of each health pillar for churned against retained customers."""
     health = Sources(spark, source_dir).health()
     return validation.outcome_gap(health, validation.HEALTH_MEASURES, "is_churned")
 
@@ -309,28 +356,34 @@ def risk_outcome_gap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def health_score_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Churn rate per 5-point health-score bucket, with the step between buckets."""
     return validation.score_histogram(Sources(spark, source_dir).health(), "health_score", "is_churned")
 
 
 def risk_score_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repayment-problem rate per 5-point risk-score bucket."""
     return validation.score_histogram(Sources(spark, source_dir).risk(), "risk_health_score",
                                       "has_repayment_problem")
 
 
 def health_tier_capture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per health tier: size, churn rate, share of all churners, base rate."""
     return validation.tier_capture(Sources(spark, source_dir).health(), "health_tier", "is_churned")
 
 
 def risk_tier_capture(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per risk tier: size, problem rate, share of all problems, base rate."""
     return validation.tier_capture(Sources(spark, source_dir).risk(), "risk_tier", "has_repayment_problem")
 
 
 def signal_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of mart rows whose pillars rest on real data."""
     src = Sources(spark, source_dir)
     return validation.signal_coverage(src.health(), src.risk())
 
 
 def constant_signals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score inputs that hardly vary within a cohort."""
     src = Sources(spark, source_dir)
     return validation.constant_signals(src.health(), src.risk())
 
@@ -338,14 +391,17 @@ def constant_signals(spark: SparkSession, source_dir: str) -> DataFrame:
 # Approximate summaries ---------------------------------------------------------
 
 def health_score_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate health-score deciles and quartiles per segment."""
     return sketches.grouped_quantiles(Sources(spark, source_dir).health(), "segment", "health_score")
 
 
 def daily_active_customers_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct active customers per day, exact sessions."""
     return sketches.daily_active_customers(Sources(spark, source_dir).staged("stg_saas_sessions"))
 
 
 def session_heavy_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers generating at least one percent of all sessions."""
     return sketches.heavy_hitters(Sources(spark, source_dir).staged("stg_saas_sessions"), "customer_id")
 
 
