@@ -30,10 +30,12 @@ STAGED_VIEWS = {
 
 
 def staged_tables(src: Sources) -> dict[str, DataFrame]:
+    """The twelve staged tables, keyed by their raw table names."""
     return {t: src.staged(v) for t, v in STAGED_VIEWS.items()}
 
 
 def raw_tables(src: Sources) -> dict[str, DataFrame]:
+    """The twelve raw tables as read with their declared schemas."""
     return {t: src.raw(t) for t in SOURCE_TABLES}
 
 
@@ -349,6 +351,7 @@ def health_outcome_gap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def risk_outcome_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean of each risk pillar by repayment problem and by active flag."""
     risk = Sources(spark, source_dir).risk()
     parts = [validation.outcome_gap(risk, validation.RISK_MEASURES, o)
              .select(F.lit(o).alias("outcome"), "*") for o in ("has_repayment_problem", "is_active")]
