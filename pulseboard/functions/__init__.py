@@ -1,0 +1 @@
+"""Column expressions shared by scores, marts and monitors."""

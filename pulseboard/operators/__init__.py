@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame models: staging, pillars, marts, checks and analyses."""

@@ -1,0 +1 @@
+"""Runnable jobs of (spark, source_dir) and the pipelines built from them."""

@@ -1,0 +1 @@
+"""Reading source extracts, loading raw tables, versioned publishing, CSV and JDBC."""

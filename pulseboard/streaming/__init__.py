@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep staged tables and pillars current."""

@@ -96,3 +96,22 @@ def test_materialize_views_and_tables(spark, sf001):
     assert first.count() == again.count() == spark.table("intelligence.int_saas_support").count()
     assert len([d for d in os.listdir(f"{lake}/intelligence/int_saas_support".replace("file:", ""))
                 if d.startswith("v=")]) == 2
+
+
+def test_staging_parses_iso_forms_and_rejects_junk(spark):
+    import pytest
+
+    from pulseboard.operators.staging import stage
+    schema = RAW_SCHEMAS["support_tickets"]
+    good = [("T1", "C1", "s", "high", "open", None, "2024-01-31", "2024-01-31T08:15:02",
+             "2024-01-31 08:15:02.123456", NOW),
+            ("T2", "C1", "s", "low", "open", None, "2024-02-01", None, "2024-02-01", NOW)]
+    rows = {r.ticket_id: r for r in stage(spark.createDataFrame(good, schema), "stg_saas_tickets").collect()}
+    assert rows["T1"].created_at == dt.datetime(2024, 1, 31)
+    assert rows["T1"].resolved_at == dt.datetime(2024, 1, 31, 8, 15, 2)
+    assert rows["T1"].updated_at == dt.datetime(2024, 1, 31, 8, 15, 2, 123456)
+    assert rows["T2"].resolved_at is None
+    # Deliberately malformed time text, made up for the test.
+    junk = [("T3", "C1", "s", "low", "open", None, "31/01/2024", None, "2024-01-31", NOW)]
+    with pytest.raises(Exception):
+        stage(spark.createDataFrame(junk, schema), "stg_saas_tickets").collect()
