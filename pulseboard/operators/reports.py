@@ -262,3 +262,30 @@ RENEWAL_EXPOSURE_90D_SQL = "WITH health AS (" + CUSTOMER_HEALTH_SQL + """)
 SELECT customer_id, company_name, mrr, days_to_renewal, auto_renew, health_score, health_tier
 FROM health WHERE has_commercial_data AND auto_renew IS NOT TRUE AND days_to_renewal BETWEEN 0 AND 90
 """
+
+
+def segment_health_summary(health: DataFrame) -> DataFrame:
+    """Health mix per segment and plan: rows, mean score, tier counts, MRR.
+
+    One row per (segment, plan) as stored, NULL its own group; every mart row
+    counts (a customer with two accounts counts twice).
+    """
+    return health.groupBy("segment", "plan").agg(
+        F.count("*").alias("rows"),
+        F.avg(F.col("health_score").cast("double")).alias("mean_health_score"),
+        F.count_if(F.col("health_tier") == "Healthy").alias("healthy"),
+        F.count_if(F.col("health_tier") == "At Risk").alias("at_risk"),
+        F.count_if(F.col("health_tier") == "Critical").alias("critical"),
+        F.count_if(F.col("is_churned") == F.lit(True)).alias("churned"),
+        _money_sum("mrr").alias("total_mrr"))
+
+
+SEGMENT_HEALTH_SUMMARY_SQL = "WITH health AS (" + CUSTOMER_HEALTH_SQL + """)
+SELECT segment, plan, count(*) AS rows, avg(CAST(health_score AS DOUBLE)) AS mean_health_score,
+  count(*) FILTER (WHERE health_tier = 'Healthy') AS healthy,
+  count(*) FILTER (WHERE health_tier = 'At Risk') AS at_risk,
+  count(*) FILTER (WHERE health_tier = 'Critical') AS critical,
+  count(*) FILTER (WHERE is_churned) AS churned,
+  CAST(sum(CAST(mrr AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_mrr
+FROM health GROUP BY 1, 2
+"""

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.operators import saas
@@ -80,3 +80,35 @@ def backtest(src: Sources, month_ends: Sequence[dt.date] = MONTH_ENDS) -> DataFr
 
 def health_backtest_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return backtest(Sources(spark, source_dir))
+
+
+def tier_migration(src: Sources, month_ends: Sequence[dt.date] = MONTH_ENDS) -> DataFrame:
+    """Customers moving between health tiers from one month end to the next.
+
+    Each customer is placed by its lowest-scoring mart row at each month end
+    (a customer with two accounts is as healthy as its weaker contract).
+    Consecutive month ends are paired with ``lag`` over the customer's own
+    few rows (one per month end), so no partition grows with the data.
+    """
+    mart = health_by_month(src, month_ends)
+    worst = (mart.groupBy("as_of", "customer_id")
+             .agg(F.min(F.struct("health_score", "health_tier")).alias("_w"))
+             .select("as_of", "customer_id", F.col("_w.health_tier").alias("tier")))
+    w = Window.partitionBy("customer_id").orderBy("as_of")
+    steps = worst.select(F.lag("as_of").over(w).alias("from_as_of"), F.col("as_of").alias("to_as_of"),
+                         F.lag("tier").over(w).alias("from_tier"), F.col("tier").alias("to_tier"))
+    ends = sorted(month_ends)
+    previous = None
+    for before, after in zip(ends, ends[1:]):
+        cond = F.col("to_as_of") == F.lit(after.isoformat()).cast("date")
+        value = F.lit(before.isoformat()).cast("date")
+        previous = F.when(cond, value) if previous is None else previous.when(cond, value)
+    consecutive = F.col("from_as_of") == previous if previous is not None else F.lit(False)
+    return (steps.where(consecutive)
+            .groupBy("from_as_of", "to_as_of", "from_tier", "to_tier")
+            .agg(F.count("*").alias("customers")))
+
+
+def health_tier_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tier moves between consecutive month ends, with customer counts."""
+    return tier_migration(Sources(spark, source_dir))

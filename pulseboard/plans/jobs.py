@@ -295,6 +295,11 @@ def renewal_exposure_90d(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.renewal_exposure(Sources(spark, source_dir).health())
 
 
+def segment_health_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Health mix, churn and MRR per customer segment and plan."""
+    return reports.segment_health_summary(Sources(spark, source_dir).health())
+
+
 def duplicate_account_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers holding several contract accounts, with their ids."""
     return reports.duplicate_account_customers(Sources(spark, source_dir).staged("stg_saas_accounts"))

@@ -76,6 +76,7 @@ MART_CASES = [
     (jobs.source_freshness_check, monitors.SOURCE_FRESHNESS_SQL),
     (jobs.empty_table_check, monitors.EMPTY_TABLE_CHECK_SQL),
     (jobs.null_rate_threshold_check, monitors.NULL_RATE_THRESHOLD_CHECK_SQL),
+    (jobs.segment_health_summary, reports.SEGMENT_HEALTH_SUMMARY_SQL),
 ]
 
 
