@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from pulseboard.runtime import path_exists, run_concurrently
 from pulseboard.schemas import NAMESPACES, RAW_SCHEMAS, SOURCE_TABLES
+from pulseboard.sources.csv_io import csv_ingest
 from pulseboard.sources.raw import source_path
 from pulseboard.sources.tables import completed_version, latest_version, publish, table_path
 
@@ -53,6 +54,23 @@ def register_namespaces(spark: SparkSession, lake: str, tables: Iterable[str]) -
         spark.sql(f"CREATE TABLE {ns}.{table} USING parquet LOCATION '{version}'")
 
 
+def find_source(spark: SparkSession, source_dir: str, table: str):
+    """A reader for a table's extract in ``source_dir``, or None if absent.
+
+    ``<table>.parquet`` is read with the declared schema; otherwise a headed
+    ``<table>.csv`` file or folder is read by column name and cast to the
+    declared types (empty fields become NULL).
+    """
+    parquet = source_path(source_dir, table)
+    if path_exists(spark, parquet):
+        return lambda: spark.read.schema(RAW_SCHEMAS[table]).parquet(parquet)
+    csv = f"{source_dir.rstrip('/')}/{table}.csv"
+    if path_exists(spark, csv):
+        schema = T.StructType([f for f in RAW_SCHEMAS[table].fields if f.name != "_loaded_at"])
+        return lambda: csv_ingest(spark, csv, schema)
+    return None
+
+
 def raw_source_load(spark: SparkSession, source_dir: str, lake: str, now: dt.datetime,
                     run_id: str, tables: Iterable[str] = SOURCE_TABLES,
                     source_reader=None) -> DataFrame:
@@ -64,15 +82,16 @@ def raw_source_load(spark: SparkSession, source_dir: str, lake: str, now: dt.dat
     tables = list(tables)
 
     def load_one(table: str):
-        path = source_path(source_dir, table)
-        if not path_exists(spark, path):
-            return (table, 0)
+        if source_reader is not None:
+            read = (lambda: source_reader(table))
+        else:
+            read = find_source(spark, source_dir, table)
+            if read is None:
+                return (table, 0)
         target = raw_table_path(lake, table)
         version = completed_version(spark, target, run_id)
         if version is None:
-            src = (source_reader(table) if source_reader is not None
-                   else spark.read.schema(RAW_SCHEMAS[table]).parquet(path))
-            version = publish(load_stamp(src, now), target, run_id)
+            version = publish(load_stamp(read(), now), target, run_id)
         # Rows are counted from the committed version (Parquet footers only).
         return (table, spark.read.parquet(version).count())
 

@@ -115,3 +115,20 @@ def test_staging_parses_iso_forms_and_rejects_junk(spark):
     junk = [("T3", "C1", "s", "low", "open", None, "31/01/2024", None, "2024-01-31", NOW)]
     with pytest.raises(Exception):
         stage(spark.createDataFrame(junk, schema), "stg_saas_tickets").collect()
+
+
+def test_raw_load_reads_csv_extracts(spark, sf001):
+    source = _scratch(spark)
+    loans = spark.read.schema(RAW_SCHEMAS["fin_loans"]).parquet(f"{sf001}/fin_loans.parquet")
+    csv_io.csv_export(loans.drop("_loaded_at"), f"{source}/fin_loans.csv")
+    lake = _scratch(spark)
+    report = {r.table_name: r.rows_loaded for r in
+              loader.raw_source_load(spark, source, lake, NOW, "csv1", ["fin_loans", "fin_cards"]).collect()}
+    assert report == {"fin_loans": loans.count(), "fin_cards": 0}
+    raw = loader.read_raw(spark, lake, "fin_loans")
+    text = [f.name for f in RAW_SCHEMAS["fin_loans"].fields if f.dataType.simpleString() == "string"]
+    expected = loans.drop("_loaded_at").select(
+        *[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if c in text else F.col(c)
+          for c in loans.columns if c != "_loaded_at"])
+    assert sorted(map(tuple, raw.drop("_loaded_at").collect()), key=repr) == \
+        sorted(map(tuple, expected.collect()), key=repr)
