@@ -1,8 +1,8 @@
 """Session settings, the shared working folder and small file-system helpers.
 
 Jobs that publish tables write under the shared folder the cluster names in
-``spark.checkpoint.dir``; nothing is ever written to a machine-local temporary
-folder.  File listing goes through Hadoop's FileSystem API so that the same
+``spark.checkpoint.dir`` (or, failing that, the session's table warehouse);
+nothing is written to a machine-local temporary folder.  File listing goes through Hadoop's FileSystem API so that the same
 code works on HDFS, object stores and local disks.
 """
 
