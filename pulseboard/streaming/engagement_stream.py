@@ -2,9 +2,9 @@
 
 Two stateful streaming aggregates run side by side: per-customer session
 aggregates (latest date, trailing 30/90-day counts, repeats counted) and the
-distinct (customer, feature) pairs.  Each publishes its complete state per
-micro-batch; the pillar is scored from the newest versions with the same
-code as the batch pillar, so both always agree.
+distinct (customer, feature) pairs.  Each micro-batch logs only the keys it
+changed; the pillar is scored from the latest row per key with the same code
+as the batch pillar, so both always agree.
 """
 
 from __future__ import annotations
@@ -18,35 +18,37 @@ from pulseboard.operators import saas
 from pulseboard.operators.staging import stage
 from pulseboard.plans.context import AS_OF
 from pulseboard.runtime import lake_root
-from pulseboard.sources.tables import read_table
-from pulseboard.streaming.common import read_stream, run_to_end, use_rocksdb_state, versioned_sink
+from pulseboard.streaming.common import (changelog_sink, compact, current_state, read_stream, run_to_end,
+                                        use_rocksdb_state)
+
+
+SESSION_STATE = "customer_id string, last_session_date timestamp_ntz, sessions_30d bigint, sessions_90d bigint"
+PAIR_STATE = "customer_id string, feature_name string, usage_rows bigint"
 
 
 def refresh_engagement(spark: SparkSession, source_dir: str, state_root: str,
-                       as_of: dt.date = AS_OF) -> DataFrame:
+                       as_of: dt.date = AS_OF, compact_log: bool = True) -> DataFrame:
     use_rocksdb_state(spark)
     sessions = stage(read_stream(spark, source_dir, "product_sessions"), "stg_saas_sessions")
     usage = stage(read_stream(spark, source_dir, "feature_usage"), "stg_saas_feature_usage")
     sess_path = f"{state_root}/session_aggregates"
     pair_path = f"{state_root}/feature_pairs"
-    q1 = (saas.session_aggregates(sessions, as_of).writeStream.outputMode("complete")
-          .foreachBatch(versioned_sink(sess_path))
+    q1 = (saas.session_aggregates(sessions, as_of).writeStream.outputMode("update")
+          .foreachBatch(changelog_sink(sess_path))
           .option("checkpointLocation", f"{state_root}/_checkpoints/session_aggregates")
           .trigger(availableNow=True).start())
     pairs = (usage.where(F.col("feature_name").isNotNull())
              .groupBy("customer_id", "feature_name").agg(F.count("*").alias("usage_rows")))
-    q2 = (pairs.writeStream.outputMode("complete").foreachBatch(versioned_sink(pair_path))
+    q2 = (pairs.writeStream.outputMode("update").foreachBatch(changelog_sink(pair_path))
           .option("checkpointLocation", f"{state_root}/_checkpoints/feature_pairs")
           .trigger(availableNow=True).start())
     run_to_end(q1)
     run_to_end(q2)
-    sess = read_table(spark, sess_path)
-    pair = read_table(spark, pair_path)
-    if pair is None:
-        pair = spark.createDataFrame([], "customer_id string, feature_name string")
-    if sess is None:
-        sess = spark.createDataFrame([], "customer_id string, last_session_date timestamp_ntz, "
-                                         "sessions_30d bigint, sessions_90d bigint")
+    if compact_log:
+        compact(spark, sess_path, ["customer_id"], SESSION_STATE)
+        compact(spark, pair_path, ["customer_id", "feature_name"], PAIR_STATE)
+    sess = current_state(spark, sess_path, ["customer_id"], SESSION_STATE)
+    pair = current_state(spark, pair_path, ["customer_id", "feature_name"], PAIR_STATE)
     return saas.engagement_scores(sess, pair.select("customer_id", "feature_name"), as_of)
 
 

@@ -1,9 +1,9 @@
 """Keep the repayment pillar current while loans and repayments stream in.
 
 Loans and instalment repayments are aggregated per customer_id by two
-stateful streaming queries (a NULL id is its own group); each publishes its
-complete state per micro-batch, and the pillar merges the newest versions
-with the batch pillar's own merge-and-score code.
+stateful streaming queries (a NULL id is its own group); each micro-batch
+logs only the customers it changed, and the pillar merges the latest row per
+customer with the batch pillar's own merge-and-score code.
 """
 
 from __future__ import annotations
@@ -13,32 +13,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseboard.operators import fintech
 from pulseboard.operators.staging import stage
 from pulseboard.runtime import lake_root
-from pulseboard.sources.tables import read_table
-from pulseboard.streaming.common import read_stream, run_to_end, use_rocksdb_state, versioned_sink
+from pulseboard.streaming.common import (changelog_sink, compact, current_state, read_stream, run_to_end,
+                                        use_rocksdb_state)
 
 
-def refresh_repayment(spark: SparkSession, source_dir: str, state_root: str) -> DataFrame:
+LOAN_STATE = "customer_id string, _loans bigint, _defaulted bigint"
+REPAYMENT_STATE = "customer_id string, _reps bigint, _late bigint, _missed bigint"
+
+
+def refresh_repayment(spark: SparkSession, source_dir: str, state_root: str,
+                      compact_log: bool = True) -> DataFrame:
     use_rocksdb_state(spark)
     loans = stage(read_stream(spark, source_dir, "fin_loans"), "stg_fintech_loans")
     reps = stage(read_stream(spark, source_dir, "fin_repayments"), "stg_fintech_repayments")
     loan_path = f"{state_root}/loan_aggregates"
     rep_path = f"{state_root}/repayment_aggregates"
-    q1 = (fintech.loan_aggregates(loans).writeStream.outputMode("complete")
-          .foreachBatch(versioned_sink(loan_path))
+    q1 = (fintech.loan_aggregates(loans).writeStream.outputMode("update")
+          .foreachBatch(changelog_sink(loan_path))
           .option("checkpointLocation", f"{state_root}/_checkpoints/loan_aggregates")
           .trigger(availableNow=True).start())
-    q2 = (fintech.repayment_aggregates(reps).writeStream.outputMode("complete")
-          .foreachBatch(versioned_sink(rep_path))
+    q2 = (fintech.repayment_aggregates(reps).writeStream.outputMode("update")
+          .foreachBatch(changelog_sink(rep_path))
           .option("checkpointLocation", f"{state_root}/_checkpoints/repayment_aggregates")
           .trigger(availableNow=True).start())
     run_to_end(q1)
     run_to_end(q2)
-    ln = read_table(spark, loan_path)
-    rp = read_table(spark, rep_path)
-    if ln is None:
-        ln = spark.createDataFrame([], "customer_id string, _loans bigint, _defaulted bigint")
-    if rp is None:
-        rp = spark.createDataFrame([], "customer_id string, _reps bigint, _late bigint, _missed bigint")
+    if compact_log:
+        compact(spark, loan_path, ["customer_id"], LOAN_STATE)
+        compact(spark, rep_path, ["customer_id"], REPAYMENT_STATE)
+    ln = current_state(spark, loan_path, ["customer_id"], LOAN_STATE)
+    rp = current_state(spark, rep_path, ["customer_id"], REPAYMENT_STATE)
     return fintech.repayment_scores(ln, rp)
 
 

@@ -81,3 +81,28 @@ def test_daily_active_and_heavy_hitters(spark, sf001):
     heavy = {r.customer_id: r.est_sessions for r in sketches.heavy_hitters(sessions, "customer_id").collect()}
     assert {c for c, n in counts.items() if n >= 0.01 * total} <= set(heavy)
     assert all(counts[c] >= 0.005 * total and abs(n - counts[c]) <= 0.001 * total for c, n in heavy.items())
+
+
+def test_change_log_over_many_batches_and_a_resume(spark, data_root):
+    from pulseboard.schemas import RAW_SCHEMAS
+    from pulseboard.streaming.common import current_state
+    from pulseboard.streaming.engagement_stream import SESSION_STATE
+    odd = os.path.join(data_root, "odd")
+    source = _scratch(spark)
+    sessions = spark.read.schema(RAW_SCHEMAS["product_sessions"]).parquet(f"{odd}/product_sessions.parquet")
+    usage = spark.read.schema(RAW_SCHEMAS["feature_usage"]).parquet(f"{odd}/feature_usage.parquet")
+    first, later = sessions.randomSplit([0.6, 0.4], seed=3)
+    first.repartition(3).write.parquet(f"{source}/product_sessions.parquet")
+    usage.repartition(2).write.parquet(f"{source}/feature_usage.parquet")
+    root = _scratch(spark)
+    refresh_engagement(spark, source, root, compact_log=False)
+    later.repartition(2).write.mode("append").parquet(f"{source}/product_sessions.parquet")
+    logged = refresh_engagement(spark, source, root, compact_log=False)
+    batches = [d for d in os.listdir(f"{root}/session_aggregates/changes".replace("file:", ""))]
+    assert len(batches) >= 5
+    expected = bag(jobs.saas_engagement(spark, source).collect())
+    assert bag(logged.collect()) == expected
+    compacted = refresh_engagement(spark, source, root, compact_log=True)
+    assert bag(compacted.collect()) == expected
+    state = current_state(spark, f"{root}/session_aggregates", ["customer_id"], SESSION_STATE)
+    assert state.count() == sessions.select("customer_id").distinct().count()
