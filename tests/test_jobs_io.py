@@ -54,3 +54,17 @@ def test_monitor_tables_replace_on_rerun(spark, sf001):
     assert bag(a) == bag(b) and len(a) == 12
     rates = jobs.null_rate_monitor(spark, sf001).collect()
     assert len(rates) == 6 and all(r.total_rows > 0 for r in rates)
+
+
+def test_mart_jdbc_export_holds_the_mart(spark, data_root):
+    import os
+
+    from pulseboard.plans import refresh
+    source = os.path.join(data_root, "sf0.001")
+    cols = ["customer_id", "health_score", "health_tier", "has_support_data", "days_to_renewal"]
+    exported = refresh.mart_jdbc_export(spark, source)
+    again = refresh.mart_jdbc_export(spark, source)
+    mart = jobs.saas_customer_health(spark, source)
+    assert bag(exported.select(*[F.col(c.upper()).alias(c) if c.upper() in exported.columns else F.col(c)
+                                 for c in cols]).collect()) == bag(mart.select(*cols).collect())
+    assert again.count() == mart.count()
