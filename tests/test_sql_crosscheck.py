@@ -43,7 +43,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_independent_sql(spark, data_root, folder, job, sql):
     source = os.path.join(data_root, folder)
     df = job(spark, source)
     expected = duck_views(source).sql(sql)
@@ -51,7 +51,7 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     assert bag(df.collect()) == bag(expected.fetchall())
 
 
-def test_null_rate_monitor_matches_reference_sql(spark, sf001):
+def test_null_rate_monitor_matches_independent_sql(spark, sf001):
     from pulseboard.operators import monitors
     df = monitors.null_rates(jobs.raw_tables(jobs.Sources(spark, sf001)))
     expected = duck_views(sf001).sql(monitors.NULL_RATE_MONITOR_SQL).fetchall()
@@ -81,7 +81,7 @@ MART_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", MART_CASES, ids=[c[0].__name__ for c in MART_CASES])
-def test_mart_analysis_matches_reference_sql(spark, sf001, job, sql):
+def test_mart_analysis_matches_independent_sql(spark, sf001, job, sql):
     df = job(spark, sf001)
     expected = duck_views(sf001).sql(sql)
     assert df.columns == expected.columns
