@@ -60,19 +60,50 @@ def sequence_ids(spark: SparkSession, df: DataFrame, order: Sequence[Column],
     return joined.withColumn(name, pos).drop("_mid", "_blk", "_first", "_offset")
 
 
+def candidates_below_cutoff(df: DataFrame, key: str, n: int, slack: float = 2.0) -> DataFrame:
+    """Rows that can be among the first ``n`` when ordering starts with ``key``.
+
+    A distributed quantile sketch proposes a cutoff holding about
+    ``slack * n`` rows; the cutoff is kept once an exact count confirms at
+    least ``n`` rows at or below it (rows with a NULL key are kept too, for
+    orders that put NULLs first).  Every row that can precede the n-th row
+    has a key at or below the cutoff, so the result is exact, and a top-n
+    over it moves about ``slack * n`` rows instead of ``n`` per partition.
+    """
+    total = df.count()
+    if total <= 4 * n:
+        return df
+    fraction = slack * n / total
+    while fraction < 1.0:
+        cut = df.agg(F.percentile_approx(key, fraction, 10_000)).first()[0]
+        if cut is None:
+            break
+        kept = df.where((F.col(key) <= F.lit(cut)) | F.col(key).isNull())
+        if kept.count() >= n:
+            return kept
+        fraction *= 2
+    return df
+
+
 def first_rows(spark: SparkSession, df: DataFrame, order: Sequence[Column], n: int,
-               name: str = "position") -> DataFrame:
-    """The first ``n`` rows in ``order`` with their 1-based position."""
+               name: str = "position", leading_key: str | None = None) -> DataFrame:
+    """The first ``n`` rows in ``order`` with their 1-based position.
+
+    ``leading_key`` names the numeric or time column the order starts with
+    (ascending); when given, only rows below a verified key cutoff enter the
+    top-n (see :func:`candidates_below_cutoff`).
+    """
     if n <= TOP_N_LIMIT:
-        top = df.orderBy(*order).limit(n)
+        source = df if leading_key is None else candidates_below_cutoff(df, leading_key, n)
+        top = source.orderBy(*order).limit(n)
         return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     return sequence_ids(spark, df, order, name).where(F.col(name) <= n)
 
 
 def transaction_ingest(spark: SparkSession, log: DataFrame, order: Sequence[Column],
-                       now: dt.datetime, n: int = 100_000) -> DataFrame:
+                       now: dt.datetime, n: int = 100_000, leading_key: str | None = None) -> DataFrame:
     """First ``n`` log rows as the raw transaction table (integer fraud flags kept)."""
-    first = first_rows(spark, log, order, n, "_pos")
+    first = first_rows(spark, log, order, n, "_pos", leading_key)
     renamed = first.withColumnsRenamed(LOG_COLUMNS)
     out = renamed.select(
         format_id("TXN-", "_pos", 10).alias("transaction_id"),

@@ -132,3 +132,14 @@ def test_raw_load_reads_csv_extracts(spark, sf001):
           for c in loans.columns if c != "_loaded_at"])
     assert sorted(map(tuple, raw.drop("_loaded_at").collect()), key=repr) == \
         sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_first_rows_with_key_cutoff_is_exact(spark):
+    # Repeated keys and NULL keys, made up for the test.
+    rows = [((i * 37) % 900 if i % 50 else None, i) for i in range(5000)]
+    df = spark.createDataFrame(rows, "k bigint, i bigint").repartition(9)
+    order = [F.col("k").asc_nulls_first(), F.col("i").asc()]
+    expected = sorted(rows, key=lambda r: (r[0] is not None, r[0] if r[0] is not None else 0, r[1]))[:300]
+    got = first_rows(spark, df, order, 300, leading_key="k").collect()
+    assert [(r.k, r.i) for r in sorted(got, key=lambda r: r.position)] == expected
+    assert sorted(r.position for r in got) == list(range(1, 301))
