@@ -76,3 +76,21 @@ def test_partition_sizing_follows_input(spark):
     finally:
         for k, v in previous.items():
             spark.conf.set(k, v)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(min_value=-50, max_value=200)), min_size=1, max_size=60))
+def test_band_score_matches_python(spark, values):
+    from pulseboard.functions.scoring import band_score
+    from pulseboard.operators.saas import RECENCY_BANDS
+    df = spark.createDataFrame([(v,) for v in values], "d int")
+    got = [r.s for r in df.select(band_score("d", RECENCY_BANDS, 0, on_null=0).alias("s")).collect()]
+
+    def py(d):
+        if d is None:
+            return 0
+        for _, bound, score in RECENCY_BANDS:
+            if d <= bound:
+                return score
+        return 0
+    assert got == [py(v) for v in values]

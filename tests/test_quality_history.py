@@ -102,3 +102,12 @@ def test_assertion_report_counts_match_sql(spark, data_root):
         exp = sum(1 for r in orphans if r[0] == child and r[1] == fk)
         assert got[f"relationships_{child}_{fk}"].failures == exp
     assert all(r.status == ("pass" if r.failures == 0 else "fail") for r in got.values())
+
+
+def test_null_rate_rounds_half_up_exactly(spark):
+    df_5005 = spark.range(20000).selectExpr("IF(id < 1001, NULL, 'x') AS customer_id")
+    df_5004 = spark.range(250000).selectExpr("IF(id < 12510, NULL, 'x') AS customer_id")
+    rates = monitors.null_rates({"a": df_5005, "b": df_5004}, [("a", "customer_id"), ("b", "customer_id")], NOW)
+    got = {r.table_name: str(r.null_rate_pct) for r in rates.collect()}
+    assert got == {"a": "5.01", "b": "5.00"}
+    assert [r.table_name for r in quality.check_null_rate(rates).collect()] == ["a"]
