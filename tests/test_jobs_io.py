@@ -68,3 +68,18 @@ def test_mart_jdbc_export_holds_the_mart(spark, data_root):
     assert bag(exported.select(*[F.col(c.upper()).alias(c) if c.upper() in exported.columns else F.col(c)
                                  for c in cols]).collect()) == bag(mart.select(*cols).collect())
     assert again.count() == mart.count()
+
+
+def test_command_line_runs_a_job(spark, data_root, capsys):
+    import os
+    import uuid
+
+    from pulseboard.__main__ import find_job, main
+    from pulseboard.runtime import shared_folder
+    assert find_job("customer_health_refresh").__name__ == "customer_health_refresh"
+    out = f"{shared_folder(spark)}/tests_cli_{uuid.uuid4().hex}"
+    assert main(["loan_portfolio_by_status", os.path.join(data_root, "sf0.001"), "--output", out]) == 0
+    assert spark.read.parquet(out).count() == jobs.loan_portfolio_by_status(
+        spark, os.path.join(data_root, "sf0.001")).count()
+    assert main(["card_dormancy_report", os.path.join(data_root, "sf0.001"), "--show", "3"]) == 0
+    assert "never_used" in capsys.readouterr().out
