@@ -64,7 +64,9 @@ class NightlyRun:
     def run(self, fail_on_assertions: bool = False, tune_partitions: bool = True) -> DataFrame:
         spark = self.spark
         if tune_partitions:
-            size_partitions(spark, input_bytes(spark, [source_path(self.source_dir, t) for t in SOURCE_TABLES]))
+            extracts = [source_path(self.source_dir, t) for t in SOURCE_TABLES]
+            extracts += [f"{self.source_dir.rstrip('/')}/{t}.csv" for t in SOURCE_TABLES]
+            size_partitions(spark, input_bytes(spark, extracts))
         self.step("load", lambda: str(loader.raw_source_load(
             spark, self.source_dir, self.lake, self.now, self.key)
             .agg(F.sum("rows_loaded")).first()[0]) + " rows")
