@@ -62,11 +62,25 @@ class NightlyRun:
         return {t: self.src.raw(t) for t in SOURCE_TABLES}
 
     def run(self, fail_on_assertions: bool = False, tune_partitions: bool = True) -> DataFrame:
+        """Run or resume every step; partition sizing is restored afterwards."""
+        keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+                "spark.sql.files.maxPartitionBytes")
+        before = {k: self.spark.conf.get(k, None) for k in keys}
+        try:
+            if tune_partitions:
+                extracts = [source_path(self.source_dir, t) for t in SOURCE_TABLES]
+                extracts += [f"{self.source_dir.rstrip('/')}/{t}.csv" for t in SOURCE_TABLES]
+                size_partitions(self.spark, input_bytes(self.spark, extracts))
+            return self._run_steps(fail_on_assertions)
+        finally:
+            for k, v in before.items():
+                if v is None:
+                    self.spark.conf.unset(k)
+                else:
+                    self.spark.conf.set(k, v)
+
+    def _run_steps(self, fail_on_assertions: bool) -> DataFrame:
         spark = self.spark
-        if tune_partitions:
-            extracts = [source_path(self.source_dir, t) for t in SOURCE_TABLES]
-            extracts += [f"{self.source_dir.rstrip('/')}/{t}.csv" for t in SOURCE_TABLES]
-            size_partitions(spark, input_bytes(spark, extracts))
         self.step("load", lambda: str(loader.raw_source_load(
             spark, self.source_dir, self.lake, self.now, self.key)
             .agg(F.sum("rows_loaded")).first()[0]) + " rows")

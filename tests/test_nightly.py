@@ -38,3 +38,15 @@ def test_nightly_resumes_after_a_stop(spark, data_root, monkeypatch):
     again = {r.step: r.status for r in nightly.NightlyRun(spark, source, now=now)
              .run(tune_partitions=False).collect()}
     assert set(again.values()) == {"resumed"}
+
+
+def test_nightly_restores_partition_settings(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        now = dt.datetime(2024, 1, 31, 12, 0, 0) + dt.timedelta(seconds=random.randint(10**6, 2 * 10**6))
+        nightly.NightlyRun(spark, source, now=now).run()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "13"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
