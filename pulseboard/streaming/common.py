@@ -11,6 +11,8 @@ State lives in the RocksDB state store under the job's checkpoint folder.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,12 +42,21 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_trig
             .option("maxFilesPerTrigger", files_per_trigger).parquet(path))
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large streaming state on local disk rather than the JVM heap."""
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Run streaming queries with the RocksDB state store (state on local
+    disk, not the JVM heap), restoring the session's previous choice after.
+    Each query records its provider in its checkpoint, so a restart keeps it."""
     key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or "HDFSBackedStateStoreProvider" in current:
-        spark.conf.set(key, ROCKSDB)
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, ROCKSDB)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def run_to_end(query) -> None:

@@ -19,7 +19,7 @@ from pulseboard.operators.staging import stage
 from pulseboard.plans.context import AS_OF
 from pulseboard.runtime import lake_root
 from pulseboard.streaming.common import (changelog_sink, compact, current_state, read_stream, run_to_end,
-                                        use_rocksdb_state)
+                                        rocksdb_state)
 
 
 SESSION_STATE = "customer_id string, last_session_date timestamp_ntz, sessions_30d bigint, sessions_90d bigint"
@@ -28,22 +28,22 @@ PAIR_STATE = "customer_id string, feature_name string, usage_rows bigint"
 
 def refresh_engagement(spark: SparkSession, source_dir: str, state_root: str,
                        as_of: dt.date = AS_OF, compact_log: bool = True) -> DataFrame:
-    use_rocksdb_state(spark)
-    sessions = stage(read_stream(spark, source_dir, "product_sessions"), "stg_saas_sessions")
-    usage = stage(read_stream(spark, source_dir, "feature_usage"), "stg_saas_feature_usage")
-    sess_path = f"{state_root}/session_aggregates"
-    pair_path = f"{state_root}/feature_pairs"
-    q1 = (saas.session_aggregates(sessions, as_of).writeStream.outputMode("update")
-          .foreachBatch(changelog_sink(sess_path))
-          .option("checkpointLocation", f"{state_root}/_checkpoints/session_aggregates")
-          .trigger(availableNow=True).start())
-    pairs = (usage.where(F.col("feature_name").isNotNull())
-             .groupBy("customer_id", "feature_name").agg(F.count("*").alias("usage_rows")))
-    q2 = (pairs.writeStream.outputMode("update").foreachBatch(changelog_sink(pair_path))
-          .option("checkpointLocation", f"{state_root}/_checkpoints/feature_pairs")
-          .trigger(availableNow=True).start())
-    run_to_end(q1)
-    run_to_end(q2)
+    with rocksdb_state(spark):
+        sessions = stage(read_stream(spark, source_dir, "product_sessions"), "stg_saas_sessions")
+        usage = stage(read_stream(spark, source_dir, "feature_usage"), "stg_saas_feature_usage")
+        sess_path = f"{state_root}/session_aggregates"
+        pair_path = f"{state_root}/feature_pairs"
+        q1 = (saas.session_aggregates(sessions, as_of).writeStream.outputMode("update")
+              .foreachBatch(changelog_sink(sess_path))
+              .option("checkpointLocation", f"{state_root}/_checkpoints/session_aggregates")
+              .trigger(availableNow=True).start())
+        pairs = (usage.where(F.col("feature_name").isNotNull())
+                 .groupBy("customer_id", "feature_name").agg(F.count("*").alias("usage_rows")))
+        q2 = (pairs.writeStream.outputMode("update").foreachBatch(changelog_sink(pair_path))
+              .option("checkpointLocation", f"{state_root}/_checkpoints/feature_pairs")
+              .trigger(availableNow=True).start())
+        run_to_end(q1)
+        run_to_end(q2)
     if compact_log:
         compact(spark, sess_path, ["customer_id"], SESSION_STATE)
         compact(spark, pair_path, ["customer_id", "feature_name"], PAIR_STATE)

@@ -14,7 +14,7 @@ from pulseboard.operators import fintech
 from pulseboard.operators.staging import stage
 from pulseboard.runtime import lake_root
 from pulseboard.streaming.common import (changelog_sink, compact, current_state, read_stream, run_to_end,
-                                        use_rocksdb_state)
+                                        rocksdb_state)
 
 
 LOAN_STATE = "customer_id string, _loans bigint, _defaulted bigint"
@@ -23,21 +23,21 @@ REPAYMENT_STATE = "customer_id string, _reps bigint, _late bigint, _missed bigin
 
 def refresh_repayment(spark: SparkSession, source_dir: str, state_root: str,
                       compact_log: bool = True) -> DataFrame:
-    use_rocksdb_state(spark)
-    loans = stage(read_stream(spark, source_dir, "fin_loans"), "stg_fintech_loans")
-    reps = stage(read_stream(spark, source_dir, "fin_repayments"), "stg_fintech_repayments")
-    loan_path = f"{state_root}/loan_aggregates"
-    rep_path = f"{state_root}/repayment_aggregates"
-    q1 = (fintech.loan_aggregates(loans).writeStream.outputMode("update")
-          .foreachBatch(changelog_sink(loan_path))
-          .option("checkpointLocation", f"{state_root}/_checkpoints/loan_aggregates")
-          .trigger(availableNow=True).start())
-    q2 = (fintech.repayment_aggregates(reps).writeStream.outputMode("update")
-          .foreachBatch(changelog_sink(rep_path))
-          .option("checkpointLocation", f"{state_root}/_checkpoints/repayment_aggregates")
-          .trigger(availableNow=True).start())
-    run_to_end(q1)
-    run_to_end(q2)
+    with rocksdb_state(spark):
+        loans = stage(read_stream(spark, source_dir, "fin_loans"), "stg_fintech_loans")
+        reps = stage(read_stream(spark, source_dir, "fin_repayments"), "stg_fintech_repayments")
+        loan_path = f"{state_root}/loan_aggregates"
+        rep_path = f"{state_root}/repayment_aggregates"
+        q1 = (fintech.loan_aggregates(loans).writeStream.outputMode("update")
+              .foreachBatch(changelog_sink(loan_path))
+              .option("checkpointLocation", f"{state_root}/_checkpoints/loan_aggregates")
+              .trigger(availableNow=True).start())
+        q2 = (fintech.repayment_aggregates(reps).writeStream.outputMode("update")
+              .foreachBatch(changelog_sink(rep_path))
+              .option("checkpointLocation", f"{state_root}/_checkpoints/repayment_aggregates")
+              .trigger(availableNow=True).start())
+        run_to_end(q1)
+        run_to_end(q2)
     if compact_log:
         compact(spark, loan_path, ["customer_id"], LOAN_STATE)
         compact(spark, rep_path, ["customer_id"], REPAYMENT_STATE)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pulseboard.operators.staging import stage
 from pulseboard.runtime import lake_root
 from pulseboard.schemas import RAW_SCHEMAS
-from pulseboard.streaming.common import read_stream, run_to_end, use_rocksdb_state
+from pulseboard.streaming.common import read_stream, run_to_end, rocksdb_state
 
 
 def staged_session_stream(raw_stream: DataFrame) -> DataFrame:
@@ -25,11 +25,11 @@ def staged_session_stream(raw_stream: DataFrame) -> DataFrame:
 
 def ingest_sessions(spark: SparkSession, source_dir: str, target: str, checkpoint: str) -> DataFrame:
     """Run the ingest until the source is drained; returns the staged table."""
-    use_rocksdb_state(spark)
-    out = staged_session_stream(read_stream(spark, source_dir, "product_sessions"))
-    query = (out.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(target))
-    run_to_end(query)
+    with rocksdb_state(spark):
+        out = staged_session_stream(read_stream(spark, source_dir, "product_sessions"))
+        query = (out.writeStream.format("parquet").outputMode("append")
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(target))
+        run_to_end(query)
     return spark.read.parquet(target)
 
 
