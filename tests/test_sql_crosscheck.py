@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from pulseboard.operators import fintech, monitors, quality, reports, rules, saas, validation
+from pulseboard.operators import fintech, monitors, quality, reports, rules, saas, staging, validation
 from pulseboard.plans import jobs
 from tests.conftest import bag, duck_views
 
@@ -86,3 +86,16 @@ def test_mart_analysis_matches_independent_sql(spark, sf001, job, sql):
     expected = duck_views(sf001).sql(sql)
     assert df.columns == expected.columns
     assert bag(df.collect()) == bag(expected.fetchall())
+
+
+STAGING_CASES = sorted(staging.STAGING_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("view", STAGING_CASES)
+def test_staging_view_matches_independent_sql(spark, data_root, folder, view):
+    source = os.path.join(data_root, folder)
+    df = jobs.Sources(spark, source).staged(view)
+    expected = duck_views(source).sql(staging.STAGING_SQL[view])
+    assert df.columns == expected.columns
+    assert bag(df.collect()) == bag(expected.fetchall())
