@@ -52,3 +52,10 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01,
     threshold = int(math.ceil(min_share * total))
     return (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias(count_name))
             .where(F.col(count_name) >= F.lit(max(threshold, 1))))
+
+
+SESSION_HEAVY_CUSTOMERS_SQL = """
+SELECT customer_id, count(*) AS est_sessions FROM product_sessions
+WHERE customer_id IS NOT NULL GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM product_sessions)
+"""

@@ -154,3 +154,11 @@ def staging_sql(view: str) -> str:
 
 # One statement per staged source table, keyed by the staging view name.
 STAGING_SQL = {view: staging_sql(view) for view in STAGE_SPECS if view != "stg_fintech_transactions"}
+
+
+STAGE_SAAS_CONTACTS_SQL = """
+SELECT 'CON-' || customer_id AS contact_id, customer_id, CAST(NULL AS VARCHAR) AS first_name,
+  CAST(NULL AS VARCHAR) AS last_name, email, 'billing' AS role, true AS is_primary,
+  CAST(created_at AS TIMESTAMP) AS created_at, CAST(updated_at AS TIMESTAMP) AS updated_at
+FROM saas_customers
+"""

@@ -42,3 +42,14 @@ def csv_ingest(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return header.select(*cols)
+
+
+# The SaaS customer table as it reads back from CSV: empty text becomes NULL.
+CSV_EXPORT_RELOAD_SQL = """
+SELECT NULLIF(customer_id, '') AS customer_id, NULLIF(company_name, '') AS company_name, NULLIF(industry, '') AS industry,
+  NULLIF(country, '') AS country, NULLIF(plan, '') AS plan, NULLIF(segment, '') AS segment, mrr, arr,
+  NULLIF(email, '') AS email, NULLIF(customer_since, '') AS customer_since, is_churned,
+  NULLIF(churned_at, '') AS churned_at, NULLIF(created_at, '') AS created_at,
+  NULLIF(updated_at, '') AS updated_at, _loaded_at
+FROM saas_customers
+"""

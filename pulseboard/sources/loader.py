@@ -121,3 +121,11 @@ def catalog_row_counts(spark: SparkSession, namespaces: Iterable[str]) -> DataFr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Rows per source after a load, and per catalog table (DuckDB dialect).
+RAW_SOURCE_LOAD_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_loaded FROM {t}" for t in SOURCE_TABLES)
+CATALOG_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{NAMESPACES[t]}' AS schema_name, '{t}' AS table_name, count(*) AS row_count FROM {t}"
+    for t in SOURCE_TABLES)

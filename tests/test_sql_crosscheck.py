@@ -8,7 +8,8 @@ import os
 
 import pytest
 
-from pulseboard.operators import fintech, monitors, quality, reports, rules, saas, staging, validation
+from pulseboard.operators import fintech, monitors, quality, reports, rules, saas, sketches, staging, validation
+from pulseboard.sources import csv_io, loader
 from pulseboard.plans import jobs
 from tests.conftest import bag, duck_views
 
@@ -77,6 +78,11 @@ MART_CASES = [
     (jobs.empty_table_check, monitors.EMPTY_TABLE_CHECK_SQL),
     (jobs.null_rate_threshold_check, monitors.NULL_RATE_THRESHOLD_CHECK_SQL),
     (jobs.segment_health_summary, reports.SEGMENT_HEALTH_SUMMARY_SQL),
+    (jobs.stage_saas_contacts, staging.STAGE_SAAS_CONTACTS_SQL),
+    (jobs.session_heavy_customers, sketches.SESSION_HEAVY_CUSTOMERS_SQL),
+    (jobs.csv_export_reload, csv_io.CSV_EXPORT_RELOAD_SQL),
+    (jobs.raw_source_load, loader.RAW_SOURCE_LOAD_SQL),
+    (jobs.catalog_row_counts, loader.CATALOG_ROW_COUNTS_SQL),
 ]
 
 
