@@ -162,3 +162,13 @@ SELECT 'CON-' || customer_id AS contact_id, customer_id, CAST(NULL AS VARCHAR) A
   CAST(created_at AS TIMESTAMP) AS created_at, CAST(updated_at AS TIMESTAMP) AS updated_at
 FROM saas_customers
 """
+
+STAGE_SAAS_INVOICES_SQL = """
+SELECT invoice_id, min(customer_id) AS customer_id, max(amount_paid) AS amount, min(currency) AS currency,
+  CASE WHEN bool_or(lower(trim(status)) = 'success') THEN 'paid' ELSE 'failed' END AS status,
+  min(CAST(created_at AS TIMESTAMP)) AS invoice_date,
+  min(CAST(created_at AS TIMESTAMP)) + INTERVAL 30 DAY AS due_date,
+  min(CAST(created_at AS TIMESTAMP)) AS created_at,
+  max(coalesce(CAST(paid_at AS TIMESTAMP), CAST(created_at AS TIMESTAMP))) AS updated_at
+FROM payments GROUP BY invoice_id
+"""

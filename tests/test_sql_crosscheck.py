@@ -79,6 +79,7 @@ MART_CASES = [
     (jobs.null_rate_threshold_check, monitors.NULL_RATE_THRESHOLD_CHECK_SQL),
     (jobs.segment_health_summary, reports.SEGMENT_HEALTH_SUMMARY_SQL),
     (jobs.stage_saas_contacts, staging.STAGE_SAAS_CONTACTS_SQL),
+    (jobs.stage_saas_invoices, staging.STAGE_SAAS_INVOICES_SQL),
     (jobs.session_heavy_customers, sketches.SESSION_HEAVY_CUSTOMERS_SQL),
     (jobs.csv_export_reload, csv_io.CSV_EXPORT_RELOAD_SQL),
     (jobs.raw_source_load, loader.RAW_SOURCE_LOAD_SQL),
