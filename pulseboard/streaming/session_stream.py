@@ -37,3 +37,11 @@ def session_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = lake_root(spark, source_dir)
     return ingest_sessions(spark, source_dir, f"{lake}/stream/stg_saas_sessions",
                            f"{lake}/stream_checkpoints/stg_saas_sessions")
+
+
+# Once all rows have arrived: the staged view over the distinct raw rows.
+SESSION_STREAM_INGEST_SQL = """
+SELECT session_id, customer_id, CAST(session_date AS TIMESTAMP) AS session_date, duration_mins, device,
+  CAST(created_at AS TIMESTAMP) AS created_at
+FROM (SELECT DISTINCT * FROM product_sessions)
+"""

@@ -80,6 +80,7 @@ MART_CASES = [
     (jobs.segment_health_summary, reports.SEGMENT_HEALTH_SUMMARY_SQL),
     (jobs.stage_saas_contacts, staging.STAGE_SAAS_CONTACTS_SQL),
     (jobs.stage_saas_invoices, staging.STAGE_SAAS_INVOICES_SQL),
+    (jobs.column_inventory, monitors.COLUMN_INVENTORY_SQL),
     (jobs.session_heavy_customers, sketches.SESSION_HEAVY_CUSTOMERS_SQL),
     (jobs.csv_export_reload, csv_io.CSV_EXPORT_RELOAD_SQL),
     (jobs.raw_source_load, loader.RAW_SOURCE_LOAD_SQL),
@@ -106,3 +107,11 @@ def test_staging_view_matches_independent_sql(spark, data_root, folder, view):
     expected = duck_views(source).sql(staging.STAGING_SQL[view])
     assert df.columns == expected.columns
     assert bag(df.collect()) == bag(expected.fetchall())
+
+
+def test_session_ingest_matches_independent_sql(spark, data_root):
+    from pulseboard.streaming import session_stream
+    source = os.path.join(data_root, "odd")
+    df = session_stream.session_stream_ingest(spark, source)
+    expected = duck_views(source).sql(session_stream.SESSION_STREAM_INGEST_SQL)
+    assert bag(df.collect()) == bag(expected.fetchall())
