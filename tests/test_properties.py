@@ -94,3 +94,16 @@ def test_band_score_matches_python(spark, values):
                 return score
         return 0
     assert got == [py(v) for v in values]
+
+
+def test_risk_mart_and_report_ignore_partitioning(spark, data_root):
+    source = os.path.join(data_root, "odd")
+    risk_before = bag(jobs.fintech_customer_risk(spark, source).collect())
+    report_before = bag(jobs.quality_assertion_run(spark, source).collect())
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "5")
+        assert bag(jobs.fintech_customer_risk(spark, source).collect()) == risk_before
+        assert bag(jobs.quality_assertion_run(spark, source).collect()) == report_before
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
