@@ -47,18 +47,46 @@ def publish(df: DataFrame, path: str, run_id: str | None = None, partitions: int
     attempt writes beside it (``v=<run>.<n>``); the incomplete one is never
     read and never overwritten.
     """
-    spark = df.sparkSession
-    rid = run_id or new_run_id()
-    target = f"{path}/{VERSION_PREFIX}{rid}"
+    target = _fresh_version(df.sparkSession, path, run_id or new_run_id())
+    out = df if partitions is None else df.coalesce(partitions)
+    out.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def _fresh_version(spark: SparkSession, path: str, run_id: str) -> str:
+    target = f"{path}/{VERSION_PREFIX}{run_id}"
     attempt = 0
     while path_exists(spark, target):
         attempt += 1
-        target = f"{path}/{VERSION_PREFIX}{rid}.{attempt}"
-    out = df if partitions is None else df.coalesce(partitions)
-    out.write.mode("errorifexists").parquet(target)
+        target = f"{path}/{VERSION_PREFIX}{run_id}.{attempt}"
     return target
 
 
+def publish_bucketed(df: DataFrame, path: str, table: str, key: str, buckets: int, run_id: str) -> DataFrame:
+    """Publish a version bucketed and sorted by ``key`` and expose it as the
+    catalog table ``table``.
+
+    Joins between tables bucketed the same way on ``key`` read them without a
+    shuffle.  Rows are first hash-partitioned into ``buckets`` partitions, so
+    each write task produces exactly one bucket file.  A version the run
+    already completed is registered again instead of being rewritten.
+    """
+    spark = df.sparkSession
+    db = table.split(".")[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    done = completed_version(spark, path, run_id)
+    if done is None:
+        target = _fresh_version(spark, path, run_id)
+        (df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
+         .option("path", target).saveAsTable(table))
+    else:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(done).schema)
+        spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) "
+                  f"INTO {buckets} BUCKETS LOCATION '{done}'")
+    return spark.table(table)
+
+
 def publish_once(df: DataFrame, path: str, run_id: str) -> str:
     """Publish for ``run_id`` unless that run already completed this table."""
     done = completed_version(df.sparkSession, path, run_id)

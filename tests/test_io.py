@@ -143,3 +143,25 @@ def test_first_rows_with_key_cutoff_is_exact(spark):
     got = first_rows(spark, df, order, 300, leading_key="k").collect()
     assert [(r.k, r.i) for r in sorted(got, key=lambda r: r.position)] == expected
     assert sorted(r.position for r in got) == list(range(1, 301))
+
+
+def test_bucketed_pillars_join_without_shuffle(spark, sf001):
+    from pulseboard.plans.context import Sources
+    from pulseboard.sources.tables import publish_bucketed
+    src = Sources(spark, sf001)
+    root = _scratch(spark)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        e = publish_bucketed(src.engagement(), f"{root}/e", "intelligence.test_e", "customer_id", 6, "r1")
+        s = publish_bucketed(src.support(), f"{root}/s", "intelligence.test_s", "customer_id", 6, "r1")
+        joined = e.join(s, "customer_id", "left")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan and "SortMergeJoin" in plan
+        assert joined.count() == src.engagement().count()
+        files = [f for f in os.listdir(f"{root}/e/v=r1".replace("file:", "")) if f.endswith(".parquet")]
+        assert len(files) <= 6
+        again = publish_bucketed(src.engagement(), f"{root}/e", "intelligence.test_e", "customer_id", 6, "r1")
+        assert again.count() == e.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
