@@ -107,3 +107,19 @@ def test_risk_mart_and_report_ignore_partitioning(spark, data_root):
         assert bag(jobs.quality_assertion_run(spark, source).collect()) == report_before
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.floats(min_value=0, max_value=100000, allow_nan=False, allow_infinity=False),
+                min_size=1, max_size=40))
+def test_contract_arr_is_exact_decimal(spark, mrrs):
+    import datetime as dt
+
+    from pulseboard.operators.rules import contract_terms_derivation
+    rows = [(f"C{i}", "starter", "SMB", m, m * 12, dt.datetime(2023, 1, 1)) for i, m in enumerate(mrrs)]
+    df = spark.createDataFrame(rows, "customer_id string, plan string, segment string, mrr double, arr double, "
+                                     "customer_since timestamp_ntz")
+    got = {r.customer_id: r.derived_arr for r in contract_terms_derivation(df).collect()}
+    for cid, _, _, m, _, _ in rows:
+        two_places = Decimal(repr(m)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        assert got[cid] == two_places * 12
