@@ -75,6 +75,4 @@ class Sources:
         return fintech.fintech_compliance(self.staged("stg_fintech_customers"))
 
     def risk(self) -> DataFrame:
-        customers = self.staged("stg_fintech_customers")
-        return fintech.customer_risk(customers, self.activity(), self.repayment(),
-                                     fintech.fintech_compliance(customers))
+        return fintech.customer_risk(self.staged("stg_fintech_customers"), self.activity(), self.repayment())

@@ -93,3 +93,21 @@ def test_latest_response_uses_hash_aggregate_not_sort(spark, sf001):
     plan = _plan(Sources(spark, sf001).sentiment())
     assert "HashAggregate" in plan or "ObjectHashAggregate" in plan or "SortAggregate" in plan
     assert "Window" not in plan
+
+
+def test_marts_shuffle_once_per_input_at_scale_settings(spark, sf001):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    previous = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        health = _plan(jobs.saas_customer_health(spark, sf001))
+        risk = _plan(jobs.fintech_customer_risk(spark, sf001))
+    finally:
+        for k, v in previous.items():
+            spark.conf.set(k, v)
+    # Health: customers, sessions, feature pairs (two steps), accounts, payments,
+    # tickets, responses.  Risk: customers, accounts, cards, loans, repayments,
+    # and the full outer merge of loans and repayments (its merged key).
+    assert health.count("Exchange hashpartitioning") == 8 and health.count("SortMergeJoin") == 6
+    assert risk.count("Exchange hashpartitioning") == 6 and risk.count("SortMergeJoin") == 4
