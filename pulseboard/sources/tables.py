@@ -10,6 +10,8 @@ overwritten.  A stopped write leaves an unmarked folder that readers skip.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseboard.runtime import list_dirs, new_run_id, path_exists
@@ -74,16 +76,22 @@ def publish_bucketed(df: DataFrame, path: str, table: str, key: str, buckets: in
     spark = df.sparkSession
     db = table.split(".")[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    # The new version is registered under a scratch name first; the catalog
+    # entry is swapped (metadata only) once the version is complete, so
+    # readers keep the previous table during the write.
+    staging_name = f"{table}__{re.sub(r'[^A-Za-z0-9]', '_', run_id)}"
+    spark.sql(f"DROP TABLE IF EXISTS {staging_name}")
     done = completed_version(spark, path, run_id)
     if done is None:
         target = _fresh_version(spark, path, run_id)
         (df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
-         .option("path", target).saveAsTable(table))
+         .option("path", target).saveAsTable(staging_name))
     else:
         cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(done).schema)
-        spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) "
-                  f"INTO {buckets} BUCKETS LOCATION '{done}'")
+        spark.sql(f"CREATE TABLE {staging_name} ({cols}) USING parquet CLUSTERED BY ({key}) "
+                  f"SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{done}'")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"ALTER TABLE {staging_name} RENAME TO {table}")
     return spark.table(table)
 
 
