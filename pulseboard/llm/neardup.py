@@ -34,7 +34,7 @@ BLOCK = 1500
 def shingle_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text, end to end, and their bounds."""
     word, _, _, firsts = words(column)
-    runs, owner = shingles(word, firsts, n)
+    runs, owner, _ = shingles(word, firsts, n)
     order = np.lexsort((runs, owner))
     runs, owner = runs[order], owner[order]
     new = np.ones(len(runs), bool)

@@ -110,15 +110,15 @@ def words(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return mixed(Hashes(data).of(starts, ends)), starts, ends, np.searchsorted(starts, bounds)
 
 
-def shingles(word: np.ndarray, firsts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles(word: np.ndarray, firsts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of runs of ``n`` words that stay within a text, with each run's
-    text.  A text of fewer words gives its whole sequence as one run."""
+    text and first word.  A text of fewer words gives its whole sequence as one run."""
     texts = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
     out = np.zeros(max(len(word) - n + 1, 0), np.uint64)
     for k in range(n):
         out = out * np.uint64(BASE) + word[k:k + len(out)]
     inside = texts[:len(out)] == texts[n - 1:] if len(out) else np.empty(0, bool)
-    runs, owner = out[inside], texts[:len(out)][inside]
+    runs, owner, first = out[inside], texts[:len(out)][inside], np.flatnonzero(inside)
     counts = np.diff(firsts)
     short = np.flatnonzero((counts > 0) & (counts < n))
     if len(short):
@@ -128,4 +128,5 @@ def shingles(word: np.ndarray, firsts: np.ndarray, n: int) -> tuple[np.ndarray,
             whole[more] = whole[more] * np.uint64(BASE) + word[firsts[short[more]] + k]
         runs = np.concatenate([runs, whole + counts[short].astype(np.uint64)])
         owner = np.concatenate([owner, short])
-    return mixed(runs), owner
+        first = np.concatenate([first, firsts[short]])
+    return mixed(runs), owner, first
