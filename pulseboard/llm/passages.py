@@ -34,7 +34,7 @@ from pulseboard.runtime import shared_folder
 
 WIDTH, KEY = 50, 20
 PAGE_BYTES = 2 << 20
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 6 << 20
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -99,7 +99,8 @@ class Page:
 
     def spans(self, shared: np.ndarray) -> tuple[np.ndarray, ...]:
         """Of the sample entries with ``shared`` keys: their places, the distinct texts
-        they span (as places too), which text each has, and its smallest document."""
+        they span (as places too), which text each has, and each text's smallest
+        document and hash."""
         at = np.flatnonzero(np.isin(self.key, shared))
         start, end = self.first[at], self.first[at] + self.count[at] + WIDTH - 1
         text = Hashes(self.data).of(start, end) * np.uint64(31) + self.key[at]
@@ -109,7 +110,7 @@ class Page:
         which = np.empty(len(order), np.int64)
         which[order] = np.cumsum(new) - 1
         best = at[order[new]]
-        return at, best, which, self.ids[self.doc[best]]
+        return at, best, which, self.ids[self.doc[best]], text[order[new]]
 
 
 def dealt(page: int, bucket: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
@@ -143,20 +144,30 @@ def common_keys(table: pa.Table) -> pa.Table:
 def ranked_strings(table: pa.Table) -> pa.Table:
     """For each spanned text of a bucket, which of its strings start in a smaller document."""
     rows = [unpacked(r, [np.uint64, np.int64, np.int64, np.uint8]) for r in table.column("packed").to_pylist()]
-    ids, counts = (np.concatenate([r[k] for r in rows]) for k in (1, 2))
+    keys, ids, counts = (np.concatenate([r[k] for r in rows]) for k in range(3))
     data = np.concatenate([r[3] for r in rows])
     starts = np.cumsum(counts + WIDTH - 1) - (counts + WIDTH - 1)
-    owner = np.repeat(np.arange(len(counts)), counts)
-    within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = starts[owner] + within
-    string = mixed(Hashes(data).of(at, at + WIDTH))
-    order = np.argsort(string, kind="stable")
+    # Equal texts are ranked once, under the smallest document that has them.
+    order = np.lexsort((ids, keys))
     new = np.ones(len(order), bool)
-    new[1:] = string[order][1:] != string[order][:-1]
-    smallest = np.minimum.reduceat(ids[owner[order]], np.flatnonzero(new)) if len(order) else np.empty(0, np.int64)
-    lower = np.zeros(len(order), bool)
-    lower[order] = smallest[np.cumsum(new) - 1] < ids[owner[order]]
-    masks = np.bincount(owner, lower * np.exp2(within), len(counts)).astype(np.uint32)  # at most 31 strings share a sample
+    new[1:] = keys[order][1:] != keys[order][:-1]
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    first = order[new]
+    owner = np.repeat(np.arange(len(first)), counts[first])
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(counts[first]) - counts[first], counts[first])
+    at = starts[first][owner] + within
+    string = Hashes(data).of(at, at + WIDTH)
+    order = np.argsort(string)
+    string = string[order]
+    new = np.ones(len(order), bool)
+    new[1:] = string[1:] != string[:-1]
+    own = ids[first][owner[order]]
+    smallest = np.repeat(np.minimum.reduceat(own, np.flatnonzero(new)), np.diff(np.append(np.flatnonzero(new), len(own))))
+    lower = np.flatnonzero(smallest < own)
+    masks = np.zeros(len(first), np.uint32)  # at most 31 strings share a sample
+    np.bitwise_or.at(masks, owner[order[lower]], np.uint32(1) << within[order[lower]].astype(np.uint32))
+    masks = np.where(ids > ids[first][which], np.uint32(2**32 - 1), masks[which])
     parts = np.split(masks, np.cumsum([len(r[1]) for r in rows])[:-1])
     return pa.table({"page": table.column("page"), "bucket": table.column("bucket"),
                      "answer": pa.array([zstandard.compress(m.tobytes(), 1) for m in parts], pa.binary())})
@@ -215,16 +226,16 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
         for batch in batches:
             for row in batch.to_pylist():
                 page = Page(row)
-                _, best, _, ids = page.spans(read_answers(row["answers0"], np.uint64))
+                _, best, _, ids, text = page.spans(read_answers(row["answers0"], np.uint64))
                 bucket = (page.key[best] % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
-                best, ids, bucket = best[order], ids[order], bucket[order]
+                best, ids, text, bucket = best[order], ids[order], text[order], bucket[order]
                 names, start = np.unique(bucket, return_index=True)
-                for name, part, own in zip(names, np.split(best, start[1:]), np.split(ids, start[1:])):
+                for name, part, own, hashes in zip(names, *(np.split(x, start[1:]) for x in (best, ids, text))):
                     length = page.count[part] + WIDTH - 1
                     places = np.repeat(page.first[part] - (np.cumsum(length) - length), length) + np.arange(length.sum())
                     packed = b"".join(len(z := zstandard.compress(c.tobytes(), 1)).to_bytes(4, "little") + z
-                                      for c in (page.key[part][:0], own, page.count[part], page.data[places]))
+                                      for c in (hashes, own, page.count[part], page.data[places]))
                     yield pa.RecordBatch.from_arrays([pa.array([int(name)]), pa.array([row["page"]]), pa.array([packed], pa.binary())],
                                                      names=["bucket", "page", "packed"])
 
@@ -232,7 +243,7 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
         for batch in batches:
             for row in batch.to_pylist():
                 page = Page(row)
-                at, best, which, ids = page.spans(read_answers(row["answers0"], np.uint64))
+                at, best, which, ids, _ = page.spans(read_answers(row["answers0"], np.uint64))
                 masks = np.zeros(len(best), np.uint32)
                 order = np.argsort((page.key[best] % np.uint64(buckets)).astype(np.int64), kind="stable")
                 masks[order] = read_answers(row["answers1"], np.uint32)
