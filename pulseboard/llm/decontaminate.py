@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseboard.llm.bitfilter import bit_filter, passes
 from pulseboard.llm.storage import read_table, staged
 from pulseboard.llm.text import BASE, INVERSE, powers, shingles, slices, words
 
 SEED = 5
 COVERAGE = 0.5
-FILTER_BITS = 25
 
 
 def seed_table(items: DataFrame) -> DataFrame:
@@ -38,24 +38,6 @@ def seed_table(items: DataFrame) -> DataFrame:
     return items.select("item_id", "text").mapInArrow(run, "item_id long, words array<long>, seeds array<long>").where("size(words) > 0")
 
 
-def places(seeds: np.ndarray) -> list[np.ndarray]:
-    """Two positions of each seed in the bit filter."""
-    return [(seeds >> np.uint64(k)) & np.uint64((1 << FILTER_BITS) - 1) for k in (0, 32)]
-
-
-def seed_filter(items: DataFrame) -> np.ndarray:
-    """Bit filter of all items' seeds.  Its size is fixed (4 MB), so it can be
-    broadcast whatever the number of items; more items only let more seeds pass."""
-    mask = F.lit((1 << FILTER_BITS) - 1)
-    seed = F.explode("seeds").alias("seed")
-    place = F.explode(F.array(F.col("seed").bitwiseAND(mask), F.shiftrightunsigned("seed", 32).bitwiseAND(mask))).alias("place")
-    cells = (items.select(seed).select(place).groupBy(F.shiftright("place", 5).alias("cell"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(place & 31 AS INT))")).alias("bits")).toArrow())
-    out = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    out[cells.column("cell").to_numpy()] = cells.column("bits").to_numpy().astype(np.uint32)
-    return out
-
-
 def suspects(docs: DataFrame, bits: np.ndarray) -> DataFrame:
     """(doc_id, words, seeds) of documents with seeds that pass the filter.  Only
     words under such seeds are kept; a zero stands for each gap."""
@@ -65,9 +47,7 @@ def suspects(docs: DataFrame, bits: np.ndarray) -> DataFrame:
         for batch in slices(batches):
             word, _, _, firsts = words(batch.column("text"))
             seeds, owner, first = shingles(word, firsts, SEED)
-            hit = np.ones(len(seeds), bool)
-            for place in places(seeds):
-                hit &= (shipped.value[place >> np.uint64(5)] >> (place & np.uint64(31)).astype(np.uint32)) & np.uint32(1) > 0
+            hit = passes(shipped.value, seeds)
             ids, kept, found = [], [], []
             hits = np.flatnonzero(hit)
             hits = hits[np.argsort(owner[hits], kind="stable")]
@@ -139,7 +119,7 @@ def contamination(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE)
     match nothing; a repeated doc_id or item_id gives one row with its best match.
     """
     known = staged(seed_table(items), "items")
-    found = staged(suspects(docs, seed_filter(known)), "suspects")
+    found = staged(suspects(docs, bit_filter(known.select(F.explode("seeds").alias("seed")), "seed")), "suspects")
     asked = known.select("item_id", F.size("words").alias("n_words"), F.explode(F.array_distinct("seeds")).alias("seed"))
     # A tile of SEED words has one seed and longer tiles have more, so fewer seeds than
     # this cannot cover enough; half of it leaves room for seeds an item repeats.

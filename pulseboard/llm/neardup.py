@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseboard.llm.bitfilter import bit_filter, passes
 from pulseboard.llm.components import connected_components
 from pulseboard.llm.storage import read_table, staged
 from pulseboard.llm.text import shingles, slices, words
@@ -155,6 +156,18 @@ def exact_links(members: DataFrame, n: int, percent: int) -> DataFrame:
     return spread.groupBy("family", "low", "high").applyInArrow(run, "a long, b long")
 
 
+def texts_of(docs: DataFrame, family: DataFrame) -> DataFrame:
+    """(first_id, text) of documents that may be in a family: only their texts are shuffled."""
+    shipped = docs.sparkSession.sparkContext.broadcast(bit_filter(family.select(F.xxhash64("first_id").alias("hash")), "hash"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["first_id", "text"]).filter(pa.array(passes(shipped.value, batch.column("hash").to_numpy().view(np.uint64))))
+
+    hashed = docs.select(F.col("doc_id").alias("first_id"), "text", F.xxhash64("doc_id").alias("hash"))
+    return hashed.mapInArrow(run, hashed.drop("hash").schema)
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word ``n``-shingle sets are at least ``percent`` % similar.
 
@@ -169,7 +182,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     classes = staged(rows.where("n_shingles > 0").groupBy("class_id")
                      .agg(F.min("doc_id").alias("first_id"), F.first("sketch").alias("sketch")), "classes")
     family = staged(families(classes).join(classes.select("class_id", "first_id"), "class_id"), "families")
-    members = docs.select(F.col("doc_id").alias("first_id"), "text").join(family, "first_id").dropDuplicates(["class_id"])
+    members = texts_of(docs, family).join(family, "first_id").dropDuplicates(["class_id"])
     groups = connected_components(exact_links(members, n, percent))
     named = (groups.join(classes, groups["node"] == classes["class_id"]).select("class_id", "component", "first_id"))
     lowest = named.groupBy("component").agg(F.min("first_id").alias("joined_id"))
