@@ -13,6 +13,7 @@ defaults here only apply when no session exists yet.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import importlib
 import sys
 
@@ -41,16 +42,23 @@ def main(argv: list[str] | None = None) -> int:
     out.add_argument("--output", help="write the result as Parquet to this new folder")
     out.add_argument("--show", type=int, default=20, help="print this many rows (default 20)")
     parser.add_argument("--master", default=None, help="master when no session exists (e.g. local[8])")
+    parser.add_argument("--now", type=dt.datetime.fromisoformat, help="nightly run: its time, to resume or repeat a run")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, help="nightly run: the date to score for")
     args = parser.parse_args(argv)
 
     from pulseboard.runtime import build_session
     spark = build_session(args.master or "local[*]")
-    result = find_job(args.job)(spark, args.source_dir)
+    nightly = args.job == "nightly_customer_run"
+    when = {"now": args.now, "as_of": args.as_of} if nightly else {}
+    result = find_job(args.job)(spark, args.source_dir, **when)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
         print(f"wrote {args.job} to {args.output}")
     else:
         result.show(args.show, truncate=False)
+    if nightly:
+        from pulseboard.plans.nightly import failed_assertions
+        return int(failed_assertions(result) > 0)  # the report is published by now
     return 0
 
 

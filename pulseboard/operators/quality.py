@@ -278,14 +278,6 @@ class QualityFailure(RuntimeError):
     """Raised when any assertion of a run fails."""
 
 
-def raise_on_failure(report: DataFrame) -> DataFrame:
-    """Fail the run when any assertion failed; the (small) report is collected."""
-    failed = [r.assertion for r in report.where(F.col("status") == "fail").select("assertion").collect()]
-    if failed:
-        raise QualityFailure(f"{len(failed)} assertion(s) failed: {', '.join(sorted(failed))}")
-    return report
-
-
 DUPLICATE_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST({c} AS VARCHAR) AS key_value, count(*) AS occurrences "
     f"FROM {t} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"

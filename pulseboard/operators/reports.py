@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.scoring import days_between
-from pulseboard.operators.fintech import CUSTOMER_RISK_SQL
-from pulseboard.operators.saas import CUSTOMER_HEALTH_SQL
 
 AS_OF = dt.date(2024, 1, 31)
 
@@ -72,11 +70,14 @@ def renewal_exposure(health: DataFrame, horizon_days: int = 90) -> DataFrame:
 
 
 def duplicate_account_customers(accounts: DataFrame) -> DataFrame:
-    """Customers holding more than one contract account, with the sorted account ids."""
-    return (accounts.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-            .agg(F.count("*").alias("accounts"),
-                 F.sort_array(F.collect_list("account_id")).alias("account_ids"))
-            .where(F.col("accounts") > 1))
+    """Customers holding more than one contract account, with the sorted account ids.
+
+    Customers are counted first, so only the few with several accounts have
+    their ids collected.
+    """
+    several = accounts.groupBy("customer_id").agg(F.count("*").alias("accounts")).where("accounts > 1")
+    return (accounts.join(several.select("customer_id"), "customer_id", "left_semi").groupBy("customer_id")
+            .agg(F.count("*").alias("accounts"), F.sort_array(F.collect_list("account_id")).alias("account_ids")))
 
 
 def nps_monthly_trend(responses: DataFrame) -> DataFrame:
@@ -239,30 +240,6 @@ SELECT customer_id, count(*) AS accounts, list_sort(list(account_id)) AS account
 FROM saas_accounts WHERE customer_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1
 """
 
-TOP_HEALTH_CUSTOMERS_SQL = "WITH health AS (" + CUSTOMER_HEALTH_SQL + """)
-SELECT CAST(row_number() OVER (ORDER BY health_score DESC, customer_id) AS INTEGER) AS rank_no,
-  customer_id, company_name, segment, health_score, health_tier
-FROM health ORDER BY health_score DESC, customer_id LIMIT 10
-"""
-
-BOTTOM_RISK_CUSTOMERS_SQL = "WITH risk AS (" + CUSTOMER_RISK_SQL + """)
-SELECT CAST(row_number() OVER (ORDER BY risk_health_score, customer_id) AS INTEGER) AS rank_no,
-  customer_id, risk_health_score, risk_tier, missed_repayments, defaulted_loans
-FROM risk ORDER BY risk_health_score, customer_id LIMIT 20
-"""
-
-MRR_AT_RISK_BY_TIER_SQL = "WITH health AS (" + CUSTOMER_HEALTH_SQL + """),
-pairs AS (SELECT DISTINCT customer_id, health_tier, segment, mrr, is_churned FROM health)
-SELECT health_tier, segment, count(*) AS customers, count(*) FILTER (WHERE is_churned) AS churned_customers,
-  CAST(sum(CAST(mrr AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_mrr
-FROM pairs GROUP BY 1, 2
-"""
-
-RENEWAL_EXPOSURE_90D_SQL = "WITH health AS (" + CUSTOMER_HEALTH_SQL + """)
-SELECT customer_id, company_name, mrr, days_to_renewal, auto_renew, health_score, health_tier
-FROM health WHERE has_commercial_data AND auto_renew IS NOT TRUE AND days_to_renewal BETWEEN 0 AND 90
-"""
-
 
 def segment_health_summary(health: DataFrame) -> DataFrame:
     """Health mix per segment and plan: rows, mean score, tier counts, MRR.
@@ -278,14 +255,3 @@ def segment_health_summary(health: DataFrame) -> DataFrame:
         F.count_if(F.col("health_tier") == "Critical").alias("critical"),
         F.count_if(F.col("is_churned") == F.lit(True)).alias("churned"),
         _money_sum("mrr").alias("total_mrr"))
-
-
-SEGMENT_HEALTH_SUMMARY_SQL = "WITH health AS (" + CUSTOMER_HEALTH_SQL + """)
-SELECT segment, plan, count(*) AS rows, avg(CAST(health_score AS DOUBLE)) AS mean_health_score,
-  count(*) FILTER (WHERE health_tier = 'Healthy') AS healthy,
-  count(*) FILTER (WHERE health_tier = 'At Risk') AS at_risk,
-  count(*) FILTER (WHERE health_tier = 'Critical') AS critical,
-  count(*) FILTER (WHERE is_churned) AS churned,
-  CAST(sum(CAST(mrr AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_mrr
-FROM health GROUP BY 1, 2
-"""

@@ -39,6 +39,12 @@ def tag_known(df: DataFrame, month_ends: Sequence[dt.date],
     return df.withColumn("as_of", F.explode(F.filter(F.array(*tags), lambda x: x.isNotNull())))
 
 
+def unresolved_after(tickets: DataFrame, end: Column) -> DataFrame:
+    """Tickets as they stood at ``end``: what was resolved later has no resolution time yet."""
+    hours = F.when(F.col("resolved_at") < end, F.col("resolution_hours"))
+    return tickets.withColumn("resolution_hours", hours)
+
+
 def health_by_month(src: Sources, month_ends: Sequence[dt.date] = MONTH_ENDS) -> DataFrame:
     """The health mart at every month end, in one pass; keyed by ``as_of``."""
     by = ("as_of",)
@@ -49,7 +55,9 @@ def health_by_month(src: Sources, month_ends: Sequence[dt.date] = MONTH_ENDS) ->
                                tag_known(src.staged("stg_saas_feature_usage"), month_ends), as_of, by)
     com = saas.saas_commercial(tag_known(src.staged("stg_saas_accounts"), month_ends),
                                tag_known(src.staged("stg_saas_payments"), month_ends), as_of, by)
-    sup = saas.saas_support(tag_known(src.staged("stg_saas_tickets"), month_ends), as_of, by=by)
+    tickets = unresolved_after(tag_known(src.staged("stg_saas_tickets"), month_ends),
+                               F.date_add("as_of", 1).cast("timestamp_ntz"))
+    sup = saas.saas_support(tickets, as_of, by=by)
     sen = saas.saas_sentiment(tag_known(src.staged("stg_saas_nps_responses"), month_ends), by)
     return saas.customer_health(customers, eng, com, sup, sen, by)
 
@@ -63,7 +71,7 @@ def health_as_of(src: Sources, day: dt.date) -> DataFrame:
     eng = saas.saas_engagement(known(src.staged("stg_saas_sessions")),
                                known(src.staged("stg_saas_feature_usage")), day)
     com = saas.saas_commercial(known(src.staged("stg_saas_accounts")), known(src.staged("stg_saas_payments")), day)
-    sup = saas.saas_support(known(src.staged("stg_saas_tickets")), day)
+    sup = saas.saas_support(unresolved_after(known(src.staged("stg_saas_tickets")), end), day)
     sen = saas.saas_sentiment(known(src.staged("stg_saas_nps_responses")))
     return saas.customer_health(customers, eng, com, sup, sen)
 

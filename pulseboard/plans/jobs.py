@@ -17,6 +17,7 @@ from pulseboard.plans.context import NOW, Sources
 from pulseboard.runtime import lake_root, new_run_id
 from pulseboard.schemas import NAMESPACES, RAW_SCHEMAS, SOURCE_TABLES
 from pulseboard.sources import csv_io, loader
+from pulseboard.sources.raw import read_as_stored
 from pulseboard.sources.tables import replace_table, table_path
 
 STAGED_VIEWS = {
@@ -216,12 +217,12 @@ def null_rate_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def column_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw column with namespace, type and nullability."""
-    return monitors.column_inventory(spark, raw_tables(Sources(spark, source_dir)))
+    return monitors.column_inventory(spark, {t: read_as_stored(spark, source_dir, t) for t in SOURCE_TABLES})
 
 
 def schema_drift_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-2 history of the raw tables' columns after this run."""
-    current = monitors.column_inventory(spark, raw_tables(Sources(spark, source_dir)))
+    current = monitors.column_inventory(spark, {t: read_as_stored(spark, source_dir, t) for t in SOURCE_TABLES})
     path = table_path(lake_root(spark, source_dir), "snapshots", "schema_snapshot")
     return history.snapshot_run(spark, current, path, NOW)
 

@@ -1,4 +1,4 @@
-"""The nightly customer run: load, check freshness, stage, snapshot schemas,
+"""The nightly customer run: check freshness, load, stage, snapshot schemas,
 score and publish both marts, record monitors and run the assertions.
 
 Each step leaves a marker under ``<lake>/runs/<run key>/`` once its outputs
@@ -17,29 +17,33 @@ from pyspark.sql import functions as F
 
 from pulseboard.operators import monitors, quality, staging
 from pulseboard.operators.history import snapshot_run
-from pulseboard.plans.context import AS_OF, NOW, Sources
+from pulseboard.plans.context import Sources
 from pulseboard.plans.jobs import staged_tables
 from pulseboard.plans.refresh import publish_health, publish_risk
 from pulseboard.runtime import (input_bytes, lake_root, path_exists, read_marker, size_partitions,
                                 write_marker)
 from pulseboard.schemas import SOURCE_TABLES
 from pulseboard.sources import loader
-from pulseboard.sources.raw import source_path
+from pulseboard.sources.raw import read_as_stored, source_path
 from pulseboard.sources.tables import completed_version, publish_once, table_path
 
-STEPS = ("load", "freshness", "staging", "snapshot", "customer_health", "customer_risk",
+STEPS = ("freshness", "load", "staging", "snapshot", "customer_health", "customer_risk",
          "observability", "assertions")
 
 
 class NightlyRun:
-    def __init__(self, spark: SparkSession, source_dir: str, now: dt.datetime = NOW,
-                 as_of: dt.date = AS_OF):
+    """One run.  ``now`` (default: the clock, UTC) names it; ``as_of`` (default: the
+    day of ``now``) is the date that customers are scored for."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, now: dt.datetime | None = None,
+                 as_of: dt.date | None = None):
+        now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.spark = spark
         self.source_dir = source_dir
         self.now = now
         self.lake = lake_root(spark, source_dir)
         self.key = "nightly_" + now.strftime("%Y%m%dT%H%M%S")
-        self.src = Sources(spark, source_dir, as_of,
+        self.src = Sources(spark, source_dir, as_of or now.date(),
                            reader=lambda t: loader.read_raw(spark, self.lake, t))
         self.results: list[tuple[str, str, str]] = []
 
@@ -61,6 +65,20 @@ class NightlyRun:
     def raw(self) -> dict[str, DataFrame]:
         return {t: self.src.raw(t) for t in SOURCE_TABLES}
 
+    def extracts(self) -> dict[str, DataFrame]:
+        """The Parquet extracts as delivered (CSV extracts carry no load stamp)."""
+        return {t: read_as_stored(self.spark, self.source_dir, t) for t in SOURCE_TABLES
+                if path_exists(self.spark, source_path(self.source_dir, t))}
+
+    def check_freshness(self) -> str:
+        """Age of the extracts, before loading stamps them anew."""
+        extracts = self.extracts()
+        if not extracts:
+            return "no stamped extracts"
+        path = self._write(monitors.source_freshness(extracts, self.now).coalesce(1), "observability", "source_freshness")
+        late = self.spark.read.parquet(path).where("status <> 'pass'").orderBy("table_name").collect()
+        return ", ".join(f"{r.table_name}: {r.status}" for r in late) or "all fresh"
+
     def run(self, fail_on_assertions: bool = False, tune_partitions: bool = True) -> DataFrame:
         """Run or resume every step; partition sizing is restored afterwards."""
         keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
@@ -81,14 +99,13 @@ class NightlyRun:
 
     def _run_steps(self, fail_on_assertions: bool) -> DataFrame:
         spark = self.spark
+        self.step("freshness", self.check_freshness)
         self.step("load", lambda: str(loader.raw_source_load(
             spark, self.source_dir, self.lake, self.now, self.key)
             .agg(F.sum("rows_loaded")).first()[0]) + " rows")
-        self.step("freshness", lambda: self._write(
-            monitors.source_freshness(self.raw(), self.now).coalesce(1), "observability", "source_freshness"))
         self.step("staging", lambda: ", ".join(sorted(staged_tables(self.src))))
         self.step("snapshot", lambda: str(snapshot_run(
-            spark, monitors.column_inventory(spark, self.raw()),
+            spark, monitors.column_inventory(spark, self.raw() | self.extracts()),
             table_path(self.lake, "snapshots", "schema_snapshot"), self.now).count()) + " history rows")
         self.step("customer_health", lambda: str(publish_health(spark, self.src, self.lake, self.key).count())
                   + " mart rows")
@@ -128,6 +145,12 @@ class NightlyRun:
         return out
 
 
-def nightly_customer_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run (or resume) tonight's run; one row per step with its outcome."""
-    return NightlyRun(spark, source_dir).run()
+def nightly_customer_run(spark: SparkSession, source_dir: str, now: dt.datetime | None = None,
+                         as_of: dt.date | None = None) -> DataFrame:
+    """Run tonight's run, or resume the one of ``now``; one row per step with its outcome."""
+    return NightlyRun(spark, source_dir, now, as_of).run()
+
+
+def failed_assertions(steps: DataFrame) -> int:
+    """How many assertions failed, read from a run's steps."""
+    return int(steps.where("step = 'assertions'").first()["detail"].split()[0])

@@ -95,6 +95,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def modified_at(spark: SparkSession, path: str) -> int | None:
+    """When a file was last written (ms since 1970), or None if it does not exist."""
+    fs, hpath = _fs(spark, path)
+    return int(fs.getFileStatus(hpath).getModificationTime()) if fs.exists(hpath) else None
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
     fs, hpath = _fs(spark, path)
@@ -158,7 +164,7 @@ def input_bytes(spark: SparkSession, paths) -> int:
 
 
 def size_partitions(spark: SparkSession, total_bytes: int, target_bytes: int = 128 * 1024 * 1024,
-                    floor: int = 8, ceiling: int = 100_000) -> int:
+                    floor: int = 8) -> int:
     """Set the initial shuffle partition count from the input size.
 
     Adaptive execution coalesces small partitions afterwards, so the initial
@@ -166,7 +172,7 @@ def size_partitions(spark: SparkSession, total_bytes: int, target_bytes: int = 1
     shuffle partition well inside executor memory at any scale.  Advisory
     size and file split size follow the same target.
     """
-    n = max(floor, min(ceiling, -(-total_bytes // target_bytes)))
+    n = max(floor, -(-total_bytes // target_bytes))
     spark.conf.set("spark.sql.shuffle.partitions", str(n))
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(target_bytes))

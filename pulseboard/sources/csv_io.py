@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8",
+CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8", "multiLine": "true",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -26,9 +26,12 @@ def csv_export(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 def csv_ingest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headed CSV folder and cast each declared column by name.
 
-    Fields are read as text first; an empty field reads as NULL.
+    Fields are read as text first; an empty field reads as NULL.  Text may hold
+    line breaks inside quotes, so a file is not split: write many moderate ones.
+    All files of a folder must have the same header; another one fails the read.
     """
-    header = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    reader = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
+    header = reader.option("enforceSchema", "false").schema(reader.csv(path).schema).csv(path)
     present = set(header.columns)
     cols = []
     for field in schema.fields:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pulseboard.runtime import path_exists, run_concurrently
 from pulseboard.schemas import NAMESPACES, RAW_SCHEMAS, SOURCE_TABLES
 from pulseboard.sources.csv_io import csv_ingest
-from pulseboard.sources.raw import source_path
+from pulseboard.sources.raw import read_declared, source_path
 from pulseboard.sources.tables import completed_version, latest_version, publish, table_path
 
 
@@ -63,7 +63,7 @@ def find_source(spark: SparkSession, source_dir: str, table: str):
     """
     parquet = source_path(source_dir, table)
     if path_exists(spark, parquet):
-        return lambda: spark.read.schema(RAW_SCHEMAS[table]).parquet(parquet)
+        return lambda: read_declared(spark, parquet, table)
     csv = f"{source_dir.rstrip('/')}/{table}.csv"
     if path_exists(spark, csv):
         schema = T.StructType([f for f in RAW_SCHEMAS[table].fields if f.name != "_loaded_at"])

@@ -2,8 +2,8 @@
 
 A table is a folder of immutable versions (``<table>/v=<run id>/``).  A new
 version is written completely by Spark's committer, which drops a
-``_SUCCESS`` marker last; readers take the newest version that has the
-marker.  So replacing a table never leaves it empty or half written, a
+``_SUCCESS`` marker last; readers take the version whose marker
+was written last.  So replacing a table never leaves it empty or half written, a
 reader never sees a partial version, and the copy being read is never
 overwritten.  A stopped write leaves an unmarked folder that readers skip.
 """
@@ -14,7 +14,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pulseboard.runtime import list_dirs, new_run_id, path_exists
+from pulseboard.runtime import list_dirs, modified_at, new_run_id, path_exists
 
 VERSION_PREFIX = "v="
 
@@ -23,23 +23,22 @@ def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
+def _committed_last(spark: SparkSession, path: str, versions: list[str]) -> str | None:
+    """The version whose ``_SUCCESS`` marker is the newest; names only break ties."""
+    commits = [(modified_at(spark, f"{path}/{v}/_SUCCESS"), v) for v in versions]
+    done = [c for c in commits if c[0] is not None]
+    return f"{path}/{max(done)[1]}" if done else None
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
-    """Newest complete version folder of a table, or None."""
-    versions = [d for d in list_dirs(spark, path) if d.startswith(VERSION_PREFIX)]
-    for v in sorted(versions, reverse=True):
-        if path_exists(spark, f"{path}/{v}/_SUCCESS"):
-            return f"{path}/{v}"
-    return None
+    """The complete version that was committed last, or None."""
+    return _committed_last(spark, path, [d for d in list_dirs(spark, path) if d.startswith(VERSION_PREFIX)])
 
 
 def completed_version(spark: SparkSession, path: str, run_id: str) -> str | None:
     """The complete version a run wrote (any attempt), or None."""
     prefix = f"{VERSION_PREFIX}{run_id}"
-    for v in sorted((d for d in list_dirs(spark, path) if d == prefix or d.startswith(prefix + ".")),
-                    reverse=True):
-        if path_exists(spark, f"{path}/{v}/_SUCCESS"):
-            return f"{path}/{v}"
-    return None
+    return _committed_last(spark, path, [d for d in list_dirs(spark, path) if d == prefix or d.startswith(prefix + ".")])
 
 
 def publish(df: DataFrame, path: str, run_id: str | None = None, partitions: int | None = None) -> str:

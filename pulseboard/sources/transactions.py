@@ -27,9 +27,6 @@ LOG_COLUMNS = {
     "oldbalanceDest": "receiver_old_balance", "newbalanceDest": "receiver_new_balance",
     "isFraud": "is_fraud", "isFlaggedFraud": "is_flagged_fraud",
 }
-# Above this many rows the first-n selection numbers the whole log instead of
-# gathering a top-n on one task.
-TOP_N_LIMIT = 1_000_000
 
 
 def sequence_ids(spark: SparkSession, df: DataFrame, order: Sequence[Column],
@@ -68,12 +65,9 @@ def candidates_below_cutoff(df: DataFrame, key: str, n: int, slack: float = 2.0)
     least ``n`` rows at or below it (rows with a NULL key are kept too, for
     orders that put NULLs first).  Every row that can precede the n-th row
     has a key at or below the cutoff, so the result is exact, and a top-n
-    over it moves about ``slack * n`` rows instead of ``n`` per partition.
+    over it moves about ``slack * n`` rows instead of the whole log.
     """
-    total = df.count()
-    if total <= 4 * n:
-        return df
-    fraction = slack * n / total
+    fraction = min(1.0, slack * n / max(df.count(), 1))
     while fraction < 1.0:
         cut = df.agg(F.percentile_approx(key, fraction, 10_000)).first()[0]
         if cut is None:
@@ -81,7 +75,7 @@ def candidates_below_cutoff(df: DataFrame, key: str, n: int, slack: float = 2.0)
         kept = df.where((F.col(key) <= F.lit(cut)) | F.col(key).isNull())
         if kept.count() >= n:
             return kept
-        fraction *= 2
+        fraction = min(1.0, fraction * 2)
     return df
 
 
@@ -90,14 +84,11 @@ def first_rows(spark: SparkSession, df: DataFrame, order: Sequence[Column], n: i
     """The first ``n`` rows in ``order`` with their 1-based position.
 
     ``leading_key`` names the numeric or time column the order starts with
-    (ascending); when given, only rows below a verified key cutoff enter the
-    top-n (see :func:`candidates_below_cutoff`).
+    (ascending); when given, only rows below a verified key cutoff are sorted
+    (see :func:`candidates_below_cutoff`).  No task gathers the ``n`` rows.
     """
-    if n <= TOP_N_LIMIT:
-        source = df if leading_key is None else candidates_below_cutoff(df, leading_key, n)
-        top = source.orderBy(*order).limit(n)
-        return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return sequence_ids(spark, df, order, name).where(F.col(name) <= n)
+    source = df if leading_key is None else candidates_below_cutoff(df, leading_key, n)
+    return sequence_ids(spark, source, order, name).where(F.col(name) <= n)
 
 
 def transaction_ingest(spark: SparkSession, log: DataFrame, order: Sequence[Column],

@@ -28,7 +28,7 @@ def test_nightly_resumes_after_a_stop(spark, data_root, monkeypatch):
     monkeypatch.setattr(nightly, "publish_risk", real)
     run = nightly.NightlyRun(spark, source, now=now)
     steps = {r.step: r.status for r in run.run(tune_partitions=False).collect()}
-    assert [s for s, st in steps.items() if st == "resumed"] == ["load", "freshness", "staging", "snapshot",
+    assert [s for s, st in steps.items() if st == "resumed"] == ["freshness", "load", "staging", "snapshot",
                                                                   "customer_health"]
     assert steps["customer_risk"] == "done" and steps["assertions"] == "done"
     for layer, name in [("customer_360", "fct_customer_health"), ("customer_360", "fct_customer_risk"),

@@ -72,6 +72,7 @@ def test_partition_sizing_follows_input(spark):
                                                 "spark.sql.files.maxPartitionBytes")}
     try:
         assert size_partitions(spark, 10 * 1024 ** 4) == 81920
+        assert size_partitions(spark, 100 * 1024 ** 4) == 819200
         assert size_partitions(spark, 1000) == 8
     finally:
         for k, v in previous.items():

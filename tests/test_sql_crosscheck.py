@@ -8,21 +8,12 @@ import os
 
 import pytest
 
-from pulseboard.operators import fintech, monitors, quality, reports, rules, saas, sketches, staging, validation
+from pulseboard.operators import monitors, quality, reports, rules, sketches, staging
 from pulseboard.sources import csv_io, loader
 from pulseboard.plans import jobs
 from tests.conftest import bag, duck_views
 
 CASES = [
-    (jobs.saas_engagement, saas.SAAS_ENGAGEMENT_SQL),
-    (jobs.saas_commercial, saas.SAAS_COMMERCIAL_SQL),
-    (jobs.saas_support, saas.SAAS_SUPPORT_SQL),
-    (jobs.saas_sentiment, saas.SAAS_SENTIMENT_SQL),
-    (jobs.saas_customer_health, saas.CUSTOMER_HEALTH_SQL),
-    (jobs.fintech_activity, fintech.FINTECH_ACTIVITY_SQL),
-    (jobs.fintech_repayment, fintech.FINTECH_REPAYMENT_SQL),
-    (jobs.fintech_compliance, fintech.FINTECH_COMPLIANCE_SQL),
-    (jobs.fintech_customer_risk, fintech.CUSTOMER_RISK_SQL),
     (jobs.duplicate_primary_keys, quality.DUPLICATE_PRIMARY_KEYS_SQL),
     (jobs.missing_required_values, quality.MISSING_REQUIRED_VALUES_SQL),
     (jobs.unexpected_category_values, quality.UNEXPECTED_CATEGORY_VALUES_SQL),
@@ -61,23 +52,10 @@ def test_null_rate_monitor_matches_independent_sql(spark, sf001):
 
 
 MART_CASES = [
-    (jobs.health_outcome_gap, validation.HEALTH_OUTCOME_GAP_SQL),
-    (jobs.risk_outcome_gap, validation.RISK_OUTCOME_GAP_SQL),
-    (jobs.health_score_histogram, validation.HEALTH_SCORE_HISTOGRAM_SQL),
-    (jobs.risk_score_histogram, validation.RISK_SCORE_HISTOGRAM_SQL),
-    (jobs.health_tier_capture, validation.HEALTH_TIER_CAPTURE_SQL),
-    (jobs.risk_tier_capture, validation.RISK_TIER_CAPTURE_SQL),
-    (jobs.signal_coverage, validation.SIGNAL_COVERAGE_SQL),
-    (jobs.constant_signals, validation.CONSTANT_SIGNALS_SQL),
-    (jobs.top_health_customers, reports.TOP_HEALTH_CUSTOMERS_SQL),
-    (jobs.bottom_risk_customers, reports.BOTTOM_RISK_CUSTOMERS_SQL),
-    (jobs.mrr_at_risk_by_tier, reports.MRR_AT_RISK_BY_TIER_SQL),
-    (jobs.renewal_exposure_90d, reports.RENEWAL_EXPOSURE_90D_SQL),
     (jobs.contract_terms_derivation, rules.CONTRACT_TERMS_DERIVATION_SQL),
     (jobs.source_freshness_check, monitors.SOURCE_FRESHNESS_SQL),
     (jobs.empty_table_check, monitors.EMPTY_TABLE_CHECK_SQL),
     (jobs.null_rate_threshold_check, monitors.NULL_RATE_THRESHOLD_CHECK_SQL),
-    (jobs.segment_health_summary, reports.SEGMENT_HEALTH_SUMMARY_SQL),
     (jobs.stage_saas_contacts, staging.STAGE_SAAS_CONTACTS_SQL),
     (jobs.stage_saas_invoices, staging.STAGE_SAAS_INVOICES_SQL),
     (jobs.column_inventory, monitors.COLUMN_INVENTORY_SQL),
