@@ -22,6 +22,7 @@ from pulseboard.sources.raw import source_path
 from pulseboard.sources.tables import latest_version, publish_once
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BATCH_BYTES = 64 << 30  # a backlog of small files is few batches
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -31,15 +32,15 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def read_stream(spark: SparkSession, source_dir: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """Append stream over a source table's Parquet files."""
+def read_stream(spark: SparkSession, source_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Append stream over a source table's Parquet files, about ``batch_bytes`` a batch."""
     path = source_path(source_dir, table)
     if path_exists(spark, path) and not _is_dir(spark, path):
         # The file stream source lists a folder or a glob; a single extract
         # file is named through a one-file glob.
         path = f"{path[:-1]}[{path[-1]}]"
     return (spark.readStream.schema(RAW_SCHEMAS[table])
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(path))
+            .option("maxBytesPerTrigger", batch_bytes).parquet(path))
 
 
 @contextmanager
@@ -121,10 +122,10 @@ def current_state(spark: SparkSession, path: str, keys: list[str], schema: str)
 
 def compact(spark: SparkSession, path: str, keys: list[str], schema: str) -> str | None:
     """Fold the change log into a new snapshot version named after the last
-    batch it covers; later reads skip the changes it already holds."""
-    covered = [int(n[1:]) for n in list_dirs(spark, f"{path}/{CHANGES}") if n.startswith("b")]
-    if not covered:
+    complete batch it covers; later reads skip the changes it already holds."""
+    complete = _complete_changes(spark, path, -1)
+    if not complete:
         return None
-    last = max(covered)
+    last = max(int(version.split("/")[-2][1:]) for version in complete)
     state = current_state(spark, path, keys, schema).withColumn("_batch", F.lit(last).cast("bigint"))
     return publish_once(state, f"{path}/{SNAPSHOTS}", f"b{last:012d}")

@@ -1,55 +1,67 @@
 """Keep the engagement pillar current while sessions and feature use stream in.
 
-Two stateful streaming aggregates run side by side: per-customer session
-aggregates (latest date, trailing 30/90-day counts, repeats counted) and the
-distinct (customer, feature) pairs.  Each micro-batch logs only the keys it
-changed; the pillar is scored from the latest row per key with the same code
-as the batch pillar, so both always agree.
+Two stateful streaming queries run side by side: sessions per customer and day
+(repeats counted) and the distinct (customer, feature) pairs, each logged when it
+first occurs.  Daily counts serve any run date: the trailing windows are summed when
+the pillar is scored, with the same code as the batch pillar, so both always agree.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.operators import saas
 from pulseboard.operators.staging import stage
 from pulseboard.plans.context import AS_OF
 from pulseboard.runtime import lake_root
-from pulseboard.streaming.common import (changelog_sink, compact, current_state, read_stream, run_to_end,
-                                        rocksdb_state)
+from pulseboard.streaming.common import (BATCH_BYTES, changelog_sink, compact, current_state, read_stream,
+                                        rocksdb_state, run_to_end)
 
 
-SESSION_STATE = "customer_id string, last_session_date timestamp_ntz, sessions_30d bigint, sessions_90d bigint"
-PAIR_STATE = "customer_id string, feature_name string, usage_rows bigint"
+SESSION_STATE = "customer_id string, day date, last_session_date timestamp_ntz, sessions bigint"
+PAIR_STATE = "customer_id string, feature_name string"
+
+
+def session_windows(days: DataFrame, as_of: dt.date) -> DataFrame:
+    """Latest session and trailing 30/90-day counts per customer from daily counts."""
+    def trailing(n: int) -> Column:
+        recent = F.col("day") >= F.lit(as_of - dt.timedelta(days=n))
+        return F.sum(F.when(recent, F.col("sessions")).otherwise(0))
+    return days.groupBy("customer_id").agg(
+        F.max("last_session_date").alias("last_session_date"),
+        trailing(30).alias("sessions_30d"), trailing(90).alias("sessions_90d"))
 
 
 def refresh_engagement(spark: SparkSession, source_dir: str, state_root: str,
-                       as_of: dt.date = AS_OF, compact_log: bool = True) -> DataFrame:
+                       as_of: dt.date = AS_OF, compact_log: bool = True,
+                       batch_bytes: int = BATCH_BYTES) -> DataFrame:
     with rocksdb_state(spark):
-        sessions = stage(read_stream(spark, source_dir, "product_sessions"), "stg_saas_sessions")
-        usage = stage(read_stream(spark, source_dir, "feature_usage"), "stg_saas_feature_usage")
-        sess_path = f"{state_root}/session_aggregates"
+        sessions = stage(read_stream(spark, source_dir, "product_sessions", batch_bytes), "stg_saas_sessions")
+        usage = stage(read_stream(spark, source_dir, "feature_usage", batch_bytes), "stg_saas_feature_usage")
+        sess_path = f"{state_root}/session_days"
         pair_path = f"{state_root}/feature_pairs"
-        q1 = (saas.session_aggregates(sessions, as_of).writeStream.outputMode("update")
+        days = (sessions.groupBy("customer_id", F.to_date("session_date").alias("day"))
+                .agg(F.max("session_date").alias("last_session_date"), F.count("*").alias("sessions")))
+        q1 = (days.writeStream.outputMode("update")
               .foreachBatch(changelog_sink(sess_path))
-              .option("checkpointLocation", f"{state_root}/_checkpoints/session_aggregates")
+              .option("checkpointLocation", f"{state_root}/_checkpoints/session_days")
               .trigger(availableNow=True).start())
         pairs = (usage.where(F.col("feature_name").isNotNull())
-                 .groupBy("customer_id", "feature_name").agg(F.count("*").alias("usage_rows")))
-        q2 = (pairs.writeStream.outputMode("update").foreachBatch(changelog_sink(pair_path))
+                 .select("customer_id", "feature_name").dropDuplicates())
+        q2 = (pairs.writeStream.outputMode("append").foreachBatch(changelog_sink(pair_path))
               .option("checkpointLocation", f"{state_root}/_checkpoints/feature_pairs")
               .trigger(availableNow=True).start())
         run_to_end(q1)
         run_to_end(q2)
     if compact_log:
-        compact(spark, sess_path, ["customer_id"], SESSION_STATE)
+        compact(spark, sess_path, ["customer_id", "day"], SESSION_STATE)
         compact(spark, pair_path, ["customer_id", "feature_name"], PAIR_STATE)
-    sess = current_state(spark, sess_path, ["customer_id"], SESSION_STATE)
+    sess = current_state(spark, sess_path, ["customer_id", "day"], SESSION_STATE)
     pair = current_state(spark, pair_path, ["customer_id", "feature_name"], PAIR_STATE)
-    return saas.engagement_scores(sess, pair.select("customer_id", "feature_name"), as_of)
+    return saas.engagement_scores(session_windows(sess, as_of), pair, as_of)
 
 
 def engagement_stream_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ summaries must stay within their stated bounds (checked by brute force)."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import uuid
@@ -10,9 +11,11 @@ import uuid
 from pyspark.sql import functions as F
 
 from pulseboard.operators import sketches
+from pulseboard.operators.staging import stage
 from pulseboard.plans import jobs
 from pulseboard.plans.context import Sources
 from pulseboard.runtime import shared_folder
+from pulseboard.streaming.common import changelog_sink, compact, current_state
 from pulseboard.streaming.engagement_stream import refresh_engagement
 from pulseboard.streaming.repayment_stream import refresh_repayment
 from pulseboard.streaming.session_stream import ingest_sessions
@@ -43,7 +46,7 @@ def test_session_ingest_drops_only_exact_repeats(spark, data_root):
     root = _scratch(spark)
     got = ingest_sessions(spark, source, f"{root}/out", f"{root}/ckpt")
     raw = Sources(spark, source).raw("product_sessions").distinct()
-    expected = jobs.staging.stage(raw, "stg_saas_sessions")
+    expected = stage(raw, "stg_saas_sessions")
     assert bag(got.collect()) == bag(expected.collect())
     again = ingest_sessions(spark, source, f"{root}/out", f"{root}/ckpt")
     assert again.count() == got.count()
@@ -85,7 +88,6 @@ def test_daily_active_and_heavy_hitters(spark, sf001):
 
 def test_change_log_over_many_batches_and_a_resume(spark, data_root):
     from pulseboard.schemas import RAW_SCHEMAS
-    from pulseboard.streaming.common import current_state
     from pulseboard.streaming.engagement_stream import SESSION_STATE
     odd = os.path.join(data_root, "odd")
     source = _scratch(spark)
@@ -95,14 +97,30 @@ def test_change_log_over_many_batches_and_a_resume(spark, data_root):
     first.repartition(3).write.parquet(f"{source}/product_sessions.parquet")
     usage.repartition(2).write.parquet(f"{source}/feature_usage.parquet")
     root = _scratch(spark)
-    refresh_engagement(spark, source, root, compact_log=False)
+    one_file = {"compact_log": False, "batch_bytes": 1}
+    refresh_engagement(spark, source, root, **one_file)
     later.repartition(2).write.mode("append").parquet(f"{source}/product_sessions.parquet")
-    logged = refresh_engagement(spark, source, root, compact_log=False)
-    batches = [d for d in os.listdir(f"{root}/session_aggregates/changes".replace("file:", ""))]
+    logged = refresh_engagement(spark, source, root, **one_file)
+    batches = [d for d in os.listdir(f"{root}/session_days/changes".replace("file:", ""))]
     assert len(batches) >= 5
     expected = bag(jobs.saas_engagement(spark, source).collect())
     assert bag(logged.collect()) == expected
     compacted = refresh_engagement(spark, source, root, compact_log=True)
     assert bag(compacted.collect()) == expected
-    state = current_state(spark, f"{root}/session_aggregates", ["customer_id"], SESSION_STATE)
-    assert state.count() == sessions.select("customer_id").distinct().count()
+    days = sessions.select("customer_id", F.to_date("session_date")).distinct().count()
+    state = current_state(spark, f"{root}/session_days", ["customer_id", "day"], SESSION_STATE)
+    assert state.count() == days
+    # The same state serves later run dates.
+    later = dt.date(2024, 3, 15)
+    assert bag(refresh_engagement(spark, source, root, later).collect()) == bag(Sources(spark, source, later).engagement().collect())
+
+
+def test_compaction_leaves_unfinished_batches_to_later_reads(spark):
+    root = _scratch(spark)
+    rows = spark.createDataFrame([("made-up", 1)], "customer_id string, n bigint")
+    changelog_sink(root)(rows, 0)
+    os.makedirs(f"{root}/changes/b{1:012d}".replace("file:", ""))  # a stopped batch
+    compact(spark, root, ["customer_id"], "customer_id string, n bigint")
+    changelog_sink(root)(rows.withColumn("n", F.lit(2).cast("bigint")), 1)
+    state = current_state(spark, root, ["customer_id"], "customer_id string, n bigint")
+    assert [tuple(r) for r in state.collect()] == [("made-up", 2)]
