@@ -9,10 +9,9 @@ a small report ever reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -140,64 +139,27 @@ def orphan_child_rows(tables: dict[str, DataFrame],
     return union_all(parts)
 
 
-@dataclass(frozen=True)
-class Assertion:
-    name: str
-    table: str
-    column: str | None
-    check: str
-
+# Keys and relationships of tables that are checked when the caller supplies them.
+OPTIONAL_KEYS: tuple[tuple[str, str], ...] = (
+    ("saas_contacts", "contact_id"), ("saas_invoices", "invoice_id"), ("fin_transactions", "transaction_id"))
+OPTIONAL_RELATIONSHIPS: tuple[tuple[str, str, str, str], ...] = (
+    ("saas_contacts", "customer_id", "saas_customers", "customer_id"),
+    ("saas_invoices", "customer_id", "saas_customers", "customer_id"),
+    ("payments", "invoice_id", "saas_invoices", "invoice_id"),
+)
+# Marts hold one row per customer; these columns must be present.
+MART_KEYS: tuple[tuple[str, str], ...] = (("customer_health", "customer_id"), ("customer_risk", "customer_id"))
+MART_COLUMNS: dict[str, tuple[str, ...]] = {
+    "customer_health": ("engagement_score", "commercial_score", "support_score", "sentiment_score",
+                        "health_score", "health_tier"),
+    "customer_risk": ("activity_score", "repayment_health_score", "risk_health_score", "risk_tier",
+                      "has_repayment_problem"),
+}
+TIERS = ("Healthy", "At Risk", "Critical")
 
-def _count_row(a: Assertion, failures: DataFrame) -> DataFrame:
-    """A one-row frame ``(assertion, table_name, column_name, check, failures)``."""
-    return failures.agg(F.count("*").alias("failures")).select(
-        F.lit(a.name).alias("assertion"), F.lit(a.table).alias("table_name"),
-        F.lit(a.column).cast("string").alias("column_name"), F.lit(a.check).alias("check"),
-        F.col("failures"))
 
-
-def key_profile(df: DataFrame, key: str, required: Sequence[str] = ()) -> DataFrame:
-    """One grouped pass over a table: rows and NULLs of ``required`` per key value.
-
-    Grouping by the key gives both the uniqueness check and, summed, the
-    NULL counts of the other required columns, so a table is scanned once
-    for all of its row-level assertions.  The partial aggregate combines
-    rows map-side, so a hot key costs one row per task.
-    """
-    others = [c for c in required if c != key]
-    return df.groupBy(key).agg(F.count("*").alias("_rows"),
-                               *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in others])
-
-
-def profile_assertions(table: str, profile: DataFrame, key: str, required: Sequence[str],
-                       unique: bool = True) -> DataFrame:
-    """Uniqueness of ``key`` and NULL counts of ``required`` from a key profile."""
-    aggs, rows = [], []
-    if unique:
-        aggs.append(F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)).alias("_dup"))
-        rows.append((f"unique_{table}_{key}", key, "unique", "_dup"))
-    for c in required:
-        name = f"_nn_{c}"
-        if c == key:
-            aggs.append(F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("_rows"))), F.lit(0)).alias(name))
-        else:
-            aggs.append(F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(name))
-        rows.append((f"not_null_{table}_{c}", c, "not_null", name))
-    one = profile.agg(*aggs)
-    stack = ", ".join(f"'{a}', '{col}', '{chk}', CAST(`{v}` AS BIGINT)" for a, col, chk, v in rows)
-    return one.selectExpr(f"stack({len(rows)}, {stack}) AS (assertion, column_name, check, failures)") \
-        .select("assertion", F.lit(table).alias("table_name"), "column_name", "check", "failures")
-
-
-# Assertions on tables that are not among the source extracts: run when the
-# caller supplies them (table, key, relationships as (fk, parent, pk)).
-OPTIONAL_TABLES: dict[str, tuple[str, tuple[tuple[str, str, str], ...]]] = {
-    "saas_contacts": ("contact_id", (("customer_id", "saas_customers", "customer_id"),)),
-    "saas_invoices": ("invoice_id", (("customer_id", "saas_customers", "customer_id"),)),
-    "fin_transactions": ("transaction_id", ()),
-}
-# Payments name their invoice; checked when invoices are supplied.
-PAYMENT_INVOICE = ("payments", "invoice_id", "saas_invoices", "invoice_id")
+def _entry(space: int, role: int, value: Column) -> Column:
+    return F.struct(F.lit(space).alias("space"), F.lit(role).alias("role"), value.cast("string").alias("value"))
 
 
 def quality_report(staged: dict[str, DataFrame], health: DataFrame, risk: DataFrame,
@@ -206,72 +168,68 @@ def quality_report(staged: dict[str, DataFrame], health: DataFrame, risk: DataFr
     """Evaluate the full assertion suite; one row per assertion with its
     failure count and ``pass``/``fail`` status.
 
-    Each keyed table is profiled once (grouped by its key); uniqueness and
-    not-NULL assertions are read off that profile, and relationship checks
-    anti-join against the parent's profile, whose grouped keys Spark reuses.
+    Every table is read once.  Each row gives its key and its foreign keys as
+    entries (space, role, value): a parent's key and all columns that refer to it
+    share a space, where the key has role 0.  One count per value then tells repeated
+    keys, missing values and children without a parent.  Row conditions (a missing
+    score, an unknown tier) have a space of their own, with an entry only for rows
+    that break them.  Counts combine map-side, so a hot key is one row per task.
     """
-    parts: list[DataFrame] = []
-    required: dict[str, list[str]] = {}
-    for t, c in REQUIRED_COLUMNS:
-        required.setdefault(t, []).append(c)
-    profiles: dict[str, DataFrame] = {}
-    for t, key in PRIMARY_KEYS:
-        profiles[t] = key_profile(staged[t], key, required.get(t, [key]))
-        parts.append(profile_assertions(t, profiles[t], key, required.get(t, [key])))
-    pk_of = dict(PRIMARY_KEYS)
-    for child, fk, parent, pk in RELATIONSHIPS:
-        parent_keys = profiles[parent] if pk_of.get(parent) == pk else staged[parent]
-        missing = orphan_keys(staged[child], fk, parent_keys, pk)
-        parts.append(missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("failures")).select(
-            F.lit(f"relationships_{child}_{fk}").alias("assertion"), F.lit(child).alias("table_name"),
-            F.lit(fk).alias("column_name"), F.lit("relationships").alias("check"), "failures"))
-    tables = {**staged, **(optional or {})}
-    extra_relationships = []
-    for t, (key, rels) in OPTIONAL_TABLES.items():
-        if t in tables:
-            profiles[t] = key_profile(tables[t], key, [key])
-            parts.append(profile_assertions(t, profiles[t], key, [key]))
-            extra_relationships += [(t, fk, parent, pk) for fk, parent, pk in rels]
-    if PAYMENT_INVOICE[2] in tables:
-        extra_relationships.append(PAYMENT_INVOICE)
-    for child, fk, parent, pk in extra_relationships:
-        parent_keys = profiles[parent] if parent in profiles else tables[parent]
-        missing = orphan_keys(tables[child], fk, parent_keys, pk)
-        parts.append(missing.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("failures")).select(
-            F.lit(f"relationships_{child}_{fk}").alias("assertion"), F.lit(child).alias("table_name"),
-            F.lit(fk).alias("column_name"), F.lit("relationships").alias("check"), "failures"))
-    parts.append(_count_row(Assertion("accepted_values_nps_responses_score", "nps_responses", "score",
-                                      "accepted_values"),
-                            staged["nps_responses"].where(
-                                F.col("score").isNotNull() & ~F.col("score").isin(*NPS_ACCEPTED_SCORES))))
-    # Marts: one row per customer, required scores present, tiers known.
-    health_required = ["customer_id", "engagement_score", "commercial_score", "support_score",
-                       "sentiment_score", "health_score", "health_tier"]
-    parts.append(profile_assertions("customer_health", key_profile(health, "customer_id", health_required),
-                                    "customer_id", health_required))
-    parts.append(_count_row(Assertion("accepted_values_customer_health_health_tier", "customer_health",
-                                      "health_tier", "accepted_values"),
-                            health.where(F.col("health_tier").isNotNull()
-                                         & ~F.col("health_tier").isin("Healthy", "At Risk", "Critical"))))
-    risk_required = ["customer_id", "activity_score", "repayment_health_score", "kyc_score",
-                     "risk_health_score", "has_repayment_problem"]
-    parts.append(profile_assertions("customer_risk", key_profile(risk, "customer_id", risk_required),
-                                    "customer_id", risk_required))
-    parts.append(_count_row(Assertion("accepted_values_customer_risk_risk_tier", "customer_risk",
-                                      "risk_tier", "accepted_values"),
-                            risk.where(F.col("risk_tier").isNotNull()
-                                       & ~F.col("risk_tier").isin("Healthy", "At Risk", "Critical"))))
-    # Monitors (a handful of rows each).
-    parts.append(profile_assertions("row_counts", key_profile(row_counts, "table_name", ["table_name", "row_count"]),
-                                    "table_name", ["table_name", "row_count"], unique=False))
-    parts.append(profile_assertions("null_rates", key_profile(null_rates, "table_name", ["null_rate_pct"]),
-                                    "table_name", ["null_rate_pct"], unique=False))
-    parts.append(_count_row(Assertion("assert_no_empty_tables", "row_counts", None, "sql"),
-                            check_not_empty(row_counts)))
-    parts.append(_count_row(Assertion("assert_null_rates_within_threshold", "null_rates", None, "sql"),
-                            check_null_rate(null_rates, max_null_pct)))
-    report = union_all(parts)
-    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
+    tables = {**staged, **(optional or {}), "customer_health": health, "customer_risk": risk,
+              "row_counts": row_counts, "null_rates": null_rates}
+    entries: dict[str, list[Column]] = {}
+    declared: list[tuple[str, str, str | None, str, int, str]] = []
+    places: dict[tuple[str, str], tuple[int, int]] = {}
+
+    def place(table: str, column: str, space: int) -> int:
+        role = sum(s == space for s, _ in places.values())
+        places[table, column] = (space, role)
+        entries.setdefault(table, []).append(_entry(space, role, F.col(column)))
+        return role
+
+    def forbid(name: str, table: str, column: str | None, check: str, broken: Column) -> None:
+        space = -1 - len(declared)
+        entries.setdefault(table, []).append(F.when(broken, _entry(space, 0, F.lit(None))))
+        declared.append((name, table, column, check, space, "absent0"))
+
+    keys = [k for k in (*PRIMARY_KEYS, *OPTIONAL_KEYS, *MART_KEYS) if k[0] in tables]
+    for space, (t, c) in enumerate(keys):
+        place(t, c, space)
+        declared.append((f"unique_{t}_{c}", t, c, "unique", space, "repeated"))
+    for child, fk, parent, pk in (*RELATIONSHIPS, *OPTIONAL_RELATIONSHIPS):
+        if child in tables and parent in tables:
+            space = places[parent, pk][0]
+            role = place(child, fk, space)
+            declared.append((f"relationships_{child}_{fk}", child, fk, "relationships", space, f"orphans{role}"))
+    required = dict.fromkeys([*REQUIRED_COLUMNS, *keys, *((t, c) for t, cols in MART_COLUMNS.items() for c in cols),
+                              ("row_counts", "table_name"), ("row_counts", "row_count"), ("null_rates", "null_rate_pct")])
+    for t, c in required:
+        if (t, c) in places:
+            space, role = places[t, c]
+            declared.append((f"not_null_{t}_{c}", t, c, "not_null", space, f"absent{role}"))
+        else:
+            forbid(f"not_null_{t}_{c}", t, c, "not_null", F.col(c).isNull())
+    for t, c, accepted in (("nps_responses", "score", NPS_ACCEPTED_SCORES), ("customer_health", "health_tier", TIERS),
+                           ("customer_risk", "risk_tier", TIERS)):
+        forbid(f"accepted_values_{t}_{c}", t, c, "accepted_values", ~F.col(c).isin(*accepted))
+    forbid("assert_no_empty_tables", "row_counts", None, "sql", F.col("row_count") == 0)
+    forbid("assert_null_rates_within_threshold", "null_rates", None, "sql", F.col("null_rate_pct") > F.lit(max_null_pct))
+
+    census = union_all(tables[t].select(F.inline(F.array_compact(F.array(*of_row)))) for t, of_row in entries.items())
+    roles = range(1 + max(role for _, role in places.values()))
+    values = census.groupBy("space", "value").agg(*[F.count_if(F.col("role") == r).alias(f"rows{r}") for r in roles])
+    given, no_parent = F.col("value").isNotNull(), F.col("rows0") == 0
+    found = values.groupBy("space").agg(
+        F.count_if(given & (F.col("rows0") > 1)).alias("repeated"),
+        *[F.sum(F.when(~given, F.col(f"rows{r}")).otherwise(0)).alias(f"absent{r}") for r in roles],
+        *[F.sum(F.when(given & no_parent, F.col(f"rows{r}")).otherwise(0)).alias(f"orphans{r}") for r in roles])
+    measured = found.unpivot("space", [c for c in found.columns if c != "space"], "measure", "found")
+    suite = health.sparkSession.createDataFrame(
+        declared, "assertion string, table_name string, column_name string, check string, space int, measure string")
+    failures = F.coalesce("found", F.lit(0))
+    return suite.join(measured, ["space", "measure"], "left").select(
+        "assertion", "table_name", "column_name", "check", failures.alias("failures"),
+        F.when(failures == 0, "pass").otherwise("fail").alias("status"))
 
 
 class QualityFailure(RuntimeError):

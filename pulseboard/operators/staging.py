@@ -3,10 +3,9 @@
 Each staging view keeps every row, selects a fixed column list, turns time
 text into ``timestamp_ntz`` and drops the load stamp.  Nothing is filtered,
 deduplicated, renamed, trimmed or recased: the scores downstream decide how
-dirt counts.  The thirteen views over delivered extracts come from one
-function and a table of specs (:data:`pulseboard.schemas.STAGE_SPECS`), so
-each projection is a single narrow ``select`` that Spark fuses into the
-scan; the contact and invoice views are derived from other extracts.
+dirt counts.  All fifteen views come from one function and a table of specs
+(:data:`pulseboard.schemas.STAGE_SPECS`), so each projection is a single narrow
+``select`` that Spark fuses into the scan.
 """
 
 from __future__ import annotations
@@ -32,110 +31,6 @@ def stage(raw: DataFrame, view: str) -> DataFrame:
     return raw.select(*cols)
 
 
-def stage_saas_customers(raw: DataFrame) -> DataFrame:
-    return stage(raw, "stg_saas_customers")
-
-
-def stage_saas_accounts(raw: DataFrame) -> DataFrame:
-    return stage(raw, "stg_saas_accounts")
-
-
-def stage_saas_sessions(raw: DataFrame) -> DataFrame:
-    return stage(raw, "stg_saas_sessions")
-
-
-def stage_saas_feature_usage(raw: DataFrame) -> DataFrame:
-    return stage(raw, "stg_saas_feature_usage")
-
-
-def stage_saas_tickets(raw: DataFrame) -> DataFrame:
-    return stage(raw, "stg_saas_tickets")
-
-
-def stage_saas_payments(raw: DataFrame) -> DataFrame:
-    return stage(raw, "stg_saas_payments")
-
-
-def stage_saas_nps_responses(raw: DataFrame) -> DataFrame:
-    return stage(raw, "stg_saas_nps_responses")
-
-
-def stage_fintech_customers(raw: DataFrame) -> DataFrame:
-    return stage(raw, "stg_fintech_customers")
-
-
-def stage_fintech_accounts(raw: DataFrame) -> DataFrame:
-    return stage(raw, "stg_fintech_accounts")
-
-
-def stage_fintech_cards(raw: DataFrame) -> DataFrame:
-    return stage(raw, "stg_fintech_cards")
-
-
-def stage_fintech_loans(raw: DataFrame) -> DataFrame:
-    return stage(raw, "stg_fintech_loans")
-
-
-def stage_fintech_repayments(raw: DataFrame) -> DataFrame:
-    return stage(raw, "stg_fintech_repayments")
-
-
-def stage_fintech_transactions(raw: DataFrame) -> DataFrame:
-    return stage(raw, "stg_fintech_transactions")
-
-
-def stage_saas_contacts(customers_raw: DataFrame) -> DataFrame:
-    """Contacts of SaaS customers: one primary contact per customer record.
-
-    The source extracts carry each customer's billing e-mail on the customer
-    row; this view exposes it in contact form (``contact_id, customer_id,
-    first_name, last_name, email, role, is_primary, created_at, updated_at``)
-    so that contact-level reporting reads one table.  Names are not in the
-    extract and stay NULL.
-    """
-    return customers_raw.select(
-        F.concat(F.lit("CON-"), F.col("customer_id")).alias("contact_id"),
-        F.col("customer_id"),
-        F.lit(None).cast("string").alias("first_name"),
-        F.lit(None).cast("string").alias("last_name"),
-        F.col("email"),
-        F.lit("billing").alias("role"),
-        F.lit(True).alias("is_primary"),
-        parse_timestamp("created_at").alias("created_at"),
-        parse_timestamp("updated_at").alias("updated_at"),
-    )
-
-
-def stage_saas_invoices(payments_raw: DataFrame) -> DataFrame:
-    """Invoices as the payment extract names them: one row per distinct
-    ``invoice_id``.
-
-    The invoice extract itself is not delivered, so each invoice is rebuilt
-    from its payment attempts: amount is the largest amount paid, status is
-    ``paid`` when any attempt succeeded, else ``failed``; the invoice date is
-    the earliest attempt's creation time.  Columns follow the invoice view:
-    ``invoice_id, customer_id, amount, currency, status, invoice_date,
-    due_date, created_at, updated_at``.
-    """
-    p = payments_raw.select(
-        "invoice_id", "customer_id", "amount_paid", "currency", "status",
-        parse_timestamp("created_at").alias("created_at"),
-        parse_timestamp("paid_at").alias("paid_at"))
-    agg = p.groupBy("invoice_id").agg(
-        F.min("customer_id").alias("customer_id"),
-        F.max("amount_paid").alias("amount"),
-        F.min("currency").alias("currency"),
-        F.max(F.lower(F.trim("status")) == "success").alias("_paid"),
-        F.min("created_at").alias("created_at"),
-        F.max(F.coalesce("paid_at", "created_at")).alias("updated_at"))
-    return agg.select(
-        "invoice_id", "customer_id", "amount", "currency",
-        F.when(F.col("_paid"), F.lit("paid")).otherwise(F.lit("failed")).alias("status"),
-        F.col("created_at").alias("invoice_date"),
-        (F.col("created_at") + F.expr("INTERVAL 30 DAYS")).alias("due_date"),
-        "created_at", "updated_at")
-
-
 def staging_sql(view: str) -> str:
     """Independent statement of a staging view over its raw table (DuckDB
     dialect), generated from the same column spec: time text cast to
@@ -154,21 +49,3 @@ def staging_sql(view: str) -> str:
 
 # One statement per staged source table, keyed by the staging view name.
 STAGING_SQL = {view: staging_sql(view) for view in STAGE_SPECS if view != "stg_fintech_transactions"}
-
-
-STAGE_SAAS_CONTACTS_SQL = """
-SELECT 'CON-' || customer_id AS contact_id, customer_id, CAST(NULL AS VARCHAR) AS first_name,
-  CAST(NULL AS VARCHAR) AS last_name, email, 'billing' AS role, true AS is_primary,
-  CAST(created_at AS TIMESTAMP) AS created_at, CAST(updated_at AS TIMESTAMP) AS updated_at
-FROM saas_customers
-"""
-
-STAGE_SAAS_INVOICES_SQL = """
-SELECT invoice_id, min(customer_id) AS customer_id, max(amount_paid) AS amount, min(currency) AS currency,
-  CASE WHEN bool_or(lower(trim(status)) = 'success') THEN 'paid' ELSE 'failed' END AS status,
-  min(CAST(created_at AS TIMESTAMP)) AS invoice_date,
-  min(CAST(created_at AS TIMESTAMP)) + INTERVAL 30 DAY AS due_date,
-  min(CAST(created_at AS TIMESTAMP)) AS created_at,
-  max(coalesce(CAST(paid_at AS TIMESTAMP), CAST(created_at AS TIMESTAMP))) AS updated_at
-FROM payments GROUP BY invoice_id
-"""

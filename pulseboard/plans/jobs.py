@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.operators import monitors, quality, reports, rules, sketches, staging, validation
+from pulseboard.operators import monitors, quality, reports, rules, sketches, validation
 from pulseboard.operators import history
 from pulseboard.plans.context import NOW, Sources
-from pulseboard.runtime import lake_root, new_run_id
+from pulseboard.runtime import lake_root, new_run_id, path_exists
 from pulseboard.schemas import NAMESPACES, RAW_SCHEMAS, SOURCE_TABLES
 from pulseboard.sources import csv_io, loader
-from pulseboard.sources.raw import read_as_stored
+from pulseboard.sources.raw import read_as_stored, source_path
 from pulseboard.sources.tables import replace_table, table_path
 
 STAGED_VIEWS = {
@@ -35,6 +35,14 @@ def staged_tables(src: Sources) -> dict[str, DataFrame]:
     return {t: src.staged(v) for t, v in STAGED_VIEWS.items()}
 
 
+def optional_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Staged contacts, invoices and transactions, as far as their extracts are delivered."""
+    src = Sources(spark, source_dir)
+    views = {"saas_contacts": "stg_saas_contacts", "saas_invoices": "stg_saas_invoices",
+             "fin_transactions": "stg_fintech_transactions"}
+    return {t: src.staged(v) for t, v in views.items() if path_exists(spark, source_path(source_dir, t))}
+
+
 def raw_tables(src: Sources) -> dict[str, DataFrame]:
     """The twelve raw tables as read with their declared schemas."""
     return {t: src.raw(t) for t in SOURCE_TABLES}
@@ -78,13 +86,13 @@ def stage_saas_nps_responses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_saas_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Contact view derived from the customer extract (one billing contact each)."""
-    return staging.stage_saas_contacts(Sources(spark, source_dir).raw("saas_customers"))
+    """Typed staging view of customer contacts."""
+    return Sources(spark, source_dir).staged("stg_saas_contacts")
 
 
 def stage_saas_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Invoice view rebuilt from the invoice ids of the payment attempts."""
-    return staging.stage_saas_invoices(Sources(spark, source_dir).raw("payments"))
+    """Typed staging view of SaaS invoices."""
+    return Sources(spark, source_dir).staged("stg_saas_invoices")
 
 
 def stage_fintech_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -184,14 +192,12 @@ def null_rate_threshold_check(spark: SparkSession, source_dir: str) -> DataFrame
 
 def quality_assertion_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """All assertions over staged tables, marts and monitors; one row per
-    assertion.  (The nightly run raises when any of them fails.)"""
+    assertion.  (The nightly command fails when any of them does.)"""
     src = Sources(spark, source_dir)
     raw = raw_tables(src)
-    derived = {"saas_contacts": staging.stage_saas_contacts(src.raw("saas_customers")),
-               "saas_invoices": staging.stage_saas_invoices(src.raw("payments"))}
     return quality.quality_report(staged_tables(src), src.health(), src.risk(),
                                   monitors.row_counts(raw, NOW), monitors.null_rates(raw, now=NOW),
-                                  optional=derived)
+                                  optional=optional_tables(spark, source_dir))
 
 
 # Monitors ----------------------------------------------------------------------

@@ -15,10 +15,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulseboard.operators import monitors, quality, staging
+from pulseboard.operators import monitors, quality
 from pulseboard.operators.history import snapshot_run
 from pulseboard.plans.context import Sources
-from pulseboard.plans.jobs import staged_tables
+from pulseboard.plans.jobs import optional_tables, staged_tables
 from pulseboard.plans.refresh import publish_health, publish_risk
 from pulseboard.runtime import (input_bytes, lake_root, path_exists, read_marker, size_partitions,
                                 write_marker)
@@ -126,13 +126,11 @@ class NightlyRun:
             return spark.read.parquet(version)
 
         def assertions() -> str:
-            derived = {"saas_contacts": staging.stage_saas_contacts(self.src.raw("saas_customers")),
-                       "saas_invoices": staging.stage_saas_invoices(self.src.raw("payments"))}
             report = quality.quality_report(
                 staged_tables(self.src), lake_tbl("customer_360", "fct_customer_health"),
                 lake_tbl("customer_360", "fct_customer_risk"),
                 lake_tbl("observability", "obs_row_counts"), lake_tbl("observability", "obs_null_rates"),
-                optional=derived)
+                optional=optional_tables(self.spark, self.source_dir))
             path = self._write(report.coalesce(1), "observability", "quality_report")
             failed = spark.read.parquet(path).where(F.col("status") == "fail").count()
             return f"{failed} failed"

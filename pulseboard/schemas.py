@@ -72,6 +72,14 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("repayment_id", S), ("loan_id", S), ("customer_id", S), ("amount_due", D),
         ("amount_paid", D), ("status", S), ("due_date", S), ("paid_at", S),
         ("created_at", S), ("_loaded_at", TS)),
+    "saas_contacts": _struct(
+        ("contact_id", S), ("customer_id", S), ("first_name", S), ("last_name", S),
+        ("email", S), ("role", S), ("is_primary", B), ("created_at", S),
+        ("updated_at", S), ("_loaded_at", TS)),
+    "saas_invoices": _struct(
+        ("invoice_id", S), ("customer_id", S), ("amount", D), ("currency", S),
+        ("status", S), ("invoice_date", S), ("due_date", S), ("created_at", S),
+        ("updated_at", S), ("_loaded_at", TS)),
     # Transaction log after loading: sequential id, renamed columns, integer
     # fraud flags as the payment log carries them.
     "fin_transactions": _struct(
@@ -102,6 +110,8 @@ NAMESPACES: dict[str, str] = {
     "fin_cards": "fintech_cards",
     "fin_loans": "fintech_loans",
     "fin_repayments": "fintech_loans",
+    "saas_contacts": "saas_crm",
+    "saas_invoices": "saas_billing",
     "fin_transactions": "fintech_transactions",
 }
 
@@ -180,6 +190,16 @@ STAGE_SPECS: dict[str, StageSpec] = {
         ("repayment_id", "loan_id", "customer_id", "amount_due", "amount_paid",
          "status", "due_date", "paid_at", "created_at"),
         ("due_date", "paid_at", "created_at")),
+    "stg_saas_contacts": StageSpec(
+        "saas_contacts",
+        ("contact_id", "customer_id", "first_name", "last_name", "email", "role",
+         "is_primary", "created_at", "updated_at"),
+        ("created_at", "updated_at")),
+    "stg_saas_invoices": StageSpec(
+        "saas_invoices",
+        ("invoice_id", "customer_id", "amount", "currency", "status",
+         "invoice_date", "due_date", "created_at", "updated_at"),
+        ("invoice_date", "due_date", "created_at", "updated_at")),
     "stg_fintech_transactions": StageSpec(
         "fin_transactions",
         ("transaction_id", "step", "transaction_type", "amount", "sender_id",

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 
 from pulseboard.runtime import build_session
-from pulseboard.schemas import SOURCE_TABLES
+from pulseboard.schemas import RAW_SCHEMAS
 
 
 @pytest.fixture(scope="session")
@@ -41,7 +41,7 @@ def spark():
 
 def duck_views(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in list(SOURCE_TABLES) + ["events"]:
+    for t in list(RAW_SCHEMAS) + ["events"]:
         path = os.path.join(source_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{path}'")

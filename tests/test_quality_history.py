@@ -101,9 +101,26 @@ def test_assertion_report_counts_match_sql(spark, data_root):
     for child, fk, _, _ in quality.RELATIONSHIPS:
         exp = sum(1 for r in orphans if r[0] == child and r[1] == fk)
         assert got[f"relationships_{child}_{fk}"].failures == exp
+    for child, fk, parent, pk in quality.OPTIONAL_RELATIONSHIPS:
+        exp = con.sql(f"SELECT count(*) FROM {child} WHERE {fk} IS NOT NULL AND {fk} NOT IN "
+                      f"(SELECT {pk} FROM {parent} WHERE {pk} IS NOT NULL)").fetchall()[0][0]
+        assert got[f"relationships_{child}_{fk}"].failures == exp
+    assert "not_null_customer_risk_risk_tier" in got and len(got) == 59
     assert all(r.status == ("pass" if r.failures == 0 else "fail") for r in got.values())
 
 
+def test_assertion_report_reads_each_table_once(spark, sf001):
+    from pulseboard.plans import jobs
+    from pulseboard.plans.context import Sources
+    src = Sources(spark, sf001)
+    marts = [spark.createDataFrame([], df.schema) for df in (src.health(), src.risk())]
+    monitor = [spark.createDataFrame([], "table_name string, row_count bigint"),
+               spark.createDataFrame([], "table_name string, null_rate_pct double")]
+    report = quality.quality_report(jobs.staged_tables(src), *marts, *monitor, optional=jobs.optional_tables(spark, sf001))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == len(quality.PRIMARY_KEYS) + len(quality.OPTIONAL_KEYS)
+
+
 def test_null_rate_rounds_half_up_exactly(spark):
     df_5005 = spark.range(20000).selectExpr("IF(id < 1001, NULL, 'x') AS customer_id")
     df_5004 = spark.range(250000).selectExpr("IF(id < 12510, NULL, 'x') AS customer_id")

@@ -56,8 +56,8 @@ MART_CASES = [
     (jobs.source_freshness_check, monitors.SOURCE_FRESHNESS_SQL),
     (jobs.empty_table_check, monitors.EMPTY_TABLE_CHECK_SQL),
     (jobs.null_rate_threshold_check, monitors.NULL_RATE_THRESHOLD_CHECK_SQL),
-    (jobs.stage_saas_contacts, staging.STAGE_SAAS_CONTACTS_SQL),
-    (jobs.stage_saas_invoices, staging.STAGE_SAAS_INVOICES_SQL),
+    (jobs.stage_saas_contacts, staging.STAGING_SQL["stg_saas_contacts"]),
+    (jobs.stage_saas_invoices, staging.STAGING_SQL["stg_saas_invoices"]),
     (jobs.column_inventory, monitors.COLUMN_INVENTORY_SQL),
     (jobs.session_heavy_customers, sketches.SESSION_HEAVY_CUSTOMERS_SQL),
     (jobs.csv_export_reload, csv_io.CSV_EXPORT_RELOAD_SQL),
