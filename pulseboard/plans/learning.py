@@ -18,7 +18,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulseboard.operators.quality import union_all
@@ -144,10 +144,28 @@ def fit_pillar_weights(health: DataFrame, pillars=("engagement_score", "commerci
     return {p: r / total for p, r in zip(pillars, raw)}
 
 
-def pillar_weight_fit(spark: SparkSession, source_dir: str, width: int = 5) -> DataFrame:
+def weighted_pillars(weights: dict[str, float]) -> Column:
+    return sum((F.col(p).cast("double") * F.lit(w) for p, w in weights.items()), F.lit(0.0))
+
+
+def held_out_fitted(health: DataFrame, folds: int, seed: int) -> DataFrame:
+    """``(current, fitted, label)``: each customer's present score, and the one by
+    weights that were fitted on the customers of the other folds."""
+    fold = F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(folds))
+    label = F.when(F.col("is_churned"), 1.0).otherwise(0.0).alias("label")
+    return union_all([
+        health.where(fold == k).select(F.col("health_score").cast("double").alias("current"),
+                                       weighted_pillars(fit_pillar_weights(health.where(fold != k))).alias("fitted"), label)
+        for k in range(folds)])
+
+
+def pillar_weight_fit(spark: SparkSession, source_dir: str, width: int = 5, folds: int = 3, seed: int = 7) -> DataFrame:
     """``(parameter, value)``: fitted weights, tier cuts and the AUC of the
     current and refitted scores against churn.
 
+    Weights and cuts are fitted on all customers; both AUCs are taken on
+    customers whose fold had no part in the weights that score them.
+
     The at-risk cut maximises Youden's J (churn caught minus retained
     flagged) over ``width``-point cut candidates; the healthy cut is the
     lowest candidate above it where churn at or above the cut is at most
@@ -155,11 +173,11 @@ def pillar_weight_fit(spark: SparkSession, source_dir: str, width: int = 5) -> D
     """
     health = Sources(spark, source_dir).health().where(F.col("is_churned").isNotNull()).cache()
     weights = fit_pillar_weights(health)
-    fitted = sum((F.col(p).cast("double") * F.lit(w) for p, w in weights.items()), F.lit(0.0))
-    scored = health.select(fitted.alias("fitted_score"), F.col("health_score").cast("double").alias("health"),
+    scored = health.select(weighted_pillars(weights).alias("fitted_score"),
                            F.when(F.col("is_churned"), 1.0).otherwise(0.0).alias("label"))
-    auc_fit = roc_auc(scored.select((-F.col("fitted_score")).alias("s"), "label"), "s")
-    auc_cur = roc_auc(scored.select((-F.col("health")).alias("s"), "label"), "s")
+    judged = held_out_fitted(health, folds, seed)
+    auc_fit = roc_auc(judged.select((-F.col("fitted")).alias("s"), "label"), "s")
+    auc_cur = roc_auc(judged.select((-F.col("current")).alias("s"), "label"), "s")
     buckets = scored.groupBy((F.floor(F.col("fitted_score") / width) * width).alias("cut")).agg(
         F.count("*").alias("n"), F.sum("label").alias("pos"))
     # Cumulative counts at or above each candidate (at most 100 / width rows).
