@@ -2,14 +2,15 @@
 
 Exact repeats (every raw column, load stamp included) are dropped by
 streaming deduplication; no watermark is used because late rows must be
-kept however late they are, so the dedup state holds one entry per distinct
-row (in RocksDB, on disk).  The Parquet file sink commits each batch exactly
+kept however late they are, so the dedup state holds the session id and a
+64-bit content hash of each distinct row (in RocksDB, on disk).  The Parquet file sink commits each batch exactly
 once through its metadata log, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulseboard.operators.staging import stage
 from pulseboard.runtime import lake_root
@@ -19,7 +20,10 @@ from pulseboard.streaming.common import read_stream, run_to_end, rocksdb_state
 
 def staged_session_stream(raw_stream: DataFrame) -> DataFrame:
     """Deduplicate exact raw repeats, then project to the staging view."""
-    deduped = raw_stream.dropDuplicates(RAW_SCHEMAS["product_sessions"].fieldNames())
+    columns = RAW_SCHEMAS["product_sessions"].fieldNames()
+    # The hash skips NULLs, so where they are is hashed too.
+    content = F.xxhash64(*columns, *[F.isnull(c) for c in columns])
+    deduped = raw_stream.withColumn("_content", content).dropDuplicates(["session_id", "_content"])
     return stage(deduped, "stg_saas_sessions")
 
 
