@@ -22,7 +22,7 @@ from pulseboard.runtime import path_exists, run_concurrently
 from pulseboard.schemas import NAMESPACES, RAW_SCHEMAS, SOURCE_TABLES
 from pulseboard.sources.csv_io import csv_ingest
 from pulseboard.sources.raw import read_declared, source_path
-from pulseboard.sources.tables import completed_version, latest_version, publish, table_path
+from pulseboard.sources.tables import completed_version, expose, latest_version, publish, table_path
 
 
 def load_stamp(df: DataFrame, now: dt.datetime) -> DataFrame:
@@ -48,10 +48,7 @@ def register_namespaces(spark: SparkSession, lake: str, tables: Iterable[str]) -
         version = latest_version(spark, raw_table_path(lake, table))
         if version is None:
             continue
-        ns = NAMESPACES[table]
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
-        spark.sql(f"DROP TABLE IF EXISTS {ns}.{table}")
-        spark.sql(f"CREATE TABLE {ns}.{table} USING parquet LOCATION '{version}'")
+        expose(spark, f"{NAMESPACES[table]}.{table}", version)
 
 
 def find_source(spark: SparkSession, source_dir: str, table: str):

@@ -10,7 +10,7 @@ overwritten.  A stopped write leaves an unmarked folder that readers skip.
 
 from __future__ import annotations
 
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,6 +63,33 @@ def _fresh_version(spark: SparkSession, path: str, run_id: str) -> str:
     return target
 
 
+def _layout(spark: SparkSession, table: str) -> tuple[list[tuple[str, str]], str | None]:
+    """A catalog table's columns and its number of buckets."""
+    buckets = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Num Buckets'").first()
+    return spark.table(table).dtypes, buckets and buckets["data_type"]
+
+
+def expose(spark: SparkSession, table: str, version: str, buckets: str = "") -> None:
+    """Make the catalog table ``table`` show the table version at ``version``.
+
+    The version is registered under a scratch name first.  A table with the same
+    columns and buckets then only changes its location, so readers never find it
+    missing; one with another layout is replaced.  Tables are external: dropping
+    one never touches data.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
+    fresh = f"{table}__{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in spark.read.parquet(version).dtypes)
+    spark.sql(f"CREATE TABLE {fresh} ({columns}) USING parquet {buckets} LOCATION '{version}'")
+    if spark.catalog.tableExists(table) and _layout(spark, table) == _layout(spark, fresh):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(table)
+        spark.sql(f"DROP TABLE {fresh}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
+
+
 def publish_bucketed(df: DataFrame, path: str, table: str, key: str, buckets: int, run_id: str) -> DataFrame:
     """Publish a version bucketed and sorted by ``key`` and expose it as the
     catalog table ``table``.
@@ -73,24 +100,15 @@ def publish_bucketed(df: DataFrame, path: str, table: str, key: str, buckets: in
     already completed is registered again instead of being rewritten.
     """
     spark = df.sparkSession
-    db = table.split(".")[0]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    # The new version is registered under a scratch name first; the catalog
-    # entry is swapped (metadata only) once the version is complete, so
-    # readers keep the previous table during the write.
-    staging_name = f"{table}__{re.sub(r'[^A-Za-z0-9]', '_', run_id)}"
-    spark.sql(f"DROP TABLE IF EXISTS {staging_name}")
-    done = completed_version(spark, path, run_id)
-    if done is None:
-        target = _fresh_version(spark, path, run_id)
+    version = completed_version(spark, path, run_id)
+    if version is None:
+        version = _fresh_version(spark, path, run_id)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
+        written = f"{table}__{uuid.uuid4().hex}"  # bucketed files can only be written as a table
         (df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
-         .option("path", target).saveAsTable(staging_name))
-    else:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(done).schema)
-        spark.sql(f"CREATE TABLE {staging_name} ({cols}) USING parquet CLUSTERED BY ({key}) "
-                  f"SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{done}'")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"ALTER TABLE {staging_name} RENAME TO {table}")
+         .option("path", version).saveAsTable(written))
+        spark.sql(f"DROP TABLE {written}")
+    expose(spark, table, version, f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS")
     return spark.table(table)
 
 
@@ -129,7 +147,5 @@ def materialize(spark: SparkSession, df: DataFrame, lake: str, layer: str, name:
         df.createOrReplaceTempView(name)
         return spark.table(name)
     version = publish(df, table_path(lake, layer, name), run_id)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-    spark.sql(f"DROP TABLE IF EXISTS {layer}.{name}")
-    spark.sql(f"CREATE TABLE {layer}.{name} USING parquet LOCATION '{version}'")
+    expose(spark, f"{layer}.{name}", version)
     return spark.table(f"{layer}.{name}")
