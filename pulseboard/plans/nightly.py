@@ -27,6 +27,8 @@ from pulseboard.sources import loader
 from pulseboard.sources.raw import read_as_stored, source_path
 from pulseboard.sources.tables import completed_version, publish_once, table_path
 
+TRANSACTION_LOG = "fin_transactions"  # loaded when its extract is delivered
+LOADED_TABLES = (*SOURCE_TABLES, TRANSACTION_LOG)
 STEPS = ("freshness", "load", "staging", "snapshot", "customer_health", "customer_risk",
          "observability", "assertions")
 
@@ -86,8 +88,8 @@ class NightlyRun:
         before = {k: self.spark.conf.get(k, None) for k in keys}
         try:
             if tune_partitions:
-                extracts = [source_path(self.source_dir, t) for t in SOURCE_TABLES]
-                extracts += [f"{self.source_dir.rstrip('/')}/{t}.csv" for t in SOURCE_TABLES]
+                extracts = [source_path(self.source_dir, t) for t in LOADED_TABLES]
+                extracts += [f"{self.source_dir.rstrip('/')}/{t}.csv" for t in LOADED_TABLES]
                 size_partitions(self.spark, input_bytes(self.spark, extracts))
             return self._run_steps(fail_on_assertions)
         finally:
@@ -101,7 +103,7 @@ class NightlyRun:
         spark = self.spark
         self.step("freshness", self.check_freshness)
         self.step("load", lambda: str(loader.raw_source_load(
-            spark, self.source_dir, self.lake, self.now, self.key)
+            spark, self.source_dir, self.lake, self.now, self.key, LOADED_TABLES)
             .agg(F.sum("rows_loaded")).first()[0]) + " rows")
         self.step("staging", lambda: ", ".join(sorted(staged_tables(self.src))))
         self.step("snapshot", lambda: str(snapshot_run(
@@ -126,11 +128,14 @@ class NightlyRun:
             return spark.read.parquet(version)
 
         def assertions() -> str:
+            optional = optional_tables(spark, self.source_dir)
+            if loader.read_raw(spark, self.lake, TRANSACTION_LOG) is not None:
+                optional[TRANSACTION_LOG] = self.src.staged("stg_fintech_transactions")
             report = quality.quality_report(
                 staged_tables(self.src), lake_tbl("customer_360", "fct_customer_health"),
                 lake_tbl("customer_360", "fct_customer_risk"),
                 lake_tbl("observability", "obs_row_counts"), lake_tbl("observability", "obs_null_rates"),
-                optional=optional_tables(self.spark, self.source_dir))
+                optional=optional)
             path = self._write(report.coalesce(1), "observability", "quality_report")
             failed = spark.read.parquet(path).where(F.col("status") == "fail").count()
             return f"{failed} failed"
