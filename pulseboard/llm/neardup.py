@@ -105,38 +105,50 @@ def families(classes: DataFrame) -> DataFrame:
     return connected_components(similar_pairs(pairs)).select(F.col("node").alias("class_id"), F.col("component").alias("family"))
 
 
+def overlaps_within(sets: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """How many values each two of the sets share, as a matrix."""
+    members = len(size)
+    order = np.argsort(sets, kind="stable")
+    value, row = sets[order], np.repeat(np.arange(members), size)[order]
+    start = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
+    times = np.diff(np.append(start, len(value)))
+    common = times > max(members // 10, 1)
+    # Pairs of a rarer value are counted one by one, those of common values by matrix products.
+    shared = np.zeros(members * members, np.float32)
+    at, step = np.flatnonzero(np.repeat(~common, times)), 1
+    while len(at):
+        at = at[at + step < len(value)]
+        at = at[value[at + step] == value[at]]
+        np.add.at(shared, row[at] * members + row[at + step], np.float32(1))
+        step += 1
+    shared = shared.reshape(members, members)
+    shared = shared + shared.T
+    start, times = start[common], times[common]
+    for first in range(0, len(start), 4096):
+        n = times[first:first + 4096]
+        column = np.repeat(np.arange(len(n)), n)
+        place = np.arange(len(column)) - np.repeat(np.cumsum(n) - n, n) + np.repeat(start[first:first + 4096], n)
+        has = np.zeros((members, len(n)), np.float32)
+        has[row[place], column] = 1
+        shared += has @ has.T
+    return shared
+
+
 def links_within(ids: np.ndarray, sets: np.ndarray, bounds: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that span the groups of sets with at least ``percent`` similarity."""
-    size, members = np.diff(bounds), len(ids)
-    retained = [sets[a:min(b, a + SKETCH)] for a, b in zip(bounds, bounds[1:])]
-    values, column, times = np.unique(np.concatenate(retained), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(members), [len(r) for r in retained])
-    common = times[column] > 1
-    names, column = np.unique(column[common], return_inverse=True)
-    overlap = np.zeros((members, members), np.float32)
-    for at in range(0, len(names), 4096):
-        part = (column >= at) & (column < at + 4096)
-        has = np.zeros((members, min(4096, len(names) - at)), np.float32)
-        has[row[common][part], column[part] - at] = 1
-        overlap += has @ has.T
-    kept = np.minimum(size, SKETCH)
-    guess = overlap / (kept[:, None] + kept[None, :] - overlap)
-    ratio = np.minimum(size[:, None], size[None, :]) * 100 >= percent * np.maximum(size[:, None], size[None, :])
-    a, b = np.nonzero(np.triu(ratio & (guess >= percent / 100 - 0.25), 1))
-    order = np.argsort(-guess[a, b], kind="stable")
-    a, b = a[order], b[order]
-    group, links = np.arange(members), []
-    while len(a):
-        for i, j in zip(a[:512], b[:512]):
-            if group[i] != group[j]:
-                x, y = sets[bounds[i]:bounds[i + 1]], sets[bounds[j]:bounds[j + 1]]
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                if 100 * both >= percent * (len(x) + len(y) - both):
-                    links.append((int(ids[i]), int(ids[j])))
-                    group[group == group[j]] = group[i]
-        a, b = a[512:], b[512:]
-        apart = group[a] != group[b]
-        a, b = a[apart], b[apart]
+    size = np.diff(bounds)
+    shared = overlaps_within(sets, size)
+    apart, links = np.ones(len(ids), bool), []
+    for first in range(len(ids)):
+        reached = [first] if apart[first] else []
+        apart[first] = False
+        while reached:
+            i = reached.pop()
+            both = shared[i].astype(np.int64)
+            near = np.flatnonzero(apart & (100 * both >= percent * (size[i] + size - both)))
+            links.extend((int(ids[i]), int(ids[j])) for j in near)
+            apart[near] = False
+            reached.extend(near)
     return links
 
 

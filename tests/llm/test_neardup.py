@@ -58,6 +58,15 @@ def test_large_family_is_compared_in_blocks(spark, monkeypatch):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute_force(rows, 4)
 
 
+def test_copies_with_text_added_are_linked(spark):
+    rng, rows = random.Random(4), []
+    for k in range(150):
+        base = [f"p{rng.randrange(10**6)}" for _ in range(200)]
+        rows += [(2 * k, " ".join(base)), (2 * k + 1, " ".join(base + [f"q{rng.randrange(10**6)}" for _ in range(49)]))]
+    got = neardup.near_duplicates(spark.createDataFrame(rows, DOCS), n=4).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute_force(rows, 4)
+
+
 def test_repeated_ids_and_empty_table(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "x y z"), (2, "x y z"), (None, None)]
     got = neardup.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
