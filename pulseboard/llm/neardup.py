@@ -1,13 +1,11 @@
-"""Near-duplicate groups by bottom-k sketches and exact Jaccard similarity.
+"""Near-duplicate groups by banded minimum hashes and exact Jaccard similarity.
 
 1. Every text becomes its set of word shingles; texts with equal sets form a
    class, and only classes are compared.
-2. A class retains its ``SKETCH`` smallest shingle hashes.  Inverted lists of
-   the retained values tell which classes overlap: each list's classes are
-   counted against the list's most typical one, never against each other.
-3. The sketch of the union estimates the similarity of these pairs; what stays
-   joins classes into families, far looser than the final threshold.
-4. Inside a family full shingle sets are compared, in blocks of bounded size.
+2. A set has ``BANDS`` keys of ``ROWS`` minimum hashes each.  Classes that share a
+   key belong to one family, whatever else is in it: of two sets that are 80 %
+   similar, 6 pairs in 100,000 share no key, and fewer the more similar they are.
+3. Inside a family full shingle sets are compared, in blocks of bounded size.
    Each block gives only the links that join something not yet joined.
 """
 
@@ -23,12 +21,10 @@ from pyspark.sql import functions as F
 from pulseboard.llm.bitfilter import bit_filter, passes
 from pulseboard.llm.components import connected_components
 from pulseboard.llm.storage import read_table, staged
-from pulseboard.llm.text import shingles, slices, words
+from pulseboard.llm.text import BASE, mixed, shingles, slices, words
 
-SKETCH = 64
-INDEXED = 32
-FAMILY_OVERLAP = 8
-FAMILY_SIMILARITY = 0.45
+BANDS, ROWS = 32, 6
+FACTORS = np.random.default_rng(11).integers(0, 1 << 31, BANDS * ROWS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 BLOCK = 1500
 
 
@@ -43,8 +39,22 @@ def shingle_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return runs[new], np.searchsorted(owner[new], np.arange(len(firsts)))
 
 
+def band_keys(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """``BANDS`` keys of each set that is not empty, one row per set."""
+    starts = bounds[:-1][np.diff(bounds) > 0]
+    short, product = (sets >> np.uint64(32)).astype(np.uint32), np.empty(len(sets), np.uint32)
+    least = np.empty((BANDS * ROWS, len(starts)), np.uint32)
+    if len(starts):
+        for k, factor in enumerate(FACTORS):
+            np.minimum.reduceat(np.multiply(short, factor, out=product), starts, out=least[k])
+    keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(starts), axis=1)
+    for k in range(ROWS):
+        keys = mixed(keys * np.uint64(BASE) + least[k::ROWS])
+    return keys.T
+
+
 def sketched(docs: DataFrame, n: int) -> DataFrame:
-    """doc_id, n_shingles, the set's identity (class_id) and its sketch; the text is dropped."""
+    """doc_id, n_shingles, the set's identity (class_id) and its band keys; the text is dropped."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets, bounds = shingle_sets(batch.column("text"), n)
@@ -52,57 +62,19 @@ def sketched(docs: DataFrame, n: int) -> DataFrame:
             np.cumsum(sets * (sets >> np.uint64(7) | np.uint64(1)), out=sums[1:])
             size = np.diff(bounds)
             identity = (sums[bounds[1:]] - sums[bounds[:-1]]).astype(np.int64)
-            kept = np.minimum(size, SKETCH)
-            places = np.repeat(bounds[:-1] - np.cumsum(kept) + kept, kept) + np.arange(kept.sum())
-            sketch = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(kept)), pa.int32()), pa.array(sets[places].view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(identity), sketch],
-                                             names=["doc_id", "n_shingles", "class_id", "sketch"])
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, class_id long, sketch array<long>")
-
-
-def union_estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Jaccard similarity from the smallest ``SKETCH`` values of each pair's union.
-    Rows are sketches, padded with the largest value."""
-    both = np.sort(np.concatenate([a, b], axis=1), axis=1)
-    twice = (both[:, 1:] == both[:, :-1]) & (both[:, 1:] != np.uint64(2**64 - 1))
-    distinct = np.arange(1, both.shape[1]) - np.cumsum(twice, axis=1)
-    present = (both != np.uint64(2**64 - 1)).sum(axis=1) - twice.sum(axis=1)
-    return (twice & (distinct < SKETCH)).sum(axis=1) / np.maximum(np.minimum(present, SKETCH), 1)
-
-
-def padded(sketches: pa.ListArray) -> np.ndarray:
-    sizes = np.diff(sketches.offsets.to_numpy())
-    out = np.full((len(sketches), SKETCH), 2**64 - 1, np.uint64)
-    out[np.arange(SKETCH) < sizes[:, None]] = sketches.flatten().to_numpy().view(np.uint64)
-    return out
-
-
-def similar_pairs(pairs: DataFrame) -> DataFrame:
-    """Keep (a, b) of rows (a, b, sketch_a, sketch_b) whose estimate makes them a family."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = union_estimate(padded(batch.column("sketch_a")), padded(batch.column("sketch_b"))) >= FAMILY_SIMILARITY
-            yield batch.select(["a", "b"]).filter(pa.array(near))
-    return pairs.select("a", "b", "sketch_a", "sketch_b").mapInArrow(run, "a long, b long")
+            ends = np.append(0, np.cumsum(np.where(size > 0, BANDS, 0)))
+            bands = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(band_keys(sets, bounds).ravel().view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(size, pa.int64()), pa.array(identity), bands],
+                                             names=["doc_id", "n_shingles", "class_id", "bands"])
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, class_id long, bands array<long>")
 
 
 def families(classes: DataFrame) -> DataFrame:
-    """(class_id, family) of classes that overlap others, from (class_id, sketch)."""
-    retained = classes.select("class_id", F.explode(F.slice("sketch", 1, INDEXED)).alias("value"))
-    shared = retained.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    listed = staged(retained.join(shared, "value"), "lists")
-    # A class whose retained values are widely shared is typical of its kind.
-    typical = listed.groupBy("class_id").agg(F.sum(F.log("n")).alias("weight"))
-    weighed = listed.join(typical, "class_id").select("value", "class_id", "weight")
-    centres = weighed.groupBy("value").agg(F.max(F.struct("weight", "class_id"))["class_id"].alias("centre"))
-    overlaps = (weighed.join(centres, "value").where("class_id <> centre")
-                .groupBy(F.col("class_id").alias("a"), F.col("centre").alias("b")).agg(F.count(F.lit(1)).alias("n")))
-    small = F.size("sketch_a") < SKETCH  # short texts retain fewer values
-    sketch = classes.select("class_id", "sketch")
-    pairs = (overlaps.join(sketch.select(F.col("class_id").alias("a"), F.col("sketch").alias("sketch_a")), "a")
-             .where((F.col("n") >= FAMILY_OVERLAP) | small)
-             .join(sketch.select(F.col("class_id").alias("b"), F.col("sketch").alias("sketch_b")), "b"))
-    return connected_components(similar_pairs(pairs)).select(F.col("node").alias("class_id"), F.col("component").alias("family"))
+    """(class_id, family) of classes that share a key with others, from (class_id, bands)."""
+    keys = classes.select("class_id", F.explode("bands").alias("key"))
+    centres = keys.groupBy("key").agg(F.min("class_id").alias("centre"), F.max("class_id").alias("last")).where("centre < last")
+    pairs = keys.join(centres, "key").where("class_id <> centre").select(F.col("class_id").alias("a"), F.col("centre").alias("b"))
+    return connected_components(pairs).select(F.col("node").alias("class_id"), F.col("component").alias("family"))
 
 
 def overlaps_within(sets: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -192,7 +164,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     """
     rows = staged(sketched(docs, n), "sketches")
     classes = staged(rows.where("n_shingles > 0").groupBy("class_id")
-                     .agg(F.min("doc_id").alias("first_id"), F.first("sketch").alias("sketch")), "classes")
+                     .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "classes")
     family = staged(families(classes).join(classes.select("class_id", "first_id"), "class_id"), "families")
     members = texts_of(docs, family).join(family, "first_id").dropDuplicates(["class_id"])
     groups = connected_components(exact_links(members, n, percent))

@@ -67,6 +67,18 @@ def test_copies_with_text_added_are_linked(spark):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute_force(rows, 4)
 
 
+def test_chains_of_revisions_stay_whole(spark):
+    rng, rows = random.Random(5), []
+    for _ in range(25):
+        text = [f"r{rng.randrange(10**6)}" for _ in range(600)]
+        for _ in range(20):
+            rows.append((len(rows), " ".join(text)))
+            at = rng.randrange(550)
+            text = text[:at] + [f"r{rng.randrange(10**6)}" for _ in range(48)] + text[at + 48:]
+    got = neardup.near_duplicates(spark.createDataFrame(rows, DOCS), n=4).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute_force(rows, 4)
+
+
 def test_repeated_ids_and_empty_table(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "x y z"), (2, "x y z"), (None, None)]
     got = neardup.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
