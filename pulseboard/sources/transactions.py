@@ -2,8 +2,8 @@
 
 The log arrives with the payment simulator's column names (``step, type,
 amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDest, oldbalanceDest,
-newbalanceDest, isFraud, isFlaggedFraud``).  The first ``n`` rows in log
-order are kept, renamed, numbered ``TXN-0000000001`` onwards without gaps,
+newbalanceDest, isFraud, isFlaggedFraud``).  The rows, or the first ``n`` in
+log order, are renamed, numbered ``TXN-0000000001`` onwards without gaps,
 stamped and written as the raw transaction table.
 """
 
@@ -92,9 +92,9 @@ def first_rows(spark: SparkSession, df: DataFrame, order: Sequence[Column], n: i
 
 
 def transaction_ingest(spark: SparkSession, log: DataFrame, order: Sequence[Column],
-                       now: dt.datetime, n: int = 100_000, leading_key: str | None = None) -> DataFrame:
-    """First ``n`` log rows as the raw transaction table (integer fraud flags kept)."""
-    first = first_rows(spark, log, order, n, "_pos", leading_key)
+                       now: dt.datetime, n: int | None = 100_000, leading_key: str | None = None) -> DataFrame:
+    """First ``n`` log rows, or all if ``n`` is None, as the raw transaction table (integer fraud flags kept)."""
+    first = sequence_ids(spark, log, order, "_pos") if n is None else first_rows(spark, log, order, n, "_pos", leading_key)
     renamed = first.withColumnsRenamed(LOG_COLUMNS)
     out = renamed.select(
         format_id("TXN-", "_pos", 10).alias("transaction_id"),
