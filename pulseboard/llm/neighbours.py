@@ -4,7 +4,9 @@ Centroids are learnt from a bounded sample and joined into a graph that every
 task keeps in memory.  A greedy walk over the graph finds a vector's nearest
 centroids; a vector joins the lists of all centroids about as near as the
 nearest, so vectors at a boundary are in several lists.  A query reads the lists
-that pass the same kind of distance-ratio test and compares exact distances.
+that pass the same kind of distance-ratio test, and further ones until they hold
+enough vectors, and compares exact distances.  A query that still has too few
+neighbours is compared with all vectors.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ BEAM = 48
 REPLICAS = 4
 STORE_RATIO = 1.10
 PROBE_RATIO = 1.35
+LEAST_HELD = 20  # stored entries that a query's lists hold at least, for each neighbour asked for
 BLOCK = 2048
 
 
@@ -112,16 +115,21 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def lists_of(vectors: DataFrame, graph: Graph, ratio: float, most: int) -> DataFrame:
-    """Rows (vec_id, embedding, place, list): the centroids within ``ratio`` of the nearest."""
-    shipped = vectors.sparkSession.sparkContext.broadcast(graph)
+def lists_of(vectors: DataFrame, graph: Graph, ratio: float, most: int, held: np.ndarray | None = None, least: int = 0) -> DataFrame:
+    """Rows (vec_id, embedding, list): the centroids within ``ratio`` of the nearest, and
+    the next ones until their lists, which have ``held`` entries each, hold ``least``."""
+    held = np.zeros(len(graph.centroids), np.int64) if held is None else held
+    shipped = vectors.sparkSession.sparkContext.broadcast((graph, held))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                ids, far = walk(shipped.value, matrix(part.column("embedding")))
-                chosen = np.isfinite(far) & (far <= far[:, :1] * ratio + 1e-12) & (np.arange(far.shape[1]) < most)
+                graph, held = shipped.value
+                ids, far = walk(graph, matrix(part.column("embedding")))
+                before = np.cumsum(held[ids], axis=1) - held[ids]
+                wanted = (far <= far[:, :1] * ratio + 1e-12) | (before < least)
+                chosen = np.isfinite(far) & wanted & (np.arange(far.shape[1]) < most)
                 row, place = np.nonzero(chosen)
                 out = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([out.column("vec_id"), out.column("embedding"), pa.array(ids[row, place], pa.int64())],
@@ -134,25 +142,46 @@ def nearest_in_block(table: pa.Table, k: int) -> pa.Table:
     query = table.column("is_query").to_numpy()
     ids, data = table.column("vec_id").to_numpy(), matrix(table.column("embedding"))
     asked, stored, names, base = ids[query], ids[~query], data[query], data[~query]
+    repeated = len(np.unique(stored)) < len(stored)
     out: tuple[list, list, list] = ([], [], [])
     for at in range(0, len(asked), 256):
         rough = squared(names[at:at + 256], base)
         for i, row in enumerate(rough, at):
             row[stored == asked[i]] = np.inf
-            if k < len(row):
+            if k < len(row) and not repeated:
                 limit = np.partition(row, k - 1)[k - 1]
                 close = np.flatnonzero(row <= limit + 1e-9 * (limit + (names[i] ** 2).sum() + 1e-300))
             else:
                 close = np.flatnonzero(row < np.inf)
             close = close[row[close] < np.inf]
             exact = np.sqrt(((base[close] - names[i]) ** 2).sum(1))
-            best = np.lexsort((stored[close], exact))[:k]
+            best = np.lexsort((stored[close], exact))
+            if repeated:  # an id counts once, at its smallest distance
+                best = best[np.sort(np.unique(stored[close][best], return_index=True)[1])]
+            best = best[:k]
             out[0].extend([asked[i]] * len(best))
             out[1].extend(stored[close][best])
             out[2].extend(exact[best])
     return pa.table({"query_id": pa.array(out[0], pa.int64()), "vec_id": pa.array(out[1], pa.int64()), "score": pa.array(out[2], pa.float64())})
 
 
+def searched(stored: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The k nearest stored vectors of each query among the lists it asks, from rows
+    (vec_id, embedding, list) of both."""
+    parts = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
+    blocks = parts(stored, "stored_parts").join(parts(asked, "asked_parts"), "list")
+    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    both = (stored.join(blocks, "list").select("list", own("stored_parts").alias("part"), every("asked_parts").alias("turn"),
+                                               F.lit(False).alias("is_query"), "vec_id", "embedding")
+            .unionByName(asked.join(blocks, "list").select("list", every("stored_parts").alias("part"), own("asked_parts").alias("turn"),
+                                                           F.lit(True).alias("is_query"), "vec_id", "embedding")))
+    found = both.groupBy("list", "part", "turn").applyInArrow(lambda t: nearest_in_block(t, k), "query_id long, vec_id long, score double")
+    closest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return closest.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """The k nearest other vectors of each query: query_id, rank, vec_id, score.
 
@@ -174,19 +203,18 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
         sample = points.select("embedding").limit(1).toArrow()
     graph = build_graph(matrix(sample.column("embedding")), max(1, min(total // LIST_SIZE, MOST_CENTROIDS, sample.num_rows // 4)))
     stored = staged(lists_of(points, graph, STORE_RATIO, REPLICAS), "postings")
-    asked = staged(lists_of(points.where(is_query), graph, PROBE_RATIO, BEAM), "probes")
-    parts = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
-    blocks = parts(stored, "stored_parts").join(parts(asked, "asked_parts"), "list")
-    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    both = (stored.join(blocks, "list").select("list", own("stored_parts").alias("part"), every("asked_parts").alias("turn"),
-                                               F.lit(False).alias("is_query"), "vec_id", "embedding")
-            .unionByName(asked.join(blocks, "list").select("list", every("stored_parts").alias("part"), own("asked_parts").alias("turn"),
-                                                           F.lit(True).alias("is_query"), "vec_id", "embedding")))
-    found = both.groupBy("list", "part", "turn").applyInArrow(lambda t: nearest_in_block(t, k), "query_id long, vec_id long, score double")
-    closest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return closest.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    counts = stored.groupBy("list").count().toArrow()
+    held = np.zeros(len(graph.centroids), np.int64)
+    held[counts.column("list").to_numpy()] = counts.column("count").to_numpy()
+    asked = staged(lists_of(points.where(is_query), graph, PROBE_RATIO, BEAM, held, LEAST_HELD * k), "probes")
+    found = staged(searched(stored, asked, k), "nearest")
+    complete = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = staged(points.where(is_query).join(complete, "vec_id", "left_anti"), "short")
+    if short.isEmpty():
+        return found
+    everywhere = F.lit(0).cast("long").alias("list")
+    again = searched(points.select("*", everywhere), short.select("*", everywhere), k)
+    return found.join(complete.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").select(found.columns).unionByName(again)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
