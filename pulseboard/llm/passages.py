@@ -1,4 +1,4 @@
-"""Remove passages that repeat across documents, by sorting suffixes block by block.
+"""Remove passages that repeat across documents, by fingerprints of a sample.
 
 A byte goes when it lies in a string of ``WIDTH`` bytes that also starts in a
 document with a smaller id.  Sorting every suffix of a corpus would cost many times
@@ -10,8 +10,8 @@ at the same place, which lets a sample stand for all suffixes around it.
 2. Sample suffixes are dealt into buckets by their key; each bucket is sorted on its
    own and tells which keys occur on several pages or documents.
 3. Around those keys, the text that their strings span is dealt into buckets the same
-   way.  There the strings themselves are ranked, which settles ties at full length
-   and finds the smallest document that has each string.
+   way.  There the strings are compared by the hash of their full length, which
+   finds the smallest document that has each string.
 4. The pages read the answers and cut their texts.
 """
 
