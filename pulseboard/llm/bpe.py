@@ -1,8 +1,9 @@
 """Byte-level BPE: texts to token ids and back.
 
 A word's parts stand in one array and, beside it, the rank of joining each part with
-the next.  The smallest rank is looked for again and again; its parts are joined and the
-two ranks next to them are refreshed.  Words of more than ``SHORT`` bytes keep the
+the next.  The smallest rank is looked for again and again; the boundary there goes and
+the two ranks beside it are refreshed.  Many words take these steps together, a row
+each.  Words of more than ``SHORT`` bytes keep the
 ranks in a heap instead, which gives the same tokens without a scan for each join.
 
 Ids are packed as little-endian unsigned 32-bit integers, the form that training data
@@ -11,6 +12,7 @@ is stored in.
 
 from __future__ import annotations
 
+import bisect
 import functools
 import heapq
 import json
@@ -18,7 +20,9 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from itertools import zip_longest
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +33,10 @@ from pulseboard.llm.text import slices
 from pulseboard.llm.tokens import PATTERN
 
 SHORT = 128
-CACHED = 400_000
-NEVER = 1 << 62
-WHITE = r" \t-\r\x85\xa0  -     　"
+CACHED = 300_000
+TOGETHER = 4096
+NEVER, NOTHING = np.uint64(1 << 62), np.uint64(0xFFFFFFFF)
+WHITE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # No pre-token holds white space after another character, so these stretches can be split on their own.
 STRETCH = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
@@ -57,32 +62,64 @@ class Vocabulary:
         for token, i in ids.items():
             if len(token) == 1:
                 self.byte_ids[letter[token]] = i
-        # (left, right) -> rank and joined token, both in one number that sorts by rank
-        self.joins = {}
-        for rank, (left, right) in enumerate(described["model"]["merges"]):
-            self.joins[ids[left] << 32 | ids[right]] = rank << 32 | ids[left + right]
-
-    def join(self, word: bytes) -> list[int]:
-        """Token ids of one pre-token."""
-        parts = [self.byte_ids[b] for b in word]
-        if len(parts) > SHORT:
-            return self.join_long(parts)
-        rank_of = self.joins.get
-        ranks = [rank_of(a << 32 | b, NEVER) for a, b in zip(parts, parts[1:])] + [NEVER]
-        while (least := min(ranks)) < NEVER:
-            i = ranks.index(least)
-            parts[i] = least & 0xFFFFFFFF
-            del parts[i + 1], ranks[i]
-            if i + 1 < len(parts):
-                ranks[i] = rank_of(parts[i] << 32 | parts[i + 1], NEVER)
-            if i:
-                ranks[i - 1] = rank_of(parts[i - 1] << 32 | parts[i], NEVER)
-        return parts
+        # (left, right) -> rank and joined token; each pair is one number
+        merges = [(ids[a] << 32 | ids[b], rank << 32 | ids[a + b]) for rank, (a, b) in enumerate(described["model"]["merges"])]
+        self.joins = dict(merges)
+        self.pairs, self.ranks = np.array(sorted(merges), np.uint64).T.copy()
+        self.letters = np.array(self.byte_ids, np.uint64)
+
+    def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left << np.uint64(32) | right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.ranks[at], NEVER)
+
+    def join(self, words: list[bytes]) -> list[bytes]:
+        """Packed token ids of pre-tokens.  Words of about one length share the arrays."""
+        packed = [b""] * len(words)
+        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        short = bisect.bisect_right(order, SHORT, key=lambda i: len(words[i]))
+        for start in range(0, short, TOGETHER):
+            some = order[start:min(start + TOGETHER, short)]
+            for i, ids in zip(some, self.join_short([words[i] for i in some])):
+                packed[i] = ids
+        for i in order[short:]:
+            packed[i] = np.array(self.join_long([self.byte_ids[b] for b in words[i]]), "<u4").tobytes()
+        return packed
+
+    def join_short(self, words: list[bytes]) -> list[bytes]:
+        width = len(words[-1]) + 1
+        sizes = np.array([len(w) for w in words])
+        column, place = np.arange(width), np.arange(len(words))
+        parts = self.letters[np.frombuffer(b"".join([w.ljust(width, b" ") for w in words]), np.uint8)].reshape(-1, width)
+        parts[column >= sizes[:, None]] = NOTHING
+        ranks = np.full(parts.shape, NEVER)
+        ranks[:, :-1] = self.rank_of(parts[:, :-1], parts[:, 1:])
+        done = np.empty(parts.shape, "<u4")
+        while len(place):
+            row, least = np.arange(len(place)), ranks.argmin(1)
+            joined = ranks[row, least]
+            going = joined < NEVER
+            if not going.all():
+                done[place[~going]] = parts[~going]
+                place, parts, ranks, least, joined = place[going], parts[going], ranks[going], least[going], joined[going]
+                row = row[:len(place)]
+            sizes[place] -= 1
+            # A boundary goes: what stands behind it moves up by one.
+            behind = column[:-1] > least[:, None]
+            parts[:, :-1] = np.where(behind, parts[:, 1:], parts[:, :-1])
+            ranks[:, :-1] = np.where(behind | (column[:-1] == least[:, None]), ranks[:, 1:], ranks[:, :-1])
+            parts[:, -1] = NOTHING
+            parts[row, least] = joined & NOTHING
+            ranks[row, least] = self.rank_of(parts[row, least], parts[row, np.minimum(least + 1, width - 1)])
+            inner = np.flatnonzero(least)
+            before = least[inner] - 1
+            ranks[inner, before] = self.rank_of(parts[inner, before], parts[inner, before + 1])
+        return [ids[:n].tobytes() for ids, n in zip(done, sizes)]
 
     def join_long(self, parts: list[int]) -> list[int]:
         rank_of, n = self.joins.get, len(parts)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        heap = [(rank, i) for i in range(n - 1) if (rank := rank_of(parts[i] << 32 | parts[i + 1], NEVER)) < NEVER]
+        heap = [(rank, i) for i in range(n - 1) if (rank := rank_of(parts[i] << 32 | parts[i + 1])) is not None]
         heapq.heapify(heap)
         while heap:
             rank, i = heapq.heappop(heap)
@@ -93,43 +130,44 @@ class Vocabulary:
             if after[j] < n:
                 before[after[j]] = i
             for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < n and (rank := rank_of(parts[a] << 32 | parts[b], NEVER)) < NEVER:
+                if a >= 0 and b < n and (rank := rank_of(parts[a] << 32 | parts[b])) is not None:
                     heapq.heappush(heap, (rank, a))
         return [p for p in parts if p >= 0]
 
 
-class Stretches(dict):
-    """Packed ids of stretches of text; short ones are remembered."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-        self.split = regex.compile(PATTERN)
-
-    def __missing__(self, stretch: str) -> bytes:
-        ids = [i for word in self.split.findall(stretch) for i in self.vocabulary.join(word.encode())]
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(stretch) <= SHORT:
-            if len(self) >= CACHED:
-                self.clear()
-            self[stretch] = packed
-        return packed
-
-
 class Encoder:
     """Encodes and decodes whole texts.  Where ``special`` is off, the strings of
     special tokens are ordinary text."""
 
     def __init__(self, source: str, special: bool = True):
         self.vocabulary = Vocabulary(source)
-        self.known = Stretches(self.vocabulary)
+        self.split = regex.compile(PATTERN)
+        self.known: dict[str, bytes] = {}  # packed ids of stretches and of words
         marks = self.vocabulary.special if special else {}
         self.marks = {text: struct.pack("<I", i) for text, i in marks.items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, sorted(marks, key=len, reverse=True))) + ")") if marks else None
 
-    def encode(self, text: str) -> bytes:
-        pieces = self.cut.split(text) if self.cut else [text]
-        return b"".join([self.marks[piece] if i % 2 else b"".join(map(self.known.__getitem__, STRETCH.findall(piece)))
-                         for i, piece in enumerate(pieces)])
+    def learn(self, stretches: set[str]) -> None:
+        """Add the packed ids of stretches to the known ones."""
+        split = {stretch: self.split.findall(stretch) for stretch in stretches}
+        words = [word for word in {word for found in split.values() for word in found} if word not in self.known]
+        self.known.update(zip(words, self.vocabulary.join([word.encode() for word in words])))
+        for stretch, found in split.items():
+            if len(found) > 1:
+                self.known[stretch] = b"".join(map(self.known.__getitem__, found))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text."""
+        if len(self.known) > CACHED:
+            self.known.clear()
+        pieces = [self.cut.split(text) if self.cut else [text] for text in texts]
+        found = [[STRETCH.findall(piece) for piece in text[::2]] for text in pieces]
+        said = set().union(*(piece for text in found for piece in text))
+        self.learn({stretch for stretch in said if stretch not in self.known})
+        ids = self.known.__getitem__
+        return [b"".join([part for piece, mark in zip_longest(text, marked[1::2])
+                          for part in (b"".join(map(ids, piece)), self.marks.get(mark, b""))])
+                for text, marked in zip(found, pieces)]
 
     def decode(self, packed: bytes) -> str:
         """The text of packed ids; bytes that are no UTF-8 become U+FFFD."""
@@ -159,7 +197,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, special: bool = True) -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(shipped.value, special).encode
         for batch in slices(batches):
-            ids = [encode(text.as_py() or "") for text in batch.column("text")]
+            ids = encode([text or "" for text in batch.column("text").to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()

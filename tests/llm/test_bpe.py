@@ -31,26 +31,26 @@ def test_equals_the_library(library, encoder):
     for _ in range(600):
         text = "".join(rng.choices(pieces, k=rng.choice([0, 1, 3, 60])))
         want = library.encode(text, add_special_tokens=False).ids
-        assert unpacked(encoder.encode(text)) == want
-        assert encoder.decode(encoder.encode(text)) == text == library.decode(want, skip_special_tokens=False)
+        assert unpacked(*encoder.encode([text])) == want
+        assert encoder.decode(*encoder.encode([text])) == text == library.decode(want, skip_special_tokens=False)
 
 
 def test_every_character_of_the_basic_plane(library, encoder):
     for start in range(0, 0x10000, 64):
         text = "".join(f"a{chr(c)} {chr(c)}{chr(c)}b" for c in range(start, start + 64) if not 0xD800 <= c < 0xE000)
-        assert unpacked(encoder.encode(text)) == library.encode(text, add_special_tokens=False).ids, hex(start)
+        assert unpacked(*encoder.encode([text])) == library.encode(text, add_special_tokens=False).ids, hex(start)
 
 
 def test_long_words_equal_short_ones(encoder):
     rng = random.Random(1)
     for size in (1, 2, 50, 128):
         word = "".join(rng.choices("aeinrst", k=size)).encode()
-        assert encoder.vocabulary.join(word) == encoder.vocabulary.join_long([encoder.vocabulary.byte_ids[b] for b in word])
+        assert unpacked(*encoder.vocabulary.join([word])) == encoder.vocabulary.join_long([encoder.vocabulary.byte_ids[b] for b in word])
 
 
 def test_very_long_texts(library, encoder):
     for text in ("ab" * 300_000, " " * 300_000 + "x", "the end. " * 60_000):
-        assert unpacked(encoder.encode(text)) == library.encode(text, add_special_tokens=False).ids
+        assert unpacked(*encoder.encode([text])) == library.encode(text, add_special_tokens=False).ids
 
 
 def test_ordinary_text_where_special_tokens_are_off(library):
@@ -59,7 +59,7 @@ def test_ordinary_text_where_special_tokens_are_off(library):
         want = library.encode("a<|endoftext|>b", add_special_tokens=False).ids
     finally:
         library.encode_special_tokens = False
-    assert unpacked(bpe.Encoder(bpe.read_vocabulary(), special=False).encode("a<|endoftext|>b")) == want
+    assert unpacked(bpe.Encoder(bpe.read_vocabulary(), special=False).encode(["a<|endoftext|>b"])[0]) == want
 
 
 def test_odd_rows(spark):
