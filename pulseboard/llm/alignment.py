@@ -2,8 +2,8 @@
 
 Both tokenizers encode the whole text.  Where both begin a token with a space at the same
 byte, the ends before it are shared, so the text falls apart into windows there.  The
-same few windows return again and again: each pair of id tuples is aligned once and
-remembered.  Inside a window the byte offsets where both end a token cut it into groups.
+same few windows return again and again: each pair of id tuples is aligned once a
+slice of texts and its alignment used wherever it stands.  Inside a window the byte offsets where both end a token cut it into groups.
 
 The last tokens of a group are linked.  As they end at the same byte, one's bytes end
 with the other's, so the two vocabularies alone say which links there can be
@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from pulseboard.llm.bpe import Encoder, Vocabulary, read_vocabulary
 from pulseboard.llm.storage import read_table, staged
-from pulseboard.llm.text import slices
+from pulseboard.llm.text import BASE, Hashes, mixed, slices
 
-REMEMBERED = 300_000
-LONG = 64
+SLICE = 2 << 20
+DIGITS = 6
 
 
 def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
@@ -43,6 +43,12 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges [start, end), one range after another."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 class Side:
     """What aligning needs to know of a vocabulary: bytes, sizes, leading spaces."""
 
@@ -74,47 +80,70 @@ class Aligner:
         self.a = Side([known[i] for i in range(len(known))])
         self.b = Side(piece_bytes(self.pieces))
         self.pairs = possible_pairs(self.a.bytes, self.b.bytes)
-        self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
-
-    def window(self, key: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        """Groups in writing and packed link numbers of one window."""
-        a, b = (np.frombuffer(ids, "<u4").astype(np.int64) for ids in key)
+        ids = [b"%d" % i for i in range(max(len(known), len(self.b.bytes)))]
+        self.digits = np.array([len(i) for i in ids])
+        self.shown = np.frombuffer(b"".join([i.ljust(DIGITS) for i in ids]), np.uint8).reshape(-1, DIGITS)
+
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
+        """Packed ids of A and B; none for texts that B does not encode byte by byte
+        (A always does)."""
+        a, b, known = self.encoder.encode([" " + t for t in texts]), [], self.b.bytes.__getitem__
+        for i, (text, ids) in enumerate(zip(texts, self.pieces.encode(texts, num_threads=1))):
+            true = text and b"".join(map(known, ids)) == (" " + text).encode()
+            b.append(np.array(ids, "<u4").tobytes() if true else b"")
+            a[i] = a[i] if true else b""
+        return a, b
+
+    def align_windows(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Groups of windows that stand one after another.
+
+        Returns the last A token and the last B token of each group, the groups in
+        writing (each ends with ``;``) and where each ends there.
+        """
         a_ends, b_ends = np.cumsum(self.a.sizes[a]), np.cumsum(self.b.sizes[b])
         shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        a_cuts, b_cuts = np.searchsorted(a_ends, shared) + 1, np.searchsorted(b_ends, shared) + 1
-        a_ids, b_ids, groups, i, j = list(map(str, a.tolist())), list(map(str, b.tolist())), [], 0, 0
-        for k, m in zip(a_cuts.tolist(), b_cuts.tolist()):
-            groups.append(",".join(a_ids[i:k]) + "|" + ",".join(b_ids[j:m]))
-            i, j = k, m
-        links = np.searchsorted(self.pairs, a[a_cuts - 1] << 32 | b[b_cuts - 1]).astype("<u4").tobytes()
-        found = ";".join(groups), links
-        if len(key[0]) <= 4 * LONG:
-            self.windows[key] = found
-        return found
+        a_last, b_last = np.searchsorted(a_ends, shared), np.searchsorted(b_ends, shared)
+        # A group's A tokens come first, so each token moves up by the other side's before it.
+        a_place = np.arange(len(a)) + np.append(0, b_last + 1)[np.searchsorted(shared, a_ends)]
+        b_place = np.arange(len(b)) + (a_last + 1)[np.searchsorted(shared, b_ends)]
+        token = np.empty(len(a) + len(b), np.int64)
+        token[a_place], token[b_place] = a, b
+        letters, size = np.empty((len(token), DIGITS + 1), np.uint8), self.digits[token]
+        letters[:, :-1], mark = self.shown[token], np.full(len(token), ord(","), np.uint8)
+        mark[a_place[a_last]], mark[b_place[b_last]] = ord("|"), ord(";")
+        letters[np.arange(len(token)), size] = mark
+        ends = np.cumsum(size + 1)[b_place[b_last]]
+        return a_last, b_last, letters[np.arange(DIGITS + 1) <= size[:, None]], ends
 
     def align(self, texts: list[str]) -> list[tuple[int, int, str, bytes]]:
         """For each text: numbers of A and B tokens, groups, and packed link numbers."""
-        if len(self.windows) > REMEMBERED:
-            self.windows.clear()
-        return [self.align_one(text, a, np.array(b, "<u4")) if text else (0, 0, "", b"") for text, a, b in
-                zip(texts, self.encoder.encode([" " + text for text in texts]), self.pieces.encode(texts, num_threads=1))]
-
-    def align_one(self, text: str, a_ids: bytes, b: np.ndarray) -> tuple[int, int, str, bytes]:
-        a, b_ids = np.frombuffer(a_ids, "<u4"), b.tobytes()
-        if b"".join(map(self.b.bytes.__getitem__, b.tolist())) != (" " + text).encode():
-            return 0, 0, "", b""  # B changed the text, so offsets do not compare (A never does)
+        a_ids, b_ids = self.encode(texts)
+        a, b = (np.frombuffer(b"".join(ids), "<u4").astype(np.int64) for ids in (a_ids, b_ids))
         a_starts, b_starts = (np.cumsum(side.sizes[ids]) - side.sizes[ids] for side, ids in ((self.a, a), (self.b, b)))
         anchors = np.intersect1d(a_starts[self.a.spaced[a]], b_starts[self.b.spaced[b]], assume_unique=True)
-        i, j = ((np.searchsorted(starts, anchors) * 4).tolist() for starts in (a_starts, b_starts))
-        keys = [(a_ids[p:q], b_ids[r:s]) for p, q, r, s in zip(i, i[1:] + [len(a_ids)], j, j[1:] + [len(b_ids)])]
-        known = self.windows.get
-        groups, links = zip(*[known(key) or self.window(key) for key in keys])
-        return len(a), len(b), ";".join(groups), b"".join(links)
+        # Windows as ranges of tokens; equal pairs of ranges are one window.
+        i, j = np.append(np.searchsorted(a_starts, anchors), len(a)), np.append(np.searchsorted(b_starts, anchors), len(b))
+        key = mixed(Hashes(a).of(i[:-1], i[1:])) + mixed(Hashes(b).of(j[:-1], j[1:]) + np.uint64(BASE))
+        _, first, window = np.unique(key, return_index=True, return_inverse=True)
+        a_some, b_some = a[ranges(i[first], i[first + 1])], b[ranges(j[first], j[first + 1])]
+        a_last, b_last, written, ends = self.align_windows(a_some, b_some)
+        links = np.searchsorted(self.pairs, a_some[a_last] << 32 | b_some[b_last]).astype("<u4").tobytes()
+        edges = np.searchsorted(a_last, np.append(0, np.cumsum(i[first + 1] - i[first])))  # groups before each window
+        cuts, edges, written = np.append(0, ends)[edges].tolist(), edges.tolist(), written.tobytes()
+        groups = [written[p:q] for p, q in zip(cuts, cuts[1:])]
+        linked = [links[4 * p:4 * q] for p, q in zip(edges, edges[1:])]
+        sizes = [len(ids) // 4 for ids in a_ids], [len(ids) // 4 for ids in b_ids]
+        bounds = np.searchsorted(i[:-1], np.append(0, np.cumsum(sizes[0]))).tolist()
+        out, window = [], window.tolist()
+        for n_a, n_b, p, q in zip(*sizes, bounds, bounds[1:]):
+            own = window[p:q]
+            out.append((n_a, n_b, b"".join(map(groups.__getitem__, own))[:-1].decode(), b"".join(map(linked.__getitem__, own))))
+        return out
 
 
 @functools.lru_cache(maxsize=1)
 def aligner(vocabulary: str, model: bytes) -> Aligner:
-    """One aligner a process, so that what it remembers serves all tasks."""
+    """One aligner a process, so that what its encoder remembers serves all tasks."""
     return Aligner(vocabulary, model)
 
 
@@ -130,7 +159,7 @@ def align_texts(docs: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = aligner(*shipped.value).align
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE):
             found = align([text or "" for text in batch.column("text").to_pylist()])
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*found), kinds)],
