@@ -115,6 +115,16 @@ def safe_percent(part: ColumnOrName, total: ColumnOrName, scale: int = 2) -> Col
     return F.round(pct, scale).cast(f"decimal(5,{scale})")
 
 
+def plain_text(c: ColumnOrName) -> Column:
+    """Text for comparing without regard to case and outer white space."""
+    return F.lower(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+
+
+def cents(c: ColumnOrName) -> Column:
+    """Money rounded half up to two places, exact from there on."""
+    return _col(c).cast("decimal(18,2)")
+
+
 def int_flag(c: ColumnOrName) -> Column:
     """0/1 integer flag to boolean by ``= 1``; other numbers are false, NULL stays NULL."""
     return _col(c) == F.lit(1)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.operators import monitors, quality, reports, rules, sketches, validation
-from pulseboard.operators import history
+from pulseboard.operators import billing, groups, history, lending, money_trail, timeline
 from pulseboard.plans.context import NOW, Sources
 from pulseboard.runtime import lake_root, new_run_id, path_exists
 from pulseboard.schemas import NAMESPACES, RAW_SCHEMAS, SOURCE_TABLES
@@ -430,3 +430,58 @@ def saas_customer_health(spark: SparkSession, source_dir: str) -> DataFrame:
 def fintech_customer_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """The credit risk mart as a lazy model (nothing written)."""
     return Sources(spark, source_dir).risk()
+
+
+# Investigations and curves -----------------------------------------------------
+
+def fraud_money_trail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every transaction that passes on stolen money, with its distance from the fraud."""
+    return money_trail.money_trail(Sources(spark, source_dir).raw("fin_transactions"))
+
+
+def customer_group_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SaaS customers that belong together because they share contact people."""
+    src = Sources(spark, source_dir)
+    return groups.customer_groups(src.raw("saas_customers"), src.raw("saas_contacts"))
+
+
+def customer_event_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each SaaS customer's full history in time order."""
+    src = Sources(spark, source_dir)
+    return timeline.numbered_events(timeline.events({t: src.raw(t) for t in timeline.EVENTS}))
+
+
+def invoice_payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoices matched with their payments, and what does not match."""
+    src = Sources(spark, source_dir)
+    return billing.reconcile(src.raw("saas_invoices"), src.raw("payments"), src.as_of)
+
+
+def cohort_revenue_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers and revenue that remain of each month's new customers."""
+    src = Sources(spark, source_dir)
+    return billing.revenue_retention(src.raw("saas_customers"), src.as_of)
+
+
+def loan_vintage_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of loans with a missed instalment by quarter and months on the books."""
+    src = Sources(spark, source_dir)
+    return lending.vintage_curves(src.raw("fin_loans"), src.raw("fin_repayments"), src.as_of)
+
+
+def fraud_loss_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What fraud took per day and payment type, and what the warning flag caught."""
+    return lending.fraud_losses(Sources(spark, source_dir).raw("fin_transactions"))
+
+
+def arrears_roll_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How loans move between stages of arrears from one month end to the next."""
+    src = Sources(spark, source_dir)
+    return lending.roll_rates(src.raw("fin_loans"), src.raw("fin_repayments"), src.as_of)
+
+
+def daily_volume_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a source delivered far fewer or far more records than usual."""
+    src = Sources(spark, source_dir)
+    volumes = monitors.daily_volumes({t: src.raw(t) for t in monitors.DAILY_TABLES})
+    return replace_table(spark, volumes.coalesce(1), table_path(lake_root(spark, source_dir), "observability", "daily_volumes"))

@@ -13,7 +13,7 @@ import hashlib
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Defaults for scoring runs: adaptive execution re-plans joins and coalesces
 # small shuffle partitions at runtime, and skewed joins are split.
@@ -69,6 +69,17 @@ def shared_folder(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared folder and read it back.
+
+    Rounds of an iterative job start from such tables: a lost executor costs a
+    re-read instead of all rounds before.
+    """
+    path = f"{shared_folder(df.sparkSession)}/pulseboard_scratch/{name}/{new_run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def lake_root(spark: SparkSession, source_dir: str) -> str:
     """Folder holding the raw, staging, mart and monitor tables derived from
     one set of source extracts."""
@@ -109,6 +120,24 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """``path`` itself if it is a file, or the data files in that folder."""
+    fs, hpath = _fs(spark, path)
+    return sorted(str(st.getPath().toString()) for st in fs.listStatus(hpath)
+                  if st.isFile() and not st.getPath().getName().startswith(("_", ".")))
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """A text file's first line; the rest is not read."""
+    fs, hpath = _fs(spark, path)
+    java = spark.sparkContext._jvm.java
+    stream = fs.open(hpath)
+    try:
+        return java.io.BufferedReader(java.io.InputStreamReader(stream, java.nio.charset.StandardCharsets.UTF_8)).readLine() or ""
+    finally:
+        stream.close()
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file (overwriting); used for step markers."""
     fs, hpath = _fs(spark, path)

@@ -2,16 +2,21 @@
 
 CSV is the exchange format of the source systems.  Ingest reads every field
 as text and casts by column *name* (not position), so a file whose columns
-come in another order still lands in the right columns; bad values fail the
-job (``FAILFAST`` plus ANSI casts).
+come in another order still lands in the right columns, also where the files
+of one delivery differ; bad values fail the job (``FAILFAST`` plus ANSI casts).
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulseboard.runtime import first_line, list_files, run_concurrently
+
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "encoding": "UTF-8", "multiLine": "true",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -23,28 +28,44 @@ def csv_export(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
     return path
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files of a CSV folder, those with the same header together.  Empty files,
+    which have no header, are left out."""
+    files = list_files(spark, path)
+    headers = run_concurrently([lambda f=f: first_line(spark, f) for f in files], max_workers=16)
+    found = defaultdict(list)
+    for header, file in zip(headers, files):
+        if header.strip("\ufeff\r "):
+            found[header.strip("\ufeff\r ")].append(file)
+    return list(found.values())
+
+
 def csv_ingest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV folder and cast each declared column by name.
+    """Read a headed CSV file or folder and cast each declared column by name.
 
-    Fields are read as text first; an empty field reads as NULL.  Text may hold
-    line breaks inside quotes, so a file is not split: write many moderate ones.
-    All files of a folder must have the same header; another one fails the read.
+    Each file is read by its own header, so the files of a folder may order their
+    columns differently; a column that a file lacks is NULL there.  Fields are read as
+    text first; an empty field reads as NULL.  Text may hold line breaks inside quotes,
+    so a file is not split: write many moderate ones.
     """
+    parts = [_read_alike(spark, files, schema) for files in files_by_header(spark, path)]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+
+
+def _read_alike(spark: SparkSession, files: list[str], schema: T.StructType) -> DataFrame:
+    """Read files that share a header."""
     reader = spark.read.options(**CSV_OPTIONS).option("mode", "FAILFAST")
-    header = reader.option("enforceSchema", "false").schema(reader.csv(path).schema).csv(path)
-    present = set(header.columns)
-    cols = []
-    for field in schema.fields:
-        if field.name in present:
-            c = F.col(f"`{field.name}`")
-            if isinstance(field.dataType, T.BooleanType):
-                c = F.lower(c).cast("boolean")
-            elif not isinstance(field.dataType, T.StringType):
-                c = c.cast(field.dataType)
-            cols.append(c.alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return header.select(*cols)
+    rows = reader.option("enforceSchema", "false").schema(reader.csv(files[0]).schema).csv(files)
+    present = set(rows.columns)
+
+    def declared(field: T.StructField):
+        if field.name not in present:
+            return F.lit(None).cast(field.dataType)
+        text = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.BooleanType):
+            text = F.lower(text)
+        return text.cast(field.dataType)
+    return rows.select(*[declared(f).alias(f.name) for f in schema.fields])
 
 
 # The SaaS customer table as it reads back from CSV: empty text becomes NULL.

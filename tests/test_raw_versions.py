@@ -56,10 +56,11 @@ def test_csv_text_with_line_breaks_reloads(spark, tmp_path):
     assert sorted(map(tuple, csv_io.csv_ingest(spark, f"{tmp_path}/notes.csv", df.schema).collect())) == [("a", 'one\ntwo "three"'), ("b", None)]
 
 
-def test_csv_files_in_another_column_order_are_refused(spark, tmp_path):
+def test_csv_files_are_read_by_their_own_headers(spark, tmp_path):
+    # Made-up deliveries: columns in another order, one column missing, an empty file.
     (tmp_path / "t.csv").mkdir()
-    (tmp_path / "t.csv" / "1.csv").write_text("id,note\na,x\n")
-    (tmp_path / "t.csv" / "2.csv").write_text("note,id\ny,b\n")
-    schema = spark.createDataFrame([], "id string, note string").schema
-    with pytest.raises(Exception, match="header|HEADER"):
-        csv_io.csv_ingest(spark, f"{tmp_path}/t.csv", schema).collect()
+    for name, text in (("1", "id,note,n\na,x,1\n"), ("2", '"n","note","id"\n2,"y\nid,note,n",b\n'), ("3", "note,id\n  z\\ ,c\n"), ("4", "")):
+        (tmp_path / "t.csv" / f"{name}.csv").write_text(text)
+    schema = spark.createDataFrame([], "id string, note string, n long").schema
+    got = csv_io.csv_ingest(spark, f"{tmp_path}/t.csv", schema).collect()
+    assert sorted(map(tuple, got)) == [("a", "x", 1), ("b", "y\nid,note,n", 2), ("c", "  z\\ ", None)]
