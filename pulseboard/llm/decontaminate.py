@@ -120,12 +120,13 @@ def contamination(docs: DataFrame, items: DataFrame, coverage: float = COVERAGE)
     """
     known = staged(seed_table(items), "items")
     found = staged(suspects(docs, bit_filter(known.select(F.explode("seeds").alias("seed")), "seed")), "suspects")
-    asked = known.select("item_id", F.size("words").alias("n_words"), F.explode(F.array_distinct("seeds")).alias("seed"))
-    # A tile of SEED words has one seed and longer tiles have more, so fewer seeds than
-    # this cannot cover enough; half of it leaves room for seeds an item repeats.
+    asked = (known.select("item_id", F.size("words").alias("n_words"), F.explode("seeds").alias("seed"))
+             .groupBy("item_id", "n_words", "seed").agg(F.count(F.lit(1)).alias("times")))
+    # A tile of SEED words has one seed and longer tiles have more, so an item of which
+    # fewer places begin a seed of the document cannot be covered enough.
     pairs = (found.select("doc_id", F.explode("seeds").alias("seed")).join(asked, "seed")
-             .groupBy("doc_id", "item_id").agg(F.count(F.lit(1)).alias("n"), F.min("n_words").alias("n_words"))
-             .where(F.col("n") * SEED * 2 >= F.col("n_words") * coverage))
+             .groupBy("doc_id", "item_id").agg(F.sum("times").alias("places"), F.min("n_words").alias("n_words"))
+             .where(F.col("places") * SEED >= F.col("n_words") * coverage))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,11 +7,11 @@ bytes is the prediction.  Case is ignored: capitals say little about language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ DOCS_PER_LANGUAGE = 64
 DICTIONARY_BYTES = 64 << 10
 PIECE_BYTES = 1024
 LEVEL = 6
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def language_dictionaries(labelled: DataFrame) -> dict[str, bytes]:

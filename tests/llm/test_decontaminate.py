@@ -60,3 +60,14 @@ def test_odd_rows(spark):
     got = dc.contamination(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
     assert sorted((r.doc_id or 0, r.item_id, r.n_covered) for r in got) == [(1, 1, 2), (5, 4, 5)]
     assert dc.contamination(spark.createDataFrame([], DOCS), spark.createDataFrame([], ITEMS)).count() == 0
+
+
+def test_items_that_repeat_themselves(spark):
+    rng = random.Random(2)
+    refrain, row = "sing it once again with me now".split(), "| 0 | 0 | 0 |".split()
+    items = [(1, ["no"] * 40), (2, (refrain + ["la"]) * 4), (3, row * 6), (4, refrain + rng.choices("abcdefg", k=30))]
+    docs = [(1, ["x"] + ["no"] * 40), (2, ["no"] * 21), (3, ["no"] * 19 + ["x"]), (4, refrain * 3 + ["la"]), (5, row * 3 + ["y"] + row), (6, refrain)]
+    want = [(d, i, n) for d, words in docs for i, item in items if 2 * (n := greedy_tiles(item, words, 5)) >= len(item)]
+    got = dc.contamination(spark.createDataFrame([(d, " ".join(w)) for d, w in docs], DOCS),
+                           spark.createDataFrame([(i, " ".join(w)) for i, w in items], ITEMS)).collect()
+    assert sorted((r.doc_id, r.item_id, r.n_covered) for r in got) == want and (1, 1, 40) in want
