@@ -149,12 +149,15 @@ class Encoder:
 
     def learn(self, stretches: set[str]) -> None:
         """Add the packed ids of stretches to the known ones."""
-        split = {stretch: self.split.findall(stretch) for stretch in stretches}
-        words = [word for word in {word for found in split.values() for word in found} if word not in self.known]
+        # Letters behind one space or none are a single word; most stretches are.
+        whole = {stretch for stretch in stretches if stretch.removeprefix(" ").isalpha()}
+        split = {stretch: self.split.findall(stretch) for stretch in stretches - whole}
+        whole.update(*split.values())
+        words = [word for word in whole if word not in self.known]
         self.known.update(zip(words, self.vocabulary.join([word.encode() for word in words])))
         for stretch, found in split.items():
             if len(found) > 1:
-                self.known[stretch] = b"".join(map(self.known.__getitem__, found))
+                self.known[stretch] = b"".join([self.known[word] for word in found])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
