@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from pulseboard.llm import neardup
 
 DOCS = "doc_id long, text string"
@@ -84,3 +86,24 @@ def test_repeated_ids_and_empty_table(spark):
     got = neardup.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (1, 1), (1, 1), (1, 1), (2, 1)]
     assert neardup.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_rows_are_compared_by_text_and_not_by_id(spark):
+    rng = random.Random(6)
+    long, other = ([f"v{rng.randrange(10**6)}" for _ in range(300)] for _ in range(2))
+    rows = [(1, " ".join(other)), (1, " ".join(long)), (5, " ".join(long + ["end"])), (None, " ".join(other[2:])), (7, " ".join(other[1:]))]
+    df = spark.createDataFrame([(*r, "x", 1) for r in rows], DOCS + ", class_id string, family long")
+    got = neardup.near_duplicates(df).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, 1), (1, 1), (1, 1), (5, 1), (7, 1)]
+
+
+def test_small_sets_always_meet_in_a_list():
+    rng = np.random.default_rng(7)
+    for union in range(5, neardup.RETAINED + 1):
+        for _ in range(40):
+            values = np.sort(rng.integers(0, 1 << 63, union).astype(np.uint64))
+            apart = rng.permutation(union)[:union // 5]
+            half = rng.integers(0, len(apart) + 1)
+            a, b = np.delete(values, apart[:half]), np.delete(values, apart[half:])
+            keys, ends = neardup.list_keys(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]))
+            assert set(keys[:ends[1]]) & set(keys[ends[1]:])
