@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.llm.folds import fold
-from pulseboard.llm.storage import read_table
+from pulseboard.llm.storage import read_table, staged
 from pulseboard.llm.text import text_bytes
 
 STEP, BLOCKS, WIDTH, FILTERS = 4, 3, 8, 32
-PART_BYTES = 1 << 16
+PART_BLOCKS = 1 << 14
 SAMPLE_PER_LABEL = 1500
 SAMPLE_TEXT_BYTES = 16_384
 Model = dict[str, np.ndarray]
@@ -45,9 +45,10 @@ def responses(model: Model, blocks: np.ndarray) -> np.ndarray:
 def pooled(model: Model, data: np.ndarray) -> np.ndarray:
     """Each filter's strongest response over the whole text (0 at least)."""
     best = np.zeros(FILTERS, np.float32)
-    for at in range(0, len(data), PART_BYTES):  # parts overlap by a filter's length
-        blocks = blocks_of(data[max(at - (BLOCKS - 1) * STEP, 0):at + PART_BYTES])
-        np.maximum(best, responses(model, blocks).max(axis=0) + model["shift"], out=best)
+    blocks = blocks_of(data)
+    for at in range(0, len(blocks) - BLOCKS + 1, PART_BLOCKS):  # a part's last windows reach into the next part
+        seen = blocks[at:at + PART_BLOCKS + BLOCKS - 1]
+        np.maximum(best, responses(model, seen).max(axis=0) + model["shift"], out=best)
     return best
 
 
@@ -97,22 +98,23 @@ def train(texts: list[bytes], labels: np.ndarray, weights: np.ndarray, epochs: i
 def fit_quality(docs: DataFrame, labels: DataFrame) -> Model | None:
     """Learn from a bounded sample of labelled documents.
 
-    ``SAMPLE_PER_LABEL`` documents of each label are taken by hash; of those
-    only texts of up to ``SAMPLE_TEXT_BYTES`` bytes are used.  Rows are weighted
+    Of the documents with up to ``SAMPLE_TEXT_BYTES`` bytes of text,
+    ``SAMPLE_PER_LABEL`` of each label are taken by hash.  Rows are weighted
     so that the sample stands for the labels' true shares.  A document with
     several labels counts with the lowest.  None if no label is known.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     shares = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
     by_hash = F.xxhash64("doc_id")
+    short = docs.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
+    known = staged(known.join(short.select("doc_id"), "doc_id", "left_semi"), "labelled")
     sample = None
     for quality in sorted(shares):
         part = known.where(F.col("quality") == quality).orderBy(by_hash, "doc_id").limit(SAMPLE_PER_LABEL)
         sample = part if sample is None else sample.unionByName(part)
     if sample is None:
         return None
-    rows = (docs.select("doc_id", "text").where(F.octet_length("text") <= SAMPLE_TEXT_BYTES)
-            .join(F.broadcast(sample), "doc_id").collect())
+    rows = short.select("doc_id", "text").join(F.broadcast(sample), "doc_id").collect()
     if not rows:
         return None
     rows.sort(key=lambda r: (r.doc_id, r.text))
@@ -121,9 +123,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> Model | None:
     weights = np.array([shares[int(q)] / counts[int(q)] for q in y])
     texts, weights = [r.text.encode() for r in rows], weights / weights.mean()
     # An excerpt of a good text is good too: teaches that short does not mean bad.
-    short = [i for i in range(0, len(texts), 4) if y[i] == 1]
-    texts += [texts[i][:20 + i % 180] for i in short]
-    return train(texts, np.append(y, y[short]), np.append(weights, weights[short] / 4).astype(np.float32))
+    cut = [i for i in range(0, len(texts), 4) if y[i] == 1]
+    texts += [texts[i][:20 + i % 180] for i in cut]
+    return train(texts, np.append(y, y[cut]), np.append(weights, weights[cut] / 4).astype(np.float32))
 
 
 def score_quality(docs: DataFrame, model: Model | None) -> DataFrame:

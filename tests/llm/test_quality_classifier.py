@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from pulseboard.llm import quality
 
 
@@ -15,6 +17,18 @@ def test_held_out_documents_are_ranked_by_quality(spark, sf001):
     assert all(r.predicted == (r.score >= 0.3) for r in rows)
 
 
+def test_parts_of_a_long_text_answer_as_the_whole(monkeypatch):
+    rng = np.random.default_rng(1)
+    model = {"embed": rng.standard_normal((256, quality.WIDTH)), "shift": rng.standard_normal(quality.FILTERS),
+             "filters": rng.standard_normal((quality.STEP * quality.WIDTH, quality.BLOCKS * quality.FILTERS))}
+    for length in (0, 1, 63, 64, 65, 1000):
+        data = rng.integers(1, 256, length).astype(np.uint8)
+        whole = quality.pooled(model, data)
+        monkeypatch.setattr(quality, "PART_BLOCKS", 5)
+        assert np.allclose(quality.pooled(model, data), whole, atol=1e-4)
+        monkeypatch.undo()
+
+
 def test_odd_rows(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     model = quality.fit_quality(docs, labels)
