@@ -25,9 +25,13 @@ def good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of every near-duplicate group; repeated rows count once."""
-    kept = neardup.near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    """Keep the first document of every near-duplicate group; repeated rows count once.
+    Documents without an id come last in a group, in the order of a hash of their text."""
+    last = F.xxhash64("text").bitwiseAND((1 << 62) - 1).bitwiseOR(F.lit(1 << 62))
+    named = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", last).alias("name"), F.crc32(F.coalesce("text", F.lit(""))).alias("crc"))
+    groups = neardup.near_duplicates(named.select(F.col("name").alias("doc_id"), F.col("row.text").alias("text")))
+    kept = groups.where("kept").select(F.col("doc_id").alias("name"), F.col("text_crc").alias("crc")).distinct()
+    return named.join(kept, ["name", "crc"], "left_semi").select("row.*").dropDuplicates(["doc_id", "text"])
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,9 +47,11 @@ def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold benchmark items."""
-    found = decontaminate.contamination(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold benchmark items.  Texts are named by their hash, so that
+    documents without an id, or with another's, are judged by their own text."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = decontaminate.contamination(texts, read_table(spark, folder, "benchmark")).select(F.col("doc_id").alias("hash")).distinct()
+    return docs.join(found, F.xxhash64(docs["text"]) == found["hash"], "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
