@@ -40,6 +40,21 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert mix and all(r.taken > 0 for r in mix.values())
 
 
+def test_documents_without_an_id_are_judged_by_their_text(spark, tmp_path):
+    corpus(tmp_path, spark)
+    item = spark.read.parquet(f"{tmp_path}/benchmark.parquet").where("item_id = 1").first().text
+    rng = random.Random(9)
+    plain, copied = (" ".join(rng.choices([f"k{i}" for i in range(500)], k=80)) for _ in range(2))
+    texts = [(None, plain), (None, plain), (None, copied), (8, copied + " more"), (9, item), (None, "so " + item), (9, "another text")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t), "x") for i, t in texts], DOCS + ", hash string")
+    single = corpus_pipeline.one_of_each(spark, docs, str(tmp_path))
+    assert single.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in single.collect()) == sorted([(0, plain), (8, copied + " more"), (9, item), (9, "another text")])
+    clean = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path))
+    assert clean.columns == docs.columns
+    assert sorted(r.text for r in clean.collect()) == sorted([plain, plain, copied, copied + " more", "another text"])
+
+
 def test_empty_documents(spark, tmp_path):
     corpus(tmp_path, spark)
     docs = spark.createDataFrame([], DOCS)
