@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from pulseboard.operators import monitors, quality
 from pulseboard.operators.history import snapshot_run
+from pulseboard.operators.staging import stage
 from pulseboard.plans.context import Sources
-from pulseboard.plans.jobs import optional_tables, staged_tables
+from pulseboard.plans.jobs import staged_tables
 from pulseboard.plans.refresh import publish_health, publish_risk
 from pulseboard.runtime import (input_bytes, lake_root, path_exists, read_marker, size_partitions,
                                 write_marker)
@@ -27,8 +28,9 @@ from pulseboard.sources import loader
 from pulseboard.sources.raw import read_as_stored, source_path
 from pulseboard.sources.tables import completed_version, publish_once, table_path
 
-TRANSACTION_LOG = "fin_transactions"  # loaded when its extract is delivered
-LOADED_TABLES = (*SOURCE_TABLES, TRANSACTION_LOG)
+# Tables that not every delivery holds, with their staging views.
+OPTIONAL_VIEWS = {"saas_contacts": "stg_saas_contacts", "saas_invoices": "stg_saas_invoices", "fin_transactions": "stg_fintech_transactions"}
+LOADED_TABLES = (*SOURCE_TABLES, *OPTIONAL_VIEWS)
 STEPS = ("freshness", "load", "staging", "snapshot", "customer_health", "customer_risk",
          "observability", "assertions")
 
@@ -65,16 +67,18 @@ class NightlyRun:
         self.results.append((name, "done", detail))
 
     def raw(self) -> dict[str, DataFrame]:
-        return {t: self.src.raw(t) for t in SOURCE_TABLES}
+        """The raw tables that have been loaded."""
+        tables = {t: loader.read_raw(self.spark, self.lake, t) for t in LOADED_TABLES}
+        return {t: df for t, df in tables.items() if df is not None}
 
     def extracts(self) -> dict[str, DataFrame]:
         """The Parquet extracts as delivered (CSV extracts carry no load stamp)."""
-        return {t: read_as_stored(self.spark, self.source_dir, t) for t in SOURCE_TABLES
+        return {t: read_as_stored(self.spark, self.source_dir, t) for t in LOADED_TABLES
                 if path_exists(self.spark, source_path(self.source_dir, t))}
 
     def check_freshness(self) -> str:
         """Age of the extracts, before loading stamps them anew."""
-        extracts = self.extracts()
+        extracts = {t: df for t, df in self.extracts().items() if "_loaded_at" in df.columns}
         if not extracts:
             return "no stamped extracts"
         path = self._write(monitors.source_freshness(extracts, self.now).coalesce(1), "observability", "source_freshness")
@@ -115,9 +119,10 @@ class NightlyRun:
                   + " mart rows")
 
         def observe() -> str:
-            self._write(monitors.row_counts(self.raw(), self.now).coalesce(1), "observability", "obs_row_counts")
-            self._write(monitors.null_rates(self.raw(), now=self.now).coalesce(1), "observability",
-                        "obs_null_rates")
+            raw = self.raw()
+            watched = [(t, c) for t, c in (*monitors.NULL_RATE_COLUMNS, ("saas_invoices", "customer_id")) if t in raw]
+            self._write(monitors.row_counts(raw, self.now).coalesce(1), "observability", "obs_row_counts")
+            self._write(monitors.null_rates(raw, watched, self.now).coalesce(1), "observability", "obs_null_rates")
             return "row counts, null rates"
         self.step("observability", observe)
 
@@ -128,9 +133,8 @@ class NightlyRun:
             return spark.read.parquet(version)
 
         def assertions() -> str:
-            optional = optional_tables(spark, self.source_dir)
-            if loader.read_raw(spark, self.lake, TRANSACTION_LOG) is not None:
-                optional[TRANSACTION_LOG] = self.src.staged("stg_fintech_transactions")
+            loaded = self.raw()
+            optional = {t: stage(loaded[t], view) for t, view in OPTIONAL_VIEWS.items() if t in loaded}
             report = quality.quality_report(
                 staged_tables(self.src), lake_tbl("customer_360", "fct_customer_health"),
                 lake_tbl("customer_360", "fct_customer_risk"),

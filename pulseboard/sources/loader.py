@@ -44,11 +44,12 @@ def read_raw(spark: SparkSession, lake: str, table: str) -> DataFrame | None:
 def register_namespaces(spark: SparkSession, lake: str, tables: Iterable[str]) -> None:
     """Expose the newest version of each raw table in the catalog as
     ``<namespace>.<table>`` (external tables: dropping one never touches data)."""
-    for table in tables:
+    def register(table: str) -> None:
         version = latest_version(spark, raw_table_path(lake, table))
-        if version is None:
-            continue
-        expose(spark, f"{NAMESPACES[table]}.{table}", version)
+        if version is not None:
+            expose(spark, f"{NAMESPACES[table]}.{table}", version)
+
+    run_concurrently([lambda t=t: register(t) for t in tables])
 
 
 def find_source(spark: SparkSession, source_dir: str, table: str):

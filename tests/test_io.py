@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pulseboard.runtime import shared_folder
 from pulseboard.schemas import RAW_SCHEMAS
 from pulseboard.sources import csv_io, loader
-from pulseboard.sources.jdbc import jdbc_read, jdbc_sink
+from pulseboard.sources.jdbc import jdbc_read, jdbc_sink, range_starts
 from pulseboard.sources.tables import latest_version, publish, read_table
 from pulseboard.sources.transactions import first_rows, sequence_ids
 
@@ -84,6 +84,19 @@ def test_jdbc_sink_truncates_and_replaces(spark):
     assert [tuple(r) for r in jdbc_read(spark, url, "T1", props).collect()] == [(3, "c")]
 
 
+def test_jdbc_read_takes_ranges_of_a_key(spark):
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = [(f"C'{i % 40:03d}", i) for i in range(100)] + [(None, 100)]
+    df = spark.createDataFrame(rows, "customer_id string, n int")
+    jdbc_sink(df, url, "T2", properties=props)
+    starts = range_starts(df, "customer_id", 20)
+    back = jdbc_read(spark, url, "T2", props, "customer_id", starts)
+    assert len(starts) > 2 and back.rdd.getNumPartitions() == len(starts) + 1
+    assert sorted(back.collect(), key=lambda r: r.n) == rows
+    assert range_starts(df, "customer_id", 1000) == []
+
+
 def test_materialize_views_and_tables(spark, sf001):
     from pulseboard.plans.context import Sources
     from pulseboard.sources.tables import materialize

@@ -11,7 +11,7 @@ import pytest
 
 from pulseboard.plans import nightly
 from pulseboard.runtime import list_dirs
-from pulseboard.sources.tables import table_path
+from pulseboard.sources.tables import latest_version, table_path
 
 
 def test_nightly_resumes_after_a_stop(spark, data_root, monkeypatch):
@@ -35,6 +35,13 @@ def test_nightly_resumes_after_a_stop(spark, data_root, monkeypatch):
                         ("intelligence", "int_saas_engagement")]:
         versions = [v for v in list_dirs(spark, table_path(run.lake, layer, name)) if run.key in v]
         assert len(versions) == 1
+    read = lambda name: spark.read.parquet(latest_version(spark, table_path(run.lake, "observability", name)))
+    counts = {r.table_name: r.row_count for r in read("obs_row_counts").collect()}
+    delivered = {t for t in nightly.LOADED_TABLES if os.path.exists(f"{source}/{t}.parquet")}
+    assert set(counts) == delivered >= {"saas_contacts", "saas_invoices"}
+    assert all(counts[t] == spark.read.parquet(f"{source}/{t}.parquet").count() for t in delivered)
+    assert {"saas_contacts", "saas_invoices"} <= {r.table_name for r in read("source_freshness").collect()}
+    assert read("obs_null_rates").where("table_name = 'saas_invoices' AND column_name = 'customer_id'").count() == 1
     again = {r.step: r.status for r in nightly.NightlyRun(spark, source, now=now)
              .run(tune_partitions=False).collect()}
     assert set(again.values()) == {"resumed"}
