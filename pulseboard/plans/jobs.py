@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulseboard.operators import monitors, quality, reports, rules, sketches, validation
-from pulseboard.operators import billing, groups, history, lending, money_trail, timeline
+from pulseboard.operators import billing, feedback, groups, history, lending, money_trail, quarantine, timeline
 from pulseboard.plans.context import NOW, Sources
 from pulseboard.runtime import lake_root, new_run_id, path_exists
 from pulseboard.schemas import NAMESPACES, RAW_SCHEMAS, SOURCE_TABLES
@@ -485,3 +485,16 @@ def daily_volume_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     volumes = monitors.daily_volumes({t: src.raw(t) for t in monitors.DAILY_TABLES})
     return replace_table(spark, volumes.coalesce(1), table_path(lake_root(spark, source_dir), "observability", "daily_volumes"))
+
+
+def feedback_churn_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words in tickets and survey comments that churned customers use more than others."""
+    src = Sources(spark, source_dir)
+    return feedback.churn_words(src.raw("saas_customers"), src.raw("support_tickets"), src.raw("nps_responses"))
+
+
+def broken_row_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write sound and broken raw rows apart; the rows set aside with their reason."""
+    src = Sources(spark, source_dir)
+    folder = f"{lake_root(spark, source_dir)}/quarantine/{new_run_id()}"
+    return quarantine.quarantine(spark, {t: src.raw(t) for t in quarantine.RULES}, folder)

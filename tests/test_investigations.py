@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from pulseboard.operators import billing, groups, lending, money_trail, monitors, timeline
+from pulseboard.operators import billing, feedback, groups, lending, money_trail, monitors, quarantine, timeline
 from pulseboard.plans import jobs, refresh
 from tests.conftest import bag, duck_views
 
@@ -21,6 +21,8 @@ CASES = [
     (jobs.fraud_loss_report, lending.FRAUD_LOSS_SQL),
     (jobs.arrears_roll_rates, lending.ARREARS_ROLL_RATES_SQL),
     (jobs.daily_volume_monitor, monitors.DAILY_VOLUME_SQL),
+    (jobs.feedback_churn_words, feedback.CHURN_WORDS_SQL),
+    (jobs.broken_row_quarantine, quarantine.BROKEN_ROWS_SQL),
 ]
 
 
