@@ -26,7 +26,7 @@ from pulseboard.runtime import (input_bytes, lake_root, path_exists, read_marker
 from pulseboard.schemas import SOURCE_TABLES
 from pulseboard.sources import loader
 from pulseboard.sources.raw import read_as_stored, source_path
-from pulseboard.sources.tables import completed_version, publish_once, table_path
+from pulseboard.sources.tables import completed_version, publish, table_path
 
 # Tables that not every delivery holds, with their staging views.
 OPTIONAL_VIEWS = {"saas_contacts": "stg_saas_contacts", "saas_invoices": "stg_saas_invoices", "fin_transactions": "stg_fintech_transactions"}
@@ -55,7 +55,7 @@ class NightlyRun:
         return f"{self.lake}/runs/{self.key}/{step}.done"
 
     def _write(self, df: DataFrame, layer: str, name: str) -> str:
-        return publish_once(df, table_path(self.lake, layer, name), self.key)
+        return publish(df, table_path(self.lake, layer, name), self.key)
 
     def step(self, name: str, fn) -> None:
         marker = self._marker(name)

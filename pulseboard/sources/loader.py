@@ -5,8 +5,8 @@ Each source becomes a raw table holding exactly its rows plus one
 new rows are completely written (see :mod:`pulseboard.sources.tables`); a
 missing source reports zero rows and leaves its raw table untouched.  A load
 that stops midway and runs again ends in the same state: each table is
-written under the run's id, and a table whose version for that run is
-already complete is not written twice.
+written under the run's id, and one that the run has already completed
+is not written twice.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pulseboard.runtime import path_exists, run_concurrently
 from pulseboard.schemas import NAMESPACES, RAW_SCHEMAS, SOURCE_TABLES
 from pulseboard.sources.csv_io import csv_ingest
 from pulseboard.sources.raw import read_declared, source_path
-from pulseboard.sources.tables import completed_version, expose, latest_version, publish, table_path
+from pulseboard.sources.tables import expose, latest_version, publish, table_path
 
 
 def load_stamp(df: DataFrame, now: dt.datetime) -> DataFrame:
@@ -43,11 +43,11 @@ def read_raw(spark: SparkSession, lake: str, table: str) -> DataFrame | None:
 
 def register_namespaces(spark: SparkSession, lake: str, tables: Iterable[str]) -> None:
     """Expose the newest version of each raw table in the catalog as
-    ``<namespace>.<table>`` (external tables: dropping one never touches data)."""
+    ``<namespace>.<table>`` (a view: dropping one never touches data)."""
     def register(table: str) -> None:
         version = latest_version(spark, raw_table_path(lake, table))
         if version is not None:
-            expose(spark, f"{NAMESPACES[table]}.{table}", version)
+            expose(spark, f"{NAMESPACES[table]}.{table}", f"parquet.`{version}`")
 
     run_concurrently([lambda t=t: register(t) for t in tables])
 
@@ -86,11 +86,8 @@ def raw_source_load(spark: SparkSession, source_dir: str, lake: str, now: dt.dat
             read = find_source(spark, source_dir, table)
             if read is None:
                 return (table, 0)
-        target = raw_table_path(lake, table)
-        version = completed_version(spark, target, run_id)
-        if version is None:
-            version = publish(load_stamp(read(), now), target, run_id)
-        # Rows are counted from the committed version (Parquet footers only).
+        version = publish(load_stamp(read(), now), raw_table_path(lake, table), run_id)
+        # Rows are counted from what was written (Parquet footers only).
         return (table, spark.read.parquet(version).count())
 
     report = run_concurrently([lambda t=t: load_one(t) for t in tables])

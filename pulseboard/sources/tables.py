@@ -1,151 +1,96 @@
-"""Versioned table storage in a shared folder.
-
-A table is a folder of immutable versions (``<table>/v=<run id>/``).  A new
-version is written completely by Spark's committer, which drops a
-``_SUCCESS`` marker last; readers take the version whose marker
-was written last.  So replacing a table never leaves it empty or half written, a
-reader never sees a partial version, and the copy being read is never
-overwritten.  A stopped write leaves an unmarked folder that readers skip.
+"""Published tables: plain Parquet folders, one for each run, behind catalog views.
+
+A run writes its rows to ``<table>/run=<run id>``.  Spark's committer leaves
+``_SUCCESS`` in a folder once all rows are there, and only such folders are read.
+The table's catalog name is a view of the newest one, so replacing a table is one
+statement and readers never find it missing, empty or half written.  Old folders
+stay until the storage's own retention rules remove them.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pulseboard.runtime import list_dirs, modified_at, new_run_id, path_exists
 
-VERSION_PREFIX = "v="
-
 
 def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
-def _committed_last(spark: SparkSession, path: str, versions: list[str]) -> str | None:
-    """The version whose ``_SUCCESS`` marker is the newest; names only break ties."""
-    commits = [(modified_at(spark, f"{path}/{v}/_SUCCESS"), v) for v in versions]
-    done = [c for c in commits if c[0] is not None]
-    return f"{path}/{max(done)[1]}" if done else None
+def completed_version(spark: SparkSession, path: str, run_id: str) -> str | None:
+    """The folder of a run that has written all its rows, or None."""
+    target = f"{path}/run={run_id}"
+    return target if path_exists(spark, f"{target}/_SUCCESS") else None
 
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
-    """The complete version that was committed last, or None."""
-    return _committed_last(spark, path, [d for d in list_dirs(spark, path) if d.startswith(VERSION_PREFIX)])
-
-
-def completed_version(spark: SparkSession, path: str, run_id: str) -> str | None:
-    """The complete version a run wrote (any attempt), or None."""
-    prefix = f"{VERSION_PREFIX}{run_id}"
-    return _committed_last(spark, path, [d for d in list_dirs(spark, path) if d == prefix or d.startswith(prefix + ".")])
+    """The folder that was completed last, or None."""
+    runs = [f"{path}/{name}" for name in list_dirs(spark, path)]
+    completed = [(at, run) for run in runs if (at := modified_at(spark, f"{run}/_SUCCESS")) is not None]
+    return max(completed)[1] if completed else None
 
 
-def publish(df: DataFrame, path: str, run_id: str | None = None, partitions: int | None = None) -> str:
-    """Write ``df`` as a new complete version of the table at ``path``.
+def publish(df: DataFrame, path: str, run_id: str | None = None) -> str:
+    """Write ``df`` as the run's rows and return their folder.
 
-    If a stopped attempt of the same run left an incomplete folder, the new
-    attempt writes beside it (``v=<run>.<n>``); the incomplete one is never
-    read and never overwritten.
+    A run that has completed the table does not write it again; what a stopped
+    attempt of the same run left is overwritten.
     """
-    target = _fresh_version(df.sparkSession, path, run_id or new_run_id())
-    out = df if partitions is None else df.coalesce(partitions)
-    out.write.mode("errorifexists").parquet(target)
-    return target
-
-
-def _fresh_version(spark: SparkSession, path: str, run_id: str) -> str:
-    target = f"{path}/{VERSION_PREFIX}{run_id}"
-    attempt = 0
-    while path_exists(spark, target):
-        attempt += 1
-        target = f"{path}/{VERSION_PREFIX}{run_id}.{attempt}"
-    return target
-
-
-def _layout(spark: SparkSession, table: str) -> tuple[list[tuple[str, str]], str | None]:
-    """A catalog table's columns and its number of buckets."""
-    buckets = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Num Buckets'").first()
-    return spark.table(table).dtypes, buckets and buckets["data_type"]
-
+    run_id = run_id or new_run_id()
+    done = completed_version(df.sparkSession, path, run_id)
+    if done is None:
+        df.write.mode("overwrite").parquet(f"{path}/run={run_id}")
+    return done or f"{path}/run={run_id}"
 
-def expose(spark: SparkSession, table: str, version: str, buckets: str = "") -> None:
-    """Make the catalog table ``table`` show the table version at ``version``.
 
-    The version is registered under a scratch name first.  A table with the same
-    columns and buckets then only changes its location, so readers never find it
-    missing; one with another layout is replaced.  Tables are external: dropping
-    one never touches data.
-    """
+def expose(spark: SparkSession, table: str, rows: str) -> None:
+    """Let the catalog name ``table`` show ``rows``, a table name or a quoted file source."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
-    fresh = f"{table}__{uuid.uuid4().hex}"
-    columns = ", ".join(f"`{name}` {kind}" for name, kind in spark.read.parquet(version).dtypes)
-    spark.sql(f"CREATE TABLE {fresh} ({columns}) USING parquet {buckets} LOCATION '{version}'")
-    if spark.catalog.tableExists(table) and _layout(spark, table) == _layout(spark, fresh):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-        spark.catalog.refreshTable(table)
-        spark.sql(f"DROP TABLE {fresh}")
-    else:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"ALTER TABLE {fresh} RENAME TO {table}")
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {rows}")
 
 
 def publish_bucketed(df: DataFrame, path: str, table: str, key: str, buckets: int, run_id: str) -> DataFrame:
-    """Publish a version bucketed and sorted by ``key`` and expose it as the
-    catalog table ``table``.
+    """Publish ``df`` bucketed and sorted by ``key`` and show it as ``table``.
 
-    Joins between tables bucketed the same way on ``key`` read them without a
-    shuffle.  Rows are first hash-partitioned into ``buckets`` partitions, so
-    each write task produces exactly one bucket file.  A version the run
-    already completed is registered again instead of being rewritten.
+    Joins between tables bucketed alike read them without a shuffle.  Rows are
+    partitioned by bucket first, so each task writes one file.  Bucketing is known to
+    the catalog alone, so each run's folder is an external table named after it.
     """
-    spark = df.sparkSession
-    version = completed_version(spark, path, run_id)
-    if version is None:
-        version = _fresh_version(spark, path, run_id)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
-        written = f"{table}__{uuid.uuid4().hex}"  # bucketed files can only be written as a table
-        (df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key)
-         .option("path", version).saveAsTable(written))
-        spark.sql(f"DROP TABLE {written}")
-    expose(spark, table, version, f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS")
-    return spark.table(table)
-
-
-def publish_once(df: DataFrame, path: str, run_id: str) -> str:
-    """Publish for ``run_id`` unless that run already completed this table."""
-    done = completed_version(df.sparkSession, path, run_id)
-    return done if done is not None else publish(df, path, run_id)
+    spark, folder = df.sparkSession, f"{path}/run={run_id}"
+    rows = f"{table}__{hashlib.sha1(folder.encode()).hexdigest()[:16]}"
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {rows} ({columns}) USING parquet "
+              f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{folder}'")
+    if completed_version(spark, path, run_id) is None:
+        df.repartition(buckets, key).write.insertInto(rows, overwrite=True)
+    expose(spark, table, rows)
+    return spark.table(rows)
 
 
-def read_table(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The newest complete version of a table, or None if there is none."""
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows completed last, or None if there are none."""
     version = latest_version(spark, path)
-    if version is None:
-        return None
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(version)
+    return None if version is None else spark.read.parquet(version)
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str, run_id: str | None = None) -> DataFrame:
-    """Publish a new version and return a frame over it (lineage cut at the
-    written table)."""
-    version = publish(df, path, run_id)
-    return spark.read.parquet(version)
+    """Publish ``df`` and return a frame over the written rows (which cuts its lineage)."""
+    return spark.read.parquet(publish(df, path, run_id))
 
 
 def materialize(spark: SparkSession, df: DataFrame, lake: str, layer: str, name: str,
                 run_id: str | None = None) -> DataFrame:
     """Publish a model the way its layer is consumed.
 
-    ``staging`` models stay views (a typed projection costs nothing to keep
-    lazy and always reflects the current raw table); every other layer is
-    rebuilt as a new table version and exposed in the catalog as
-    ``<layer>.<name>``, an external table over that version.
+    ``staging`` models stay views (a typed projection costs nothing to keep lazy);
+    those of other layers are written and shown as ``<layer>.<name>``.
     """
     if layer == "staging":
         df.createOrReplaceTempView(name)
         return spark.table(name)
-    version = publish(df, table_path(lake, layer, name), run_id)
-    expose(spark, f"{layer}.{name}", version)
+    expose(spark, f"{layer}.{name}", f"parquet.`{publish(df, table_path(lake, layer, name), run_id)}`")
     return spark.table(f"{layer}.{name}")

@@ -1,25 +1,23 @@
 """Shared plumbing for the Structured Streaming jobs.
 
 Sources are folders (or single files) of appended Parquet extracts read with
-their declared schema.  Stateful aggregates run in ``update`` mode: each
-micro-batch appends only the keys whose aggregates changed to a change log
-(one complete version per batch id, so a batch replayed after a stop writes
-nothing twice).  The current table is the latest row per key over the newest
-snapshot and the later changes; ``compact`` folds the log into a snapshot.
-State lives in the RocksDB state store under the job's checkpoint folder.
+their declared schema.  Pillars are kept by sums that can be added up: each
+micro-batch writes its own summary, and a reader adds the summaries of all
+batches.  A batch that is replayed after a stop overwrites its own summary, so
+nothing counts twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming.query import StreamingQuery
 
-from pulseboard.runtime import list_dirs, path_exists
+from pulseboard.runtime import path_exists
 from pulseboard.schemas import RAW_SCHEMAS
 from pulseboard.sources.raw import source_path
-from pulseboard.sources.tables import latest_version, publish_once
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 BATCH_BYTES = 64 << 30  # a backlog of small files is few batches
@@ -67,65 +65,15 @@ def run_to_end(query) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-CHANGES = "changes"
-SNAPSHOTS = "snapshots"
+def summarise_batches(stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], root: str, name: str) -> StreamingQuery:
+    """Write the summary of each new batch to ``<root>/<name>/batch=<id>`` until the stream is drained."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        summarise(batch).write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
+    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/_checkpoints/{name}")
+            .trigger(availableNow=True).start())
 
 
-def changelog_sink(path: str):
-    """``foreachBatch`` function for ``update`` mode: each micro-batch writes
-    only the keys whose aggregates changed, tagged with the batch id, as one
-    complete version under ``<path>/changes/b<batch>``.  A replayed batch
-    finds its version complete and writes nothing."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        publish_once(tagged, f"{path}/{CHANGES}/b{batch_id:012d}", "c")
-    return write
-
-
-def _complete_changes(spark: SparkSession, path: str, after: int) -> list[str]:
-    out = []
-    for name in list_dirs(spark, f"{path}/{CHANGES}"):
-        if name.startswith("b") and int(name[1:]) > after:
-            version = latest_version(spark, f"{path}/{CHANGES}/{name}")
-            if version is not None:
-                out.append(version)
-    return out
-
-
-def current_state(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """Latest row per key: the newest snapshot plus every later change.
-
-    The newest row per key is a ``max`` over ``(_batch, row)`` with a
-    map-side partial step, so a key changed in many batches costs one row
-    per task before the shuffle.
-    """
-    snap_root = f"{path}/{SNAPSHOTS}"
-    snap = latest_version(spark, snap_root)
-    covered = -1
-    parts = []
-    if snap is not None:
-        covered = int(snap.rsplit("v=", 1)[1].lstrip("b").split(".")[0])
-        parts.append(spark.read.parquet(snap))
-    changes = _complete_changes(spark, path, covered)
-    if changes:
-        parts.append(spark.read.parquet(*changes))
-    empty = spark.createDataFrame([], f"{schema}, _batch bigint")
-    if not parts:
-        return empty.drop("_batch")
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    values = [c for c in empty.columns if c not in keys and c != "_batch"]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct("_batch", *values)).alias("_l"))
-    return latest.select(*keys, *[F.col(f"_l.{c}").alias(c) for c in values])
-
-
-def compact(spark: SparkSession, path: str, keys: list[str], schema: str) -> str | None:
-    """Fold the change log into a new snapshot version named after the last
-    complete batch it covers; later reads skip the changes it already holds."""
-    complete = _complete_changes(spark, path, -1)
-    if not complete:
-        return None
-    last = max(int(version.split("/")[-2][1:]) for version in complete)
-    state = current_state(spark, path, keys, schema).withColumn("_batch", F.lit(last).cast("bigint"))
-    return publish_once(state, f"{path}/{SNAPSHOTS}", f"b{last:012d}")
+def batch_summaries(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """The summaries of all batches so far; a key has a row for each batch it was in."""
+    path = f"{root}/{name}"
+    return spark.read.schema(schema).parquet(path).drop("batch") if path_exists(spark, path) else spark.createDataFrame([], schema)

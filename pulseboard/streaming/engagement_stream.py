@@ -1,8 +1,7 @@
 """Keep the engagement pillar current while sessions and feature use stream in.
 
-Two stateful streaming queries run side by side: sessions per customer and day
-(repeats counted) and the distinct (customer, feature) pairs, each logged when it
-first occurs.  Daily counts serve any run date: the trailing windows are summed when
+Two streaming queries run side by side: one counts each batch's sessions per customer
+and day (repeats counted), one lists its (customer, feature) pairs.  Daily counts serve any run date: the trailing windows are summed when
 the pillar is scored, with the same code as the batch pillar, so both always agree.
 """
 
@@ -17,12 +16,10 @@ from pulseboard.operators import saas
 from pulseboard.operators.staging import stage
 from pulseboard.plans.context import AS_OF
 from pulseboard.runtime import lake_root
-from pulseboard.streaming.common import (BATCH_BYTES, changelog_sink, compact, current_state, read_stream,
-                                        rocksdb_state, run_to_end)
+from pulseboard.streaming.common import BATCH_BYTES, batch_summaries, read_stream, run_to_end, summarise_batches
 
-
-SESSION_STATE = "customer_id string, day date, last_session_date timestamp_ntz, sessions bigint"
-PAIR_STATE = "customer_id string, feature_name string"
+SESSION_DAYS = "customer_id string, day date, last_session_date timestamp_ntz, sessions bigint"
+FEATURE_PAIRS = "customer_id string, feature_name string"
 
 
 def session_windows(days: DataFrame, as_of: dt.date) -> DataFrame:
@@ -35,33 +32,23 @@ def session_windows(days: DataFrame, as_of: dt.date) -> DataFrame:
         trailing(30).alias("sessions_30d"), trailing(90).alias("sessions_90d"))
 
 
+def session_days(sessions: DataFrame) -> DataFrame:
+    return (sessions.groupBy("customer_id", F.to_date("session_date").alias("day"))
+            .agg(F.max("session_date").alias("last_session_date"), F.count("*").alias("sessions")))
+
+
 def refresh_engagement(spark: SparkSession, source_dir: str, state_root: str,
-                       as_of: dt.date = AS_OF, compact_log: bool = True,
-                       batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    with rocksdb_state(spark):
-        sessions = stage(read_stream(spark, source_dir, "product_sessions", batch_bytes), "stg_saas_sessions")
-        usage = stage(read_stream(spark, source_dir, "feature_usage", batch_bytes), "stg_saas_feature_usage")
-        sess_path = f"{state_root}/session_days"
-        pair_path = f"{state_root}/feature_pairs"
-        days = (sessions.groupBy("customer_id", F.to_date("session_date").alias("day"))
-                .agg(F.max("session_date").alias("last_session_date"), F.count("*").alias("sessions")))
-        q1 = (days.writeStream.outputMode("update")
-              .foreachBatch(changelog_sink(sess_path))
-              .option("checkpointLocation", f"{state_root}/_checkpoints/session_days")
-              .trigger(availableNow=True).start())
-        pairs = (usage.where(F.col("feature_name").isNotNull())
-                 .select("customer_id", "feature_name").dropDuplicates())
-        q2 = (pairs.writeStream.outputMode("append").foreachBatch(changelog_sink(pair_path))
-              .option("checkpointLocation", f"{state_root}/_checkpoints/feature_pairs")
-              .trigger(availableNow=True).start())
-        run_to_end(q1)
-        run_to_end(q2)
-    if compact_log:
-        compact(spark, sess_path, ["customer_id", "day"], SESSION_STATE)
-        compact(spark, pair_path, ["customer_id", "feature_name"], PAIR_STATE)
-    sess = current_state(spark, sess_path, ["customer_id", "day"], SESSION_STATE)
-    pair = current_state(spark, pair_path, ["customer_id", "feature_name"], PAIR_STATE)
-    return saas.engagement_scores(session_windows(sess, as_of), pair, as_of)
+                       as_of: dt.date = AS_OF, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Take in what has arrived since the last refresh and score the pillar as of a date."""
+    sessions = stage(read_stream(spark, source_dir, "product_sessions", batch_bytes), "stg_saas_sessions")
+    usage = stage(read_stream(spark, source_dir, "feature_usage", batch_bytes), "stg_saas_feature_usage")
+    queries = [summarise_batches(sessions, session_days, state_root, "session_days"),
+               summarise_batches(usage, saas.feature_pairs, state_root, "feature_pairs")]
+    for query in queries:
+        run_to_end(query)
+    days = batch_summaries(spark, state_root, "session_days", SESSION_DAYS)
+    pairs = batch_summaries(spark, state_root, "feature_pairs", FEATURE_PAIRS).distinct()
+    return saas.engagement_scores(session_windows(days, as_of), pairs, as_of)
 
 
 def engagement_stream_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

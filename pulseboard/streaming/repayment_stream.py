@@ -1,49 +1,39 @@
 """Keep the repayment pillar current while loans and repayments stream in.
 
-Loans and instalment repayments are aggregated per customer_id by two
-stateful streaming queries (a NULL id is its own group); each micro-batch
-logs only the customers it changed, and the pillar merges the latest row per
-customer with the batch pillar's own merge-and-score code.
+Each batch of loans and of instalments is counted per customer_id (a NULL id is its
+own group); the pillar adds the counts of all batches and scores them with the batch
+pillar's own merge-and-score code.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulseboard.operators import fintech
 from pulseboard.operators.staging import stage
 from pulseboard.runtime import lake_root
-from pulseboard.streaming.common import (changelog_sink, compact, current_state, read_stream, run_to_end,
-                                        rocksdb_state)
+from pulseboard.streaming.common import BATCH_BYTES, batch_summaries, read_stream, run_to_end, summarise_batches
 
+LOAN_COUNTS = "customer_id string, _loans bigint, _defaulted bigint"
+REPAYMENT_COUNTS = "customer_id string, _reps bigint, _late bigint, _missed bigint"
 
-LOAN_STATE = "customer_id string, _loans bigint, _defaulted bigint"
-REPAYMENT_STATE = "customer_id string, _reps bigint, _late bigint, _missed bigint"
+
+def add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("customer_id").agg(*[F.sum(c).alias(c) for c in counts.columns if c != "customer_id"])
 
 
 def refresh_repayment(spark: SparkSession, source_dir: str, state_root: str,
-                      compact_log: bool = True) -> DataFrame:
-    with rocksdb_state(spark):
-        loans = stage(read_stream(spark, source_dir, "fin_loans"), "stg_fintech_loans")
-        reps = stage(read_stream(spark, source_dir, "fin_repayments"), "stg_fintech_repayments")
-        loan_path = f"{state_root}/loan_aggregates"
-        rep_path = f"{state_root}/repayment_aggregates"
-        q1 = (fintech.loan_aggregates(loans).writeStream.outputMode("update")
-              .foreachBatch(changelog_sink(loan_path))
-              .option("checkpointLocation", f"{state_root}/_checkpoints/loan_aggregates")
-              .trigger(availableNow=True).start())
-        q2 = (fintech.repayment_aggregates(reps).writeStream.outputMode("update")
-              .foreachBatch(changelog_sink(rep_path))
-              .option("checkpointLocation", f"{state_root}/_checkpoints/repayment_aggregates")
-              .trigger(availableNow=True).start())
-        run_to_end(q1)
-        run_to_end(q2)
-    if compact_log:
-        compact(spark, loan_path, ["customer_id"], LOAN_STATE)
-        compact(spark, rep_path, ["customer_id"], REPAYMENT_STATE)
-    ln = current_state(spark, loan_path, ["customer_id"], LOAN_STATE)
-    rp = current_state(spark, rep_path, ["customer_id"], REPAYMENT_STATE)
-    return fintech.repayment_scores(ln, rp)
+                      batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Take in what has arrived since the last refresh and score the pillar."""
+    loans = stage(read_stream(spark, source_dir, "fin_loans", batch_bytes), "stg_fintech_loans")
+    repayments = stage(read_stream(spark, source_dir, "fin_repayments", batch_bytes), "stg_fintech_repayments")
+    queries = [summarise_batches(loans, fintech.loan_aggregates, state_root, "loan_counts"),
+               summarise_batches(repayments, fintech.repayment_aggregates, state_root, "repayment_counts")]
+    for query in queries:
+        run_to_end(query)
+    return fintech.repayment_scores(add_counts(batch_summaries(spark, state_root, "loan_counts", LOAN_COUNTS)),
+                                    add_counts(batch_summaries(spark, state_root, "repayment_counts", REPAYMENT_COUNTS)))
 
 
 def repayment_stream_refresh(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Catalog tables move to a new version without disappearing in between."""
+"""Catalog names move to a new run's rows without disappearing in between."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import uuid
 from pulseboard.sources import tables
 
 
-def test_same_layout_only_moves_the_location(spark, tmp_path, monkeypatch):
+def test_a_table_is_replaced_in_one_statement(spark, tmp_path, monkeypatch):
     name = f"swap_{uuid.uuid4().hex[:8]}.scores"
     tables.publish_bucketed(spark.range(10), f"{tmp_path}/scores", name, "id", 2, "first")
     before = spark.table(name)
@@ -15,16 +15,26 @@ def test_same_layout_only_moves_the_location(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(type(spark), "sql", lambda self, text, *a, **k: statements.append(text) or run(self, text, *a, **k))
     after = tables.publish_bucketed(spark.range(25), f"{tmp_path}/scores", name, "id", 2, "second")
     monkeypatch.undo()
-    assert not [s for s in statements if s.startswith("DROP") and s.split()[-1] == name]
+    assert not [s for s in statements if s.startswith("DROP")]
     assert (before.count(), after.count(), spark.table(name).count()) == (10, 25, 25)
-    plan = after.groupBy("id").count()._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan  # still read by its buckets
+    for rows in (after, spark.table(name)):
+        plan = rows.groupBy("id").count()._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan  # read by its buckets
 
 
 def test_new_columns_or_buckets_replace_the_table(spark, tmp_path):
     name = f"swap_{uuid.uuid4().hex[:8]}.scores"
     tables.publish_bucketed(spark.range(10), f"{tmp_path}/scores", name, "id", 2, "first")
     wider = spark.range(7).selectExpr("id", "id * 2 AS double_id")
-    assert tables.publish_bucketed(wider, f"{tmp_path}/scores", name, "id", 2, "second").columns == ["id", "double_id"]
+    tables.publish_bucketed(wider, f"{tmp_path}/scores", name, "id", 2, "second")
+    assert spark.table(name).columns == ["id", "double_id"]
     more = tables.publish_bucketed(wider, f"{tmp_path}/scores", name, "id", 3, "third")
-    assert more.count() == 7 and tables._layout(spark, name)[1] == "3"
+    assert more.count() == 7 and more.rdd.getNumPartitions() == 3
+
+
+def test_the_same_run_of_two_lakes_keeps_them_apart(spark, tmp_path):
+    name = f"swap_{uuid.uuid4().hex[:8]}.scores"
+    one = tables.publish_bucketed(spark.range(3), f"{tmp_path}/one", name, "id", 2, "night")
+    two = tables.publish_bucketed(spark.range(4), f"{tmp_path}/two", name, "id", 2, "night")
+    again = tables.publish_bucketed(spark.range(99), f"{tmp_path}/one", name, "id", 2, "night")
+    assert (one.count(), two.count(), again.count()) == (3, 4, 3)

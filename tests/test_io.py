@@ -45,10 +45,13 @@ def test_csv_round_trip_keeps_values(spark):
 def test_publish_skips_incomplete_versions(spark):
     path = _scratch(spark)
     first = publish(spark.range(3), path, "r1")
-    os.makedirs(path.replace("file:", "") + "/v=r9", exist_ok=True)  # a stopped write: no _SUCCESS
+    stopped = path.replace("file:", "") + "/run=r9"  # a stopped write: rows, but no _SUCCESS
+    spark.range(100).write.parquet(stopped)
+    os.remove(f"{stopped}/_SUCCESS")
     assert latest_version(spark, path) == first
-    again = publish(spark.range(5), path, "r1")
-    assert again.endswith("v=r1.1") and read_table(spark, path).count() == 5
+    assert publish(spark.range(5), path, "r1") == first and read_table(spark, path).count() == 3
+    publish(spark.range(5), path, "r9")
+    assert read_table(spark, path).count() == 5
 
 
 def test_raw_load_is_idempotent_and_keeps_missing_tables(spark, sf001):
@@ -108,7 +111,7 @@ def test_materialize_views_and_tables(spark, sf001):
     again = materialize(spark, src.support(), lake, "intelligence", "int_saas_support")
     assert first.count() == again.count() == spark.table("intelligence.int_saas_support").count()
     assert len([d for d in os.listdir(f"{lake}/intelligence/int_saas_support".replace("file:", ""))
-                if d.startswith("v=")]) == 2
+                if d.startswith("run=")]) == 2
 
 
 def test_staging_parses_iso_forms_and_rejects_junk(spark):
@@ -172,7 +175,7 @@ def test_bucketed_pillars_join_without_shuffle(spark, sf001):
         plan = joined._jdf.queryExecution().executedPlan().toString()
         assert "Exchange" not in plan and "SortMergeJoin" in plan
         assert joined.count() == src.engagement().count()
-        files = [f for f in os.listdir(f"{root}/e/v=r1".replace("file:", "")) if f.endswith(".parquet")]
+        files = [f for f in os.listdir(f"{root}/e/run=r1".replace("file:", "")) if f.endswith(".parquet")]
         assert len(files) <= 6
         again = publish_bucketed(src.engagement(), f"{root}/e", "intelligence.test_e", "customer_id", 6, "r1")
         assert again.count() == e.count()

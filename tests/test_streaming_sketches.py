@@ -15,7 +15,7 @@ from pulseboard.operators.staging import stage
 from pulseboard.plans import jobs
 from pulseboard.plans.context import Sources
 from pulseboard.runtime import shared_folder
-from pulseboard.streaming.common import changelog_sink, compact, current_state
+from pulseboard.streaming.common import batch_summaries, summarise_batches
 from pulseboard.streaming.engagement_stream import refresh_engagement
 from pulseboard.streaming.repayment_stream import refresh_repayment
 from pulseboard.streaming.session_stream import ingest_sessions
@@ -86,41 +86,42 @@ def test_daily_active_and_heavy_hitters(spark, sf001):
     assert all(counts[c] >= 0.005 * total and abs(n - counts[c]) <= 0.001 * total for c, n in heavy.items())
 
 
-def test_change_log_over_many_batches_and_a_resume(spark, data_root):
+def test_many_batches_a_resume_and_a_later_date(spark, data_root):
     from pulseboard.schemas import RAW_SCHEMAS
-    from pulseboard.streaming.engagement_stream import SESSION_STATE
     odd = os.path.join(data_root, "odd")
-    source = _scratch(spark)
+    source, root = _scratch(spark), _scratch(spark)
     sessions = spark.read.schema(RAW_SCHEMAS["product_sessions"]).parquet(f"{odd}/product_sessions.parquet")
     usage = spark.read.schema(RAW_SCHEMAS["feature_usage"]).parquet(f"{odd}/feature_usage.parquet")
     first, later = sessions.randomSplit([0.6, 0.4], seed=3)
     first.repartition(3).write.parquet(f"{source}/product_sessions.parquet")
     usage.repartition(2).write.parquet(f"{source}/feature_usage.parquet")
-    root = _scratch(spark)
-    one_file = {"compact_log": False, "batch_bytes": 1}
-    refresh_engagement(spark, source, root, **one_file)
+    refresh_engagement(spark, source, root, batch_bytes=1)
     later.repartition(2).write.mode("append").parquet(f"{source}/product_sessions.parquet")
-    logged = refresh_engagement(spark, source, root, **one_file)
-    batches = [d for d in os.listdir(f"{root}/session_days/changes".replace("file:", ""))]
-    assert len(batches) >= 5
-    expected = bag(jobs.saas_engagement(spark, source).collect())
-    assert bag(logged.collect()) == expected
-    compacted = refresh_engagement(spark, source, root, compact_log=True)
-    assert bag(compacted.collect()) == expected
-    days = sessions.select("customer_id", F.to_date("session_date")).distinct().count()
-    state = current_state(spark, f"{root}/session_days", ["customer_id", "day"], SESSION_STATE)
-    assert state.count() == days
-    # The same state serves later run dates.
-    later = dt.date(2024, 3, 15)
-    assert bag(refresh_engagement(spark, source, root, later).collect()) == bag(Sources(spark, source, later).engagement().collect())
-
-
-def test_compaction_leaves_unfinished_batches_to_later_reads(spark):
-    root = _scratch(spark)
-    rows = spark.createDataFrame([("made-up", 1)], "customer_id string, n bigint")
-    changelog_sink(root)(rows, 0)
-    os.makedirs(f"{root}/changes/b{1:012d}".replace("file:", ""))  # a stopped batch
-    compact(spark, root, ["customer_id"], "customer_id string, n bigint")
-    changelog_sink(root)(rows.withColumn("n", F.lit(2).cast("bigint")), 1)
-    state = current_state(spark, root, ["customer_id"], "customer_id string, n bigint")
-    assert [tuple(r) for r in state.collect()] == [("made-up", 2)]
+    resumed = refresh_engagement(spark, source, root, batch_bytes=1)
+    assert len(os.listdir(f"{root}/session_days".replace("file:", ""))) >= 5
+    assert bag(resumed.collect()) == bag(jobs.saas_engagement(spark, source).collect())
+    # The same counts serve later run dates.
+    march = dt.date(2024, 3, 15)
+    assert bag(refresh_engagement(spark, source, root, march).collect()) == bag(Sources(spark, source, march).engagement().collect())
+
+
+def test_a_replayed_batch_counts_once(spark):
+    source, root = _scratch(spark), _scratch(spark)
+    spark.range(7).coalesce(1).write.parquet(source)
+
+    def count(batch):
+        return batch.agg(F.count("*").alias("n"))
+
+    def stopped(batch):
+        # A stop made up for the test: the batch's summary is written, its end is not recorded.
+        count(batch).write.parquet(f"{root}/counts/batch=0")
+        raise RuntimeError("executor lost")
+
+    for summarise in (stopped, count):
+        query = summarise_batches(spark.readStream.schema("id long").parquet(source), summarise, root, "counts")
+        try:
+            query.awaitTermination()
+        except Exception:
+            assert summarise is stopped
+    assert [r.n for r in batch_summaries(spark, root, "counts", "n long").collect()] == [7]
+    assert batch_summaries(spark, root, "nothing_yet", "n long").isEmpty()
