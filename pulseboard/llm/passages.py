@@ -33,7 +33,9 @@ from pulseboard.llm.text import Hashes, mixed, slices, text_bytes
 from pulseboard.runtime import shared_folder
 
 WIDTH, KEY = 50, 20
-PAGE_BYTES = 2 << 20
+# A page and a bucket exchange one row, so both are as large as a task's memory allows.
+PAGE_BYTES = 4 << 20
+KEY_BUCKET_BYTES = 32 << 20  # of text behind the keys, which are some 16 times smaller
 BUCKET_BYTES = 6 << 20
 NO_ID = np.iinfo(np.int64).max
 
@@ -135,9 +137,9 @@ def unpacked(row: bytes, kinds: list[type]) -> list[np.ndarray]:
 def common_keys(table: pa.Table) -> pa.Table:
     """For each page of a bucket, the keys that others have too."""
     rows = [unpacked(r, [np.uint64, np.bool_]) for r in table.column("packed").to_pylist()]
-    keys, n = np.unique(np.concatenate([k for k, _ in rows]), return_counts=True)
-    often = keys[n > 1]
-    answers = [zstandard.compress(k[several | np.isin(k, often)].tobytes(), 1) for k, several in rows]
+    _, which, n = np.unique(np.concatenate([k for k, _ in rows]), return_inverse=True, return_counts=True)
+    often = np.split((n > 1)[which], np.cumsum([len(k) for k, _ in rows])[:-1])
+    answers = [zstandard.compress(k[several | elsewhere].tobytes(), 1) for (k, several), elsewhere in zip(rows, often)]
     return pa.table({"page": table.column("page"), "bucket": table.column("bucket"), "answer": pa.array(answers, pa.binary())})
 
 
@@ -209,7 +211,7 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
     """
     pages = pages_of(docs)
     size = pages.agg(F.coalesce(F.sum(F.element_at("bounds", -1)), F.lit(0))).first()[0]
-    buckets = max(size // BUCKET_BYTES, 1) + 11
+    key_buckets, buckets = (size // most + 12 for most in (KEY_BUCKET_BYTES, BUCKET_BYTES))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -220,7 +222,7 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
                 first = np.ones(len(key), bool)
                 first[1:] = key[1:] != key[:-1]
                 several = np.maximum.reduceat(doc, np.flatnonzero(first)) > doc[first] if len(key) else np.empty(0, bool)
-                yield dealt(row["page"], (key[first] % np.uint64(buckets)).astype(np.int64), [key[first], several])
+                yield dealt(row["page"], (key[first] % np.uint64(key_buckets)).astype(np.int64), [key[first], several])
 
     def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

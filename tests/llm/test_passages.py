@@ -1,6 +1,9 @@
 """Passage removal against every 50-byte string looked up in a dictionary."""
 
 import random
+import time
+
+import numpy as np
 
 from pulseboard.llm import passages
 
@@ -51,3 +54,18 @@ def test_equals_brute_force(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert passages.remove_repeats(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_keys_of_many_pages_are_matched_in_one_sort():
+    rng = np.random.default_rng(3)
+    pages = [np.unique(rng.integers(0, 1 << 19, 400).astype(np.uint64) << np.uint64(40)) for _ in range(1500)]
+    rows = [passages.dealt(k, np.zeros(len(keys), np.int64), [keys, np.zeros(len(keys), bool)]) for k, keys in enumerate(pages)]
+    table = passages.pa.Table.from_batches(rows)
+    began = time.process_time()
+    found, n = np.unique(np.concatenate(pages), return_counts=True)
+    often = set(found[n > 1].tolist())
+    sort = time.process_time() - began
+    began = time.process_time()
+    answers = passages.common_keys(table).column("answer").to_pylist()
+    assert time.process_time() - began < 40 * sort + 1
+    assert [passages.read_answers([{"answer": a}], np.uint64).tolist() for a in answers] == [[k for k in keys.tolist() if k in often] for keys in pages]
