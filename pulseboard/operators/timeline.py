@@ -24,12 +24,18 @@ EVENTS = {
     "nps_responses": ("nps", "response_id", "submitted_at"),
 }
 ORDER = ("event_at", "event_type", "event_id")
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """Tasks among which ``rows`` are dealt, so that none holds more when there are more rows."""
+    return max(-(-rows.count() // ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def once(rows: DataFrame, *columns) -> DataFrame:
     """``columns`` of all rows, exact repeats (in every column of ``rows``) once."""
     content = F.xxhash64(*rows.columns, *[F.isnull(c) for c in rows.columns])
-    return rows.select(*columns, content.alias("_content")).distinct().drop("_content")
+    return rows.select(*columns, content.alias("_content")).repartition(tasks_for(rows), "_content").distinct().drop("_content")
 
 
 def events(raw: dict[str, DataFrame]) -> DataFrame:
@@ -45,13 +51,15 @@ def events(raw: dict[str, DataFrame]) -> DataFrame:
 
 def numbered_events(happened: DataFrame) -> DataFrame:
     """Number each customer's events from 1 and count the days since the one before."""
-    dealt = cut_lineage(happened.repartitionByRange("customer_id", *ORDER).withColumn("stretch", F.spark_partition_id()), "timeline")
+    happened = cut_lineage(happened, "events")
+    tasks = tasks_for(happened)
+    dealt = cut_lineage(happened.repartitionByRange(tasks, "customer_id", *ORDER).withColumn("stretch", F.spark_partition_id()), "timeline")
     earlier = Window.partitionBy("customer_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     before = (dealt.groupBy("customer_id", "stretch").agg(F.count("*").alias("n"), F.max("event_at").alias("last"))
               .select("customer_id", "stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("ahead"), F.max("last").over(earlier).alias("last")))
     own = Window.partitionBy("customer_id", "stretch").orderBy(*ORDER)
     previous = F.coalesce(F.lag("event_at").over(own), F.col("last"))
-    return (dealt.join(before, ["customer_id", "stretch"])
+    return (dealt.repartition(tasks, "customer_id", "stretch").join(before, ["customer_id", "stretch"])
             .select("customer_id", (F.row_number().over(own) + F.col("ahead")).alias("event_number"), *ORDER,
                     days_between("event_at", previous).alias("days_since_previous")))
 

@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from pulseboard.operators import billing, feedback, groups, lending, money_trail, monitors, quarantine, timeline
 from pulseboard.plans import jobs, refresh
@@ -86,6 +87,14 @@ def test_a_customer_with_most_events_is_spread_over_tasks(spark):
     assert bag(got.collect()) == bag(want.collect())
 
 
+def test_more_events_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "ROWS_PER_TASK", 100, raising=False)
+    happened = spark.range(5000).selectExpr("concat('c', id % 900) AS customer_id", "timestamp_ntz'2024-01-01' AS event_at",
+                                            "'session' AS event_type", "concat('s', id) AS event_id")
+    sizes = timeline.numbered_events(happened).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 25 and max(r["count"] for r in sizes) < 600
+
+
 def test_one_row_for_every_customer_of_both_businesses(spark, sf001):
     got = refresh.unified_customer_360(spark, sf001)
     assert got.columns == ["domain", "customer_id", "name", "segment", "country", "score", "tier", "bad_outcome", "has_history"]
