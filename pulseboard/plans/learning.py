@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from pulseboard.operators.quality import union_all
 from pulseboard.plans.context import Sources
-from pulseboard.runtime import lake_root, new_run_id
+from pulseboard.runtime import cut_lineage, lake_root, new_run_id
 from pulseboard.sources.tables import publish, table_path
 
+PILLARS = ("engagement_score", "commercial_score", "support_score", "sentiment_score")
 CATEGORICAL = ("plan", "segment", "industry")
 NUMERIC = (
     "mrr", "days_since_last_session", "sessions_30d", "sessions_90d", "distinct_features_used",
@@ -129,8 +130,17 @@ def churn_propensity_model(spark: SparkSession, source_dir: str, folds: int = 5,
     return scored.select("customer_id", F.col("churn_probability").cast("double"))
 
 
-def fit_pillar_weights(health: DataFrame, pillars=("engagement_score", "commercial_score",
-                                                   "support_score", "sentiment_score")) -> dict[str, float]:
+def health_outcomes(health: DataFrame) -> DataFrame:
+    """Scores and outcome of the mart's customers whose outcome is known, stored once.
+
+    A fit passes over its rows many times, and each task of each pass reports the counters
+    of its whole plan to the driver: from stored rows these are few, from the mart's joins many.
+    """
+    known = health.where(F.col("is_churned").isNotNull())
+    return cut_lineage(known.select("customer_id", *PILLARS, "health_score", "is_churned"), "health_outcomes")
+
+
+def fit_pillar_weights(health: DataFrame, pillars=PILLARS) -> dict[str, float]:
     """Weights proportional to each pillar's protective logistic coefficient."""
     data = health.where(F.col("is_churned").isNotNull()).select(
         *[F.col(p).cast("double").alias(p) for p in pillars],
@@ -171,7 +181,7 @@ def pillar_weight_fit(spark: SparkSession, source_dir: str, width: int = 5, fold
     lowest candidate above it where churn at or above the cut is at most
     half the base rate.
     """
-    health = Sources(spark, source_dir).health().where(F.col("is_churned").isNotNull()).cache()
+    health = health_outcomes(Sources(spark, source_dir).health())
     weights = fit_pillar_weights(health)
     scored = health.select(weighted_pillars(weights).alias("fitted_score"),
                            F.when(F.col("is_churned"), 1.0).otherwise(0.0).alias("label"))
@@ -199,5 +209,4 @@ def pillar_weight_fit(spark: SparkSession, source_dir: str, width: int = 5, fold
     rows = [(f"weight_{p}", float(w)) for p, w in weights.items()]
     rows += [("cut_healthy", healthy_cut), ("cut_at_risk", at_risk_cut), ("base_churn_rate", float(base)),
              ("auc_current_score", auc_cur), ("auc_fitted_score", auc_fit)]
-    health.unpersist()
     return spark.createDataFrame(rows, "parameter string, value double")

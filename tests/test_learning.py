@@ -24,6 +24,22 @@ def test_pillar_weight_fit_outputs(spark, sf001):
     assert 0.5 <= got["auc_current_score"] <= 1.0 and 0.5 <= got["auc_fitted_score"] <= 1.0
 
 
+def test_weights_are_fitted_on_stored_rows(spark, sf001, monkeypatch):
+    """No pass of a fit carries the mart's joins along, and all customers of known outcome take part."""
+    fit, plans, counts = learning.fit_pillar_weights, [], []
+
+    def recorded(health):
+        plans.append(health._jdf.queryExecution().toString())
+        counts.append(health.count())
+        return fit(health)
+
+    monkeypatch.setattr(learning, "fit_pillar_weights", recorded)
+    learning.pillar_weight_fit(spark, sf001, folds=3)
+    known = Sources(spark, sf001).health().where("is_churned IS NOT NULL").count()
+    assert len(plans) == 4 and not any("Join" in p for p in plans)
+    assert counts[0] == known and sum(counts[1:]) == 2 * known
+
+
 def test_boosted_tree_option_and_repeatability(spark, sf001):
     features = learning.churn_features(Sources(spark, sf001)).cache()
     trees = learning.held_out_scores(features, folds=2, seed=3, model="gbt")
