customer_event_timeline: number events in one shuffle

Symptom: The timeline read seven times as many rows as its tables hold and moved every event through three shuffles.
Evidence: On 6.6 million events it read 45.9 million rows, wrote 376 MB of shuffle and two intermediate tables, and took 846 CPU seconds a GB.
Fix: Events are dealt by customer once, which serves to drop repeats and to number them; only customers with over 500,000 events are still spread over tasks by ranges of time.
Effect: at 1 GB of input CPU 1370 -> 1040 s, shuffle 4.05 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 3.33 -> 1.74 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 302 -> 201 MB; at 6 GB of input CPU 6747 -> 4648 s, shuffle 25.87 -> 12.79 GB, spill 0.28 -> 0.00 GB, read 21.38 -> 10.46 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1460 -> 1168 s, shuffle 3.86 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 2.16 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -1,14 +1,15 @@
 """Each customer's history in time order, numbered without gaps.
 
-Events are dealt over tasks by ranges of (customer, time, kind, id), so a customer
-with a large part of all rows is spread over many of them.  A task numbers its own stretch
-of a customer; how many events the stretches before it hold, and when the last of them
-was, comes from a small table with a row for each customer and stretch.
+Most customers' events are dealt over tasks by customer, and one shuffle serves to drop
+repeated rows and to number the rest.  A customer with more events than a task should hold
+is spread over many: such events are dealt by ranges of (customer, time, kind, id).  A task
+numbers its own stretch of a customer; how many events the stretches before it hold, and
+when the last of them was, comes from a small table with a row for each customer and stretch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulseboard.functions.scoring import days_between, parse_timestamp
@@ -27,21 +28,38 @@ ORDER = ("event_at", "event_type", "event_id")
 ROWS_PER_TASK = 500_000
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """Tasks among which ``rows`` are dealt, so that none holds more when there are more rows."""
-    return max(-(-rows.count() // ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+def tasks_for(rows: DataFrame, n: int | None = None) -> int:
+    """Tasks among which ``rows`` are dealt, so that none holds more when there are more rows.
+    They are counted unless their number ``n`` is known."""
+    n = rows.count() if n is None else n
+    return max(-(-n // ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def once(rows: DataFrame, *columns) -> DataFrame:
-    """``columns`` of all rows, exact repeats (in every column of ``rows``) once."""
-    content = F.xxhash64(*rows.columns, *[F.isnull(c) for c in rows.columns])
-    return rows.select(*columns, content.alias("_content")).repartition(tasks_for(rows), "_content").distinct().drop("_content")
+def content(rows: DataFrame) -> Column:
+    """A hash that tells rows apart which differ in any column."""
+    return F.xxhash64(*rows.columns, *[F.isnull(c) for c in rows.columns])
+
+
+def once(rows: DataFrame, *columns, by: tuple[str, ...] = (), tasks: int | None = None) -> DataFrame:
+    """``columns`` of all rows, exact repeats (in every column of ``rows``) once.
+
+    Rows are dealt over tasks by content.  With ``by`` they are dealt by the first of these
+    columns and sorted by all of them, for a caller that needs them so; repeats are then neighbours.
+    """
+    found = rows.select(*columns, content(rows).alias("_content"))
+    tasks = tasks or tasks_for(rows)
+    if not by:
+        return found.repartition(tasks, "_content").distinct().drop("_content")
+    before = F.lag("_content").over(Window.partitionBy(*by).orderBy("_content"))
+    return (found.repartition(tasks, by[0]).withColumn("_before", before)
+            .where("_before IS NULL OR _before <> _content").drop("_content", "_before"))
 
 
 def events(raw: dict[str, DataFrame]) -> DataFrame:
-    """(customer_id, event_at, event_type, event_id) of all rows of the six tables."""
-    parts = [once(raw[table], "customer_id", F.coalesce(parse_timestamp(at), parse_timestamp("created_at")).alias("event_at"),
-                  F.lit(kind).alias("event_type"), F.col(key).alias("event_id"))
+    """(customer_id, event_at, event_type, event_id, content) of all rows of the six tables.
+    Exact repeats are equal in all five."""
+    parts = [raw[table].select("customer_id", F.coalesce(parse_timestamp(at), parse_timestamp("created_at")).alias("event_at"),
+                               F.lit(kind).alias("event_type"), F.col(key).alias("event_id"), content(raw[table]).alias("content"))
              for table, (kind, key, at) in EVENTS.items()]
     out = parts[0]
     for part in parts[1:]:
@@ -50,8 +68,32 @@ def events(raw: dict[str, DataFrame]) -> DataFrame:
 
 
 def numbered_events(happened: DataFrame) -> DataFrame:
-    """Number each customer's events from 1 and count the days since the one before."""
-    happened = cut_lineage(happened, "events")
+    """Number each customer's events from 1 and count the days since the one before.
+
+    Rows that are equal in every column are one event; rows without a customer are left out.
+    """
+    happened = happened.where("customer_id IS NOT NULL")
+    # At most one customer for every ROWS_PER_TASK rows is busy, so their list stays short.
+    busy = F.collect_list(F.when(F.col("n") > ROWS_PER_TASK, F.col("customer_id")))
+    total, busy = happened.groupBy("customer_id").agg(F.count("*").alias("n")).agg(F.coalesce(F.sum("n"), F.lit(0)), busy).first()
+    tasks = tasks_for(happened, total)
+    if not busy:
+        return numbered_by_customer(happened, tasks)
+    is_busy = F.col("customer_id").isin(busy)
+    return numbered_by_customer(happened.where(~is_busy), tasks).unionByName(numbered_by_stretch(happened.where(is_busy), tasks))
+
+
+def numbered_by_customer(happened: DataFrame, tasks: int) -> DataFrame:
+    """Number the events of customers that each fit in a task."""
+    own = Window.partitionBy("customer_id").orderBy(*ORDER)
+    return (once(happened, "customer_id", *ORDER, by=("customer_id", *ORDER), tasks=tasks)
+            .select("customer_id", F.row_number().over(own).cast("long").alias("event_number"), *ORDER,
+                    days_between("event_at", F.lag("event_at").over(own)).alias("days_since_previous")))
+
+
+def numbered_by_stretch(happened: DataFrame, tasks: int) -> DataFrame:
+    """Number the events of customers that are spread over several tasks."""
+    happened = cut_lineage(once(happened, "customer_id", *ORDER, tasks=tasks), "events")
     tasks = tasks_for(happened)
     dealt = cut_lineage(happened.repartitionByRange(tasks, "customer_id", *ORDER).withColumn("stretch", F.spark_partition_id()), "timeline")
     earlier = Window.partitionBy("customer_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)

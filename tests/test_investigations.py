@@ -104,3 +104,23 @@ def test_one_row_for_every_customer_of_both_businesses(spark, sf001):
     want = spark.sql("""SELECT 'saas' AS domain, customer_id, min(health_score) AS score, min_by(health_tier, health_score) AS tier, any(is_churned) AS bad_outcome
         FROM health GROUP BY customer_id UNION ALL SELECT 'fintech', customer_id, risk_health_score, risk_tier, has_repayment_problem FROM risk""")
     assert bag(spark.sql("SELECT domain, customer_id, score, tier, bad_outcome FROM unified").collect()) == bag(want.collect())
+
+
+def test_a_busy_customer_is_numbered_in_stretches(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "ROWS_PER_TASK", 300)
+    # Made-up events: one busy customer, rows that occur twice, equal events that differ elsewhere, rows without customer or time.
+    happened = spark.range(0, 4000, 1, 4).selectExpr(
+        "CASE WHEN id % 50 = 1 THEN NULL WHEN id % 10 = 0 THEN concat('c', id % 70) ELSE 'big' END AS customer_id",
+        "IF(id % 31 = 0, NULL, timestamp_ntz'2024-01-01' + make_interval(0, 0, 0, id % 97)) AS event_at",
+        "IF(id % 2 = 0, 'session', 'nps') AS event_type", "concat('s', id div 20 * 10 + id % 10) AS event_id", "id % 1900 AS content")
+    got = timeline.numbered_events(happened.unionByName(happened.where("content < 700")))
+    happened.createOrReplaceTempView("happened")
+    want = spark.sql("""SELECT customer_id, row_number() OVER w AS event_number, event_at, event_type, event_id,
+        datediff(event_at, lag(event_at) OVER w) AS days_since_previous FROM (SELECT DISTINCT * FROM happened WHERE customer_id IS NOT NULL)
+        WINDOW w AS (PARTITION BY customer_id ORDER BY event_at, event_type, event_id)""")
+    assert bag(got.collect()) == bag(want.collect())
+
+
+def test_a_timeline_scans_each_table_once_with_one_shuffle_and_sort(spark, sf001):
+    plan = jobs.customer_event_timeline(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == len(timeline.EVENTS) and plan.count("Exchange ") == plan.count("Sort ") == 1
