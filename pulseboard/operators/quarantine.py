@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulseboard.runtime import cut_lineage
+
 
 @dataclass(frozen=True)
 class RowRule:
@@ -47,19 +49,29 @@ def parent_outcomes(judged: DataFrame) -> DataFrame:
             .agg(F.when(~held, F.min("cause_id")).alias("_parent_cause")))
 
 
+def faulty_keys(rows: DataFrame, key: str, parents: DataFrame) -> DataFrame:
+    """Each key in ``rows`` that names no parent row or one that was set aside, with that one's cause.
+
+    They are stored, so that Spark knows their size when it joins them: ``rows`` are only
+    shuffled for that join if the faulty keys are too many to broadcast.
+    """
+    keys = rows.select(F.col(key).alias("_key")).where("_key IS NOT NULL").distinct()
+    found = keys.join(parents, F.col("_key") == F.col("_parent_id"), "left").where("_parent_id IS NULL OR _parent_cause IS NOT NULL")
+    return cut_lineage(found.select("_key", "_parent_cause"), "faulty_keys")
+
+
 def judge_rows(rows: DataFrame, rule: RowRule, parents: DataFrame | None = None) -> DataFrame:
     """``rows``, each once, with reason, cause_id and outcome.
 
     ``parents`` comes from :func:`parent_outcomes`.  A row's own faults count before
     those of its parent.
     """
-    record, rows = F.col(rows.columns[0]), rows.distinct()
+    record, given, rows = F.col(rows.columns[0]), rows, rows.distinct()
     reason = F.lit(None).cast("string")
     cause = record
     if parents is not None:
-        rows = rows.join(parents, F.col(rule.key) == F.col("_parent_id"), "left")
-        reason = (F.when(F.col(rule.key).isNotNull() & F.col("_parent_id").isNull(), "missing_parent")
-                  .when(F.col("_parent_cause").isNotNull(), "parent_set_aside"))
+        rows = rows.join(faulty_keys(given, rule.key, parents), F.col(rule.key) == F.col("_key"), "left")
+        reason = F.when(F.col("_parent_cause").isNotNull(), "parent_set_aside").when(F.col("_key").isNotNull(), "missing_parent")
         cause = F.coalesce("_parent_cause", record)
     if rule.bounds:
         column, low, high = rule.bounds
@@ -69,7 +81,7 @@ def judge_rows(rows: DataFrame, rule: RowRule, parents: DataFrame | None = None)
     return (rows.withColumn("reason", reason)
             .withColumn("cause_id", F.when(F.col("reason").isNotNull(), cause))
             .withColumn("outcome", F.when(F.col("reason").isNull(), "kept").otherwise("set_aside"))
-            .drop("_parent_id", "_parent_cause"))
+            .drop("_key", "_parent_cause"))
 
 
 def quarantine(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
