@@ -85,8 +85,8 @@ def arcs_of(state: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def count_words(docs: DataFrame) -> DataFrame:
-    """(lang, word, label, target, n) of all words; in rows without a word, n is the
-    number of all the language's words."""
+    """(lang, word, n) of all words; in rows without a word, n is the number of all the
+    language's words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             text = Pieces(batch)
@@ -94,15 +94,26 @@ def count_words(docs: DataFrame) -> DataFrame:
             raw = text.data.tobytes()
             words = [raw[a:b] for a, b in zip(text.starts[at].tolist(), text.ends[at].tolist())]
             totals = np.bincount(text.lang, minlength=len(text.langs))
-            none = [None] * len(text.langs)
-            columns = (text.langs + [text.langs[i] for i in text.lang[at]], none + words, none + text.word[at].view(np.int64).tolist(),
-                       none + follow(text.root[at], text.word[at]).view(np.int64).tolist(), np.concatenate([totals, n]))
-            kinds = (pa.string(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
-            out = [pa.array(c, k) for c, k in zip(columns, kinds)]
-            yield pa.RecordBatch.from_arrays([out[0], out[1].cast(pa.string()), *out[2:]], names=["lang", "word", "label", "target", "n"])
+            langs = text.langs + [text.langs[i] for i in text.lang[at]]
+            word = pa.array([None] * len(text.langs) + words, pa.binary()).cast(pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), word, pa.array(np.concatenate([totals, n]), pa.int64())],
+                                             names=["lang", "word", "n"])
 
-    return (docs.mapInArrow(run, "lang string, word string, label long, target long, n long")
-            .groupBy("lang", "word", "label", "target").agg(F.sum("n").alias("n")))
+    return docs.mapInArrow(run, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+
+
+def with_states(words: DataFrame) -> DataFrame:
+    """Add each word's label and the state it leads to.  Both follow from the word, so
+    they are worked out for counted words and need not travel with every count."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "word"):
+            data, bounds = text_bytes(batch.column("word"))
+            label = mixed(Hashes(data).of(bounds[:-1], bounds[1:]))
+            root = np.array([start_state(x) for x in batch.column("lang").to_pylist()], np.uint64)
+            yield (batch.append_column("label", pa.array(label.view(np.int64)))
+                   .append_column("target", pa.array(follow(root, label).view(np.int64))))
+
+    return words.mapInArrow(run, "lang string, word string, n long, label long, target long")
 
 
 def count_arcs(docs: DataFrame, length: int, frequent: np.ndarray) -> DataFrame:
@@ -171,7 +182,7 @@ def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, mo
     Null texts are empty, a null language is ``und``; repeated rows count each time.
     """
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
-    counted = staged(count_words(docs).where((F.col("n") >= least) | F.col("word").isNull()), "words")
+    counted = staged(with_states(count_words(docs).where((F.col("n") >= least) | F.col("word").isNull())), "words")
     totals = counted.where("word IS NULL").select("lang", "n")
     words = counted.where("word IS NOT NULL")
     none = F.array().cast("array<long>")

@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from pulseboard.llm import phrases
 
 
@@ -43,3 +46,16 @@ def test_equals_plain_counts(spark):
 
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_word_counts_are_shuffled_without_hashes(spark):
+    docs = spark.createDataFrame([("A été, a b", "fr"), ("été a", "en"), (None, "en"), ("", "xx")], "text string, lang string")
+    counted = phrases.count_words(docs)
+    assert "label" not in counted._jdf.queryExecution().executedPlan().toString()
+    got = phrases.with_states(counted).collect()
+    assert {(r.lang, r.word, r.n) for r in got} == {("fr", None, 4), ("fr", "a", 2), ("fr", "été", 1), ("fr", "b", 1),
+                                                    ("en", None, 2), ("en", "a", 1), ("en", "été", 1), ("xx", None, 0)}
+    # A word's label and state are those it has inside a text.
+    text = phrases.Pieces(pa.RecordBatch.from_pydict({"text": ["b A été"], "lang": ["fr"]}))
+    known = {r.word: (r.label, r.target) for r in got if r.lang == "fr"}
+    assert [known[w] for w in ("b", "a", "été")] == list(zip(text.word.view(np.int64).tolist(), text.states(1).view(np.int64).tolist()))
